@@ -8,10 +8,15 @@ under a fresh folder in the cluster's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from awardlens.operators import cleaning, reports, scoring
-from awardlens.session import apply_job_conf
+from awardlens.operators import cleaning, reports, scoring, search, validation
+from awardlens.plans.scoring_job import ScoringRun, run_scoring
+from awardlens.schemas import SCORED_COLUMNS
+from awardlens.session import apply_job_conf, fresh_dir
+from awardlens.sources import processed_layer, raw_layer, warehouse
 from awardlens.sources.tables import read_table
 
 
@@ -134,3 +139,157 @@ def daily_risk_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def industry_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.industry_anomaly_rate(_scored(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ deliveries and validation
+
+def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return read_table(spark, tables_dir, "delivery_batches")
+
+
+def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.decode_envelopes(_batches(spark, tables_dir)).select(
+        "batch_id", "position", "event_id", "shard", "sequence_number", "partition_key", "arrival_ts",
+        "payload", "decode_ok")
+
+
+def validate_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_route(_batches(spark, tables_dir)).select(
+        "batch_id", "position", "event_id", "valid", "error")
+
+
+def validate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_required(_batches(spark, tables_dir))
+
+
+def validate_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_amount(_batches(spark, tables_dir))
+
+
+def validate_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.validate_date(_batches(spark, tables_dir))
+
+
+def tag_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tagged = validation.tag_records(validation.validate_route(_batches(spark, tables_dir)))
+    return tagged.drop("shard", "sequence_number")
+
+
+def batch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.batch_outcomes(_batches(spark, tables_dir))
+
+
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validation.reject_summary(validation.validate_route(_batches(spark, tables_dir)))
+
+
+# ------------------------------------------------------------------ search responses
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return read_table(spark, tables_dir, "search_pages")
+
+
+def response_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.response_unnest(_pages(spark, tables_dir))
+
+
+def normalize_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.normalize_awards(_pages(spark, tables_dir))
+
+
+def publishable_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.publishable_filter(search.normalize_awards(_pages(spark, tables_dir)))
+
+
+def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.envelope_encode(search.publishable_filter(search.normalize_awards(_pages(spark, tables_dir))))
+
+
+def search_award_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pages = _pages(spark, tables_dir)
+    return search.search_award_dedup(pages, search.normalize_awards(pages))
+
+
+def search_page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.search_page_outcomes(_pages(spark, tables_dir))
+
+
+def award_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return search.award_search(_cleaned(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ layers
+
+def _score_into(spark: SparkSession, raw: DataFrame, name: str) -> ScoringRun:
+    out = fresh_dir(spark, name)
+    return run_scoring(spark, raw, f"{out}/processed", f"{out}/curated")
+
+
+def score_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores the raw awards, writes processed and curated layers, returns the processed rows."""
+    run = _score_into(spark, _raw(spark, tables_dir), "score_awards")
+    return processed_layer.read_scored_layer(spark, run.processed_dir)
+
+
+def processed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "processed")
+    processed_layer.write_scored_layer(_scored(spark, tables_dir), out)
+    return processed_layer.register_contracts(spark, out)
+
+
+def curated_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "curated")
+    processed_layer.write_curated_layer(_scored(spark, tables_dir), out)
+    return processed_layer.read_scored_layer(spark, out)
+
+
+def processed_scan(spark: SparkSession, tables_dir: str, start: _dt.date = _dt.date(2025, 1, 1),
+                   end: _dt.date = _dt.date(2025, 3, 31)) -> DataFrame:
+    out = fresh_dir(spark, "processed")
+    processed_layer.write_scored_layer(_scored(spark, tables_dir), out)
+    return processed_layer.read_scored_layer(spark, out, start, end)
+
+
+def _warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the warehouse table from the scored awards; returns the rows left out."""
+    return warehouse.load_warehouse(spark, _scored(spark, tables_dir), fresh_dir(spark, "warehouse"))
+
+
+def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _warehouse(spark, tables_dir)
+    return spark.table(f"{warehouse.DATABASE}.{warehouse.TABLE}").select(*SCORED_COLUMNS)
+
+
+def warehouse_length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.length_violations(_scored(spark, tables_dir))
+
+
+def anomaly_summary_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _warehouse(spark, tables_dir)
+    return spark.table("anomaly_summary")
+
+
+def vendor_concentration_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _warehouse(spark, tables_dir)
+    return spark.table("vendor_concentration")
+
+
+def _land_deliveries(spark: SparkSession, tables_dir: str) -> str:
+    raw_dir = fresh_dir(spark, "raw")
+    routed = validation.validate_route(_batches(spark, tables_dir))
+    raw_layer.land_events(validation.tag_records(routed), raw_dir)
+    return raw_dir
+
+
+def raw_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the valid delivered events as JSON by landing day and shard; returns the read-back."""
+    return raw_layer.read_landed(spark, _land_deliveries(spark, tables_dir))
+
+
+def ingest_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the deliveries, then scores everything landed; returns the processed rows."""
+    raw_dir = _land_deliveries(spark, tables_dir)
+    run = _score_into(spark, raw_layer.read_raw_layer(spark, raw_dir), "ingest_and_score")
+    return processed_layer.read_scored_layer(spark, run.processed_dir)
