@@ -12,12 +12,13 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from awardlens.operators import cleaning, reports, scoring, search, validation
+from awardlens.operators import cleaning, profiling, reports, scoring, search, validation
 from awardlens.plans.scoring_job import ScoringRun, run_scoring
 from awardlens.schemas import SCORED_COLUMNS
 from awardlens.session import apply_job_conf, fresh_dir
 from awardlens.sources import processed_layer, raw_layer, warehouse
 from awardlens.sources.tables import read_table
+from awardlens.streaming import alarms, delivery
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,3 +294,74 @@ def ingest_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw_dir = _land_deliveries(spark, tables_dir)
     run = _score_into(spark, raw_layer.read_raw_layer(spark, raw_dir), "ingest_and_score")
     return processed_layer.read_scored_layer(spark, run.processed_dir)
+
+
+# ------------------------------------------------------------------ streaming
+
+DELIVERY_FILES = "delivery_batches.parquet"
+ERROR_METRIC_FILES = "error_metrics.parquet"
+
+
+def _delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return delivery.read_delivery_stream(spark, tables_dir, DELIVERY_FILES)
+
+
+def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the delivery stream (restartable); returns the landed rows read back."""
+    work = fresh_dir(spark, "stream_ingest")
+    out = delivery.IngestOutputs(f"{work}/raw", f"{work}/quarantine", f"{work}/outcomes", f"{work}/checkpoint")
+    delivery.run_ingest(_delivery_stream(spark, tables_dir), out)
+    return raw_layer.read_landed(spark, out.raw_dir)
+
+
+def stream_valid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.stream_valid_counts(spark, _delivery_stream(spark, tables_dir), fresh_dir(spark, "valid_counts"))
+
+
+def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.stream_dedup_events(spark, _delivery_stream(spark, tables_dir), fresh_dir(spark, "dedup_events"))
+
+
+def validator_reject_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery.validator_reject_alarm(spark, _delivery_stream(spark, tables_dir), fresh_dir(spark, "reject_alarm"))
+
+
+def error_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    metrics = alarms.read_error_stream(spark, tables_dir, ERROR_METRIC_FILES)
+    return alarms.error_alarm(spark, metrics, fresh_dir(spark, "error_alarm"))
+
+
+# ------------------------------------------------------------------ profiles and audits
+
+def distinct_vendors_per_agency_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.distinct_vendors_per_agency_approx(_cleaned(spark, tables_dir))
+
+
+def agency_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.agency_amount_quantiles(_cleaned(spark, tables_dir))
+
+
+def top_vendors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.top_vendors(_cleaned(spark, tables_dir))
+
+
+def ingest_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.ingest_latency_quantiles(_raw(spark, tables_dir))
+
+
+def duplicate_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.duplicate_contracts(_raw(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.late_arrivals(_raw(spark, tables_dir))
+
+
+def raw_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.raw_partition_inventory(_raw(spark, tables_dir))
+
+
+def shard_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.shard_load(_batches(spark, tables_dir))
