@@ -9,7 +9,7 @@ from awardlens.functions import parse_iso_utc, parse_ymd, to_money
 from awardlens.schemas import CLEANED_COLUMNS
 
 
-def clean_awards(raw: DataFrame, observation: Observation | None = None) -> DataFrame:
+def clean_awards(raw: DataFrame, observation: Observation | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Project and type the raw award fields.
 
     Keeps every row with a non-null ``contract_id`` whose amount text is a
@@ -34,6 +34,7 @@ def clean_awards(raw: DataFrame, observation: Observation | None = None) -> Data
         "naics_code",
         parse_iso_utc(F.col("ingestion_timestamp")).alias("ingestion_timestamp"),
         "source",
+        *carry,
     )
 
 

@@ -135,11 +135,17 @@ def _vendor_baselines(cleaned: DataFrame) -> DataFrame:
     return _null_safe_join(weekly, vendor, ["vendor_name"], "inner")
 
 
-def with_vendor_baselines(cleaned: DataFrame) -> DataFrame:
+def with_vendor_baselines(rows: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Attach ``vendor_agency_count`` (0 without vendor or date), ``vendor_total``,
-    ``vendor_rows`` and ``vendor_avg_award`` to every cleaned row, with one join."""
-    keyed = cleaned.withColumn("week_start", week_start(F.col("award_date")))
-    joined = _null_safe_join(keyed, _vendor_baselines(cleaned), ["vendor_name", "week_start"])
+    ``vendor_rows`` and ``vendor_avg_award`` to every row, with one join.
+
+    The baselines are aggregated from ``cleaned`` (default: ``rows`` itself), so
+    callers that already joined other baselines onto the rows pass the plain
+    cleaned rows and keep those joins out of the aggregation.
+    """
+    keyed = rows.withColumn("week_start", week_start(F.col("award_date")))
+    joined = _null_safe_join(keyed, _vendor_baselines(rows if cleaned is None else cleaned),
+                             ["vendor_name", "week_start"])
     count = F.when(F.col("vendor_name").isNull() | F.col("award_date").isNull(), F.lit(0).cast("long")) \
         .otherwise(F.coalesce(F.col("week_agencies"), F.lit(0).cast("long")))
     return (joined.withColumn("vendor_agency_count", count)
@@ -227,7 +233,7 @@ def score_with_baselines(cleaned: DataFrame, spike_factor: float = SPIKE_FACTOR,
                          frame_days: int = FRAME_DAYS) -> DataFrame:
     """Scored awards that still carry the exact baselines (``frame_total``,
     ``frame_rows``, ``vendor_total``, ``vendor_rows``) used by reports."""
-    df = with_vendor_baselines(with_agency_frame(cleaned, frame_days))
+    df = with_vendor_baselines(with_agency_frame(cleaned, frame_days), cleaned)
     amount = F.col("award_amount")
     flags = _score_columns(
         exceeds(amount, spike_factor, F.col("frame_total"), F.col("frame_rows")),

@@ -16,8 +16,8 @@ from awardlens.sources.processed_layer import read_scored_layer, write_curated_l
 class ScoringRun:
     processed_dir: str
     curated_dir: str
-    raw_rows: int
-    cleaned_rows: int
+    raw_rows: int | None
+    cleaned_rows: int | None
     scored_rows: int
     anomalous_rows: int
     curated_written: bool
@@ -35,14 +35,20 @@ def run_scoring(spark: SparkSession, raw: DataFrame, processed_dir: str, curated
     both layers with the same rows.
     """
     stages = Observation("scoring_stages")
+    run = score_cleaned(spark, clean_awards(raw, observation=stages), processed_dir, curated_dir, min_score)
+    run.raw_rows, run.cleaned_rows = stages.get["raw_rows"], stages.get["cleaned_rows"]
+    return run
+
+
+def score_cleaned(spark: SparkSession, cleaned: DataFrame, processed_dir: str, curated_dir: str,
+                  min_score: int = HIGH_RISK_SCORE) -> ScoringRun:
+    """Score already cleaned rows and rewrite both layers (raw and cleaned counts left unset)."""
     scored_counts = Observation("scoring_output")
-    cleaned = clean_awards(raw, observation=stages)
     scored = anomaly_score(cleaned).observe(
         scored_counts, F.count(F.lit(1)).alias("scored_rows"),
         F.count_if(F.col("anomaly_score") >= min_score).alias("anomalous_rows"))
     write_scored_layer(scored, processed_dir)
     processed = read_scored_layer(spark, processed_dir)
     written = write_curated_layer(processed, curated_dir, min_score)
-    s, o = stages.get, scored_counts.get
-    return ScoringRun(processed_dir, curated_dir, s["raw_rows"], s["cleaned_rows"], o["scored_rows"],
-                      o["anomalous_rows"], written)
+    o = scored_counts.get
+    return ScoringRun(processed_dir, curated_dir, None, None, o["scored_rows"], o["anomalous_rows"], written)

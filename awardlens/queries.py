@@ -13,10 +13,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from awardlens.operators import cleaning, profiling, reports, scoring, search, validation
+from awardlens.plans import search_job, upsert
 from awardlens.plans.scoring_job import ScoringRun, run_scoring
 from awardlens.schemas import SCORED_COLUMNS
 from awardlens.session import apply_job_conf, fresh_dir
-from awardlens.sources import processed_layer, raw_layer, warehouse
+from awardlens.sources import catalog, processed_layer, raw_layer, warehouse
 from awardlens.sources.tables import read_table
 from awardlens.streaming import alarms, delivery
 
@@ -365,3 +366,21 @@ def raw_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shard_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.shard_load(_batches(spark, tables_dir))
+
+
+# ------------------------------------------------------------------ search ingest, catalog, upserts
+
+def search_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the stored search responses' events to a fresh event stream; returns them as published."""
+    return search_job.search_ingest(_pages(spark, tables_dir), fresh_dir(spark, "award_events"))
+
+
+def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_job_conf(spark)
+    return catalog.catalog_changes(read_table(spark, tables_dir, "crawl_snapshots"))
+
+
+def award_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the latest-version table from early landings and merges each later landing day."""
+    final = upsert.run_upserts(spark, _raw(spark, tables_dir), fresh_dir(spark, "award_latest"))
+    return upsert.read_latest_table(spark, final)

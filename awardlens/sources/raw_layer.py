@@ -77,6 +77,23 @@ def read_landed(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).options(**_JSON_OPTIONS).json(raw_dir).select(*LANDED_COLUMNS)
 
 
+def _padded_partitions(rows: DataFrame) -> DataFrame:
+    return rows.select(*EVENT_FIELDS, "pipeline_version", "validation_status", "processing_timestamp",
+                       "sequence_number",
+                       F.col("year").cast("string").alias("year"),
+                       F.lpad(F.col("month").cast("string"), 2, "0").alias("month"),
+                       F.lpad(F.col("day").cast("string"), 2, "0").alias("day"),
+                       "shard")
+
+
+def write_raw_layer(rows: DataFrame, raw_dir: str) -> None:
+    """Write rows already in the raw schema (landed text plus landing partitions) into the layer,
+    replacing the landing partitions they fall in."""
+    (_padded_partitions(rows).hint("rebalance", *RAW_PARTITIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**_JSON_OPTIONS).partitionBy(*RAW_PARTITIONS).json(raw_dir))
+
+
 def compact_raw_layer(spark: SparkSession, raw_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Rewrite each landing partition's many small files as few large files, rows unchanged.
 
@@ -90,16 +107,8 @@ def compact_raw_layer(spark: SparkSession, raw_dir: str, target_file_bytes: int
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(target_file_bytes))
-    layer = read_raw_layer(spark, raw_dir).checkpoint()
-    (layer.select(*EVENT_FIELDS, "pipeline_version", "validation_status", "processing_timestamp",
-                  "sequence_number",
-                  F.col("year").cast("string").alias("year"),
-                  F.lpad(F.col("month").cast("string"), 2, "0").alias("month"),
-                  F.lpad(F.col("day").cast("string"), 2, "0").alias("day"),
-                  "shard")
-     .hint("rebalance", *RAW_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**_JSON_OPTIONS)
-     .partitionBy(*RAW_PARTITIONS).json(raw_dir))
-    spark.conf.set(key, previous)
+    try:
+        write_raw_layer(read_raw_layer(spark, raw_dir).checkpoint(), raw_dir)
+    finally:
+        spark.conf.set(key, previous)
     return read_raw_layer(spark, raw_dir)
