@@ -113,3 +113,52 @@ def shard_load(batches: DataFrame) -> DataFrame:
             .select("shard_id", "delivery_date", "batches", "envelopes",
                     F.coalesce(F.col("partition_keys"), F.lit(0).cast("long")).alias("partition_keys"),
                     "max_batch_size"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DUPLICATE_CONTRACTS_SQL = """
+WITH versions AS (
+  SELECT contract_id, award_amount, COUNT(*) AS copies
+  FROM raw_awards
+  GROUP BY contract_id, vendor_name, award_amount, agency_name, award_date, contract_type, naics_code,
+           ingestion_timestamp, source, pipeline_version, validation_status, processing_timestamp,
+           year, month, day, shard, sequence_number)
+SELECT contract_id, CAST(SUM(copies) AS BIGINT) AS rows, COUNT(*) AS distinct_rows,
+       COUNT(DISTINCT award_amount) AS distinct_amounts
+FROM versions GROUP BY contract_id HAVING SUM(copies) > 1
+"""
+
+RAW_PARTITION_INVENTORY_SQL = """
+SELECT year, month, day, shard, COUNT(*) AS rows, COUNT(DISTINCT contract_id) AS distinct_contracts,
+       MIN(processing_timestamp) AS first_processed, MAX(processing_timestamp) AS last_processed
+FROM raw_awards GROUP BY year, month, day, shard
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH r AS (
+  SELECT CAST(TRY_CAST(processing_timestamp AS TIMESTAMP) AS DATE) AS landing_date,
+         CASE WHEN regexp_full_match(award_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+              THEN CAST(try_strptime(award_date, '%Y-%m-%d') AS DATE) END AS award_day
+  FROM raw_awards)
+SELECT landing_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE landing_date - award_day > 30) AS late_rows,
+       COUNT(*) FILTER (WHERE landing_date - award_day < 0) AS future_rows,
+       CAST(MAX(landing_date - award_day) AS INTEGER) AS max_lag_days
+FROM r WHERE landing_date IS NOT NULL GROUP BY landing_date
+"""
+
+SHARD_LOAD_SQL = """
+WITH b AS (
+  SELECT shard_id, CAST(timezone('UTC', invoked_at) AS DATE) AS delivery_date, batch_id,
+         CAST(COALESCE(len(records), 0) AS INTEGER) AS n, records
+  FROM delivery_batches),
+keys AS (
+  SELECT shard_id, delivery_date, COUNT(DISTINCT k) AS partition_keys
+  FROM (SELECT shard_id, delivery_date, unnest(list_transform(records, lambda r: r.partition_key)) AS k FROM b)
+  GROUP BY shard_id, delivery_date)
+SELECT b.shard_id, b.delivery_date, COUNT(*) AS batches, CAST(SUM(n) AS BIGINT) AS envelopes,
+       COALESCE(MAX(k.partition_keys), 0) AS partition_keys, MAX(n) AS max_batch_size
+FROM b LEFT JOIN keys k ON k.shard_id = b.shard_id AND k.delivery_date = b.delivery_date
+GROUP BY b.shard_id, b.delivery_date
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions import is_decimal_numeral
+from awardlens.operators.cleaning import CLEAN_AWARDS_SQL
 from awardlens.functions.json_text import plain_number_text
 from awardlens.schemas import EVENT_FIELDS
 
@@ -213,3 +214,15 @@ def award_search(cleaned: DataFrame, as_of: _dt.date = _dt.date(2025, 12, 31), d
                      F.asc_nulls_last("agency_name"), F.asc("award_date"), F.asc_nulls_last("naics_code"))
             .offset((page - 1) * limit)
             .limit(limit))
+
+
+# Reference SQL (DuckDB, over ``raw_awards``) for award_search with its default parameters.
+AWARD_SEARCH_SQL = f"""
+WITH cleaned AS ({CLEAN_AWARDS_SQL})
+SELECT contract_id, vendor_name, award_amount, agency_name, award_date, contract_type, naics_code
+FROM cleaned
+WHERE award_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31' AND contract_type IN ('A', 'B', 'C', 'D')
+ORDER BY award_amount DESC, contract_id, vendor_name NULLS LAST, agency_name NULLS LAST, award_date,
+         naics_code NULLS LAST
+LIMIT 100
+"""

@@ -334,6 +334,14 @@ def error_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alarms.error_alarm(spark, metrics, fresh_dir(spark, "error_alarm"))
 
 
+def error_alarm_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the error alarm over the stream and returns every change of a period's alarm state."""
+    apply_job_conf(spark)
+    work = fresh_dir(spark, "error_alarm")
+    alarms.error_alarm(spark, alarms.read_error_stream(spark, tables_dir, ERROR_METRIC_FILES), work)
+    return alarms.alarm_state_changes(spark, work)
+
+
 # ------------------------------------------------------------------ profiles and audits
 
 def distinct_vendors_per_agency_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

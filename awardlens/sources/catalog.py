@@ -89,3 +89,30 @@ def catalog_state(crawls: DataFrame) -> DataFrame:
         "table_name", "column_name", F.col("v.data_type").alias("data_type"),
         F.col("v.is_partition").alias("is_partition"), F.col("v.position").alias("position"),
         "last_crawl", (F.col("last_crawl") < newest).alias("deprecated"))
+
+
+# Reference SQL (DuckDB, over ``crawl_snapshots``) for catalog_changes.
+CATALOG_REFRESH_SQL = """
+WITH listing AS (
+  SELECT DISTINCT ON (crawl_id, table_name, column_name) crawl_id, table_name, column_name, data_type, is_partition
+  FROM crawl_snapshots),
+runs AS (SELECT crawl_id, lead(crawl_id) OVER (ORDER BY crawl_id) AS next_id
+         FROM (SELECT DISTINCT crawl_id FROM listing)),
+before AS (
+  SELECT r.next_id AS crawl_id, l.table_name, l.column_name, l.data_type AS old_type, l.is_partition AS old_part
+  FROM listing l JOIN runs r USING (crawl_id) WHERE r.next_id IS NOT NULL),
+now AS (SELECT crawl_id, table_name, column_name, data_type AS new_type, is_partition AS new_part FROM listing),
+both_ AS (
+  SELECT COALESCE(n.crawl_id, b.crawl_id) AS crawl_id, COALESCE(n.table_name, b.table_name) AS table_name,
+         COALESCE(n.column_name, b.column_name) AS column_name, b.old_type, b.old_part, n.new_type, n.new_part
+  FROM now n FULL OUTER JOIN before b
+    ON n.crawl_id = b.crawl_id AND n.table_name = b.table_name AND n.column_name = b.column_name)
+SELECT crawl_id, table_name, column_name,
+       CASE WHEN old_type IS NULL AND old_part IS NULL THEN 'added'
+            WHEN new_type IS NULL AND new_part IS NULL THEN 'deprecated'
+            ELSE 'changed' END AS change,
+       old_type, new_type
+FROM both_
+WHERE (old_type IS NULL AND old_part IS NULL) OR (new_type IS NULL AND new_part IS NULL)
+   OR old_type IS DISTINCT FROM new_type OR old_part IS DISTINCT FROM new_part
+"""

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from awardlens.operators.scoring import ANOMALY_SCORE_SQL
 from awardlens.schemas import SCORED_COLUMNS, SCORED_SCHEMA
 
 
@@ -59,3 +60,8 @@ def register_contracts(spark: SparkSession, path: str, name: str = "contracts")
     df = read_scored_layer(spark, path)
     df.createOrReplaceTempView(name)
     return df
+
+
+# Reference SQL (DuckDB, over ``raw_awards``) for reading the processed layer with the default date range.
+PROCESSED_SCAN_SQL = f"""{ANOMALY_SCORE_SQL}
+WHERE award_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"""

@@ -112,3 +112,12 @@ def compact_raw_layer(spark: SparkSession, raw_dir: str, target_file_bytes: int
     finally:
         spark.conf.set(key, previous)
     return read_raw_layer(spark, raw_dir)
+
+
+# Reference SQL (DuckDB): the raw layer read back holds exactly the rows of ``raw_awards``.
+RAW_AWARDS_SQL = """
+SELECT contract_id, vendor_name, award_amount, agency_name, award_date, contract_type, naics_code,
+       ingestion_timestamp, source, pipeline_version, validation_status, processing_timestamp,
+       year, month, day, shard, sequence_number
+FROM raw_awards
+"""
