@@ -83,7 +83,7 @@ def _cleaned_exprs():
     ]
 
 
-# Reference SQL (DuckDB, over the table ``raw_awards``) stating what clean_awards returns.
+# Expected-result SQL (DuckDB, over the table ``raw_awards``) stating what clean_awards returns.
 CLEAN_AWARDS_SQL = r"""
 SELECT contract_id, agency_name, vendor_name,
        TRY_CAST(award_amount AS DECIMAL(18,2)) AS award_amount,
@@ -98,7 +98,7 @@ WHERE contract_id IS NOT NULL
   AND TRY_CAST(award_amount AS DECIMAL(18,2)) > 0
 """
 
-# Reference SQL for latest_award_versions: rank the versions of each award id.
+# Expected-result SQL for latest_award_versions: rank the versions of each award id.
 RAW_AWARD_DEDUP_SQL = r"""
 WITH kept AS (
   SELECT r.*, TRY_CAST(processing_timestamp AS TIMESTAMP) AS landed

@@ -115,7 +115,7 @@ def shard_load(batches: DataFrame) -> DataFrame:
                     "max_batch_size"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 DUPLICATE_CONTRACTS_SQL = """
 WITH versions AS (

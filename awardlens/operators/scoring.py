@@ -17,7 +17,7 @@ once the aggregates are measured small, and split skewed keys otherwise.
 
 Means are exact: sums stay decimal and comparisons cross-multiply
 (``amount * n > factor * total``), so ties are never flagged by rounding.
-The ``*_as_written`` functions keep the literal behaviour of the original job:
+The ``*_as_written`` functions compute the rules in their literal first form:
 an all-time agency mean, and a weekly join on vendor alone with year-less week
 numbers, which repeats award rows.
 """
@@ -91,7 +91,7 @@ def agency_rolling_avg(cleaned: DataFrame, frame_days: int = FRAME_DAYS) -> Data
 
 
 def agency_rolling_avg_as_written(cleaned: DataFrame) -> DataFrame:
-    """Each award with its agency's mean over all dates (the original job's literal baseline)."""
+    """Each award with its agency's mean over all dates (the literal first form of the baseline)."""
     return with_agency_all_time(cleaned).select(
         "contract_id", "agency_name", "award_date", "award_amount", "agency_90day_avg")
 
@@ -179,7 +179,7 @@ def _as_written_weekly_rows(cleaned: DataFrame) -> DataFrame:
 
 
 def vendor_week_join_as_written(cleaned: DataFrame) -> DataFrame:
-    """The original job's weekly join: year-less ISO week numbers, joined on vendor alone."""
+    """The literal weekly join: year-less ISO week numbers, joined on vendor alone."""
     return _as_written_weekly_rows(cleaned).select(
         "contract_id", "vendor_name", "agency_name", "award_date", "award_amount", "week_num", "vendor_agency_count")
 
@@ -251,7 +251,7 @@ def anomaly_score(cleaned: DataFrame, **params) -> DataFrame:
 def anomaly_score_as_written(cleaned: DataFrame, spike_factor: float = SPIKE_FACTOR,
                              min_agencies: int = MIN_AGENCIES,
                              inflation_factor: float = INFLATION_FACTOR) -> DataFrame:
-    """Score with the original job's literal rules: all-time agency mean, vendor-only weekly join."""
+    """Score with the literal first form of the rules: all-time agency mean, vendor-only weekly join."""
     rows = _as_written_weekly_rows(cleaned)
     rows = _null_safe_join(rows, agency_all_time_totals(cleaned), ["agency_name"])
     rows = _null_safe_join(rows, vendor_totals(cleaned), ["vendor_name"])
@@ -273,7 +273,7 @@ def high_risk_filter(scored: DataFrame, min_score: int = HIGH_RISK_SCORE) -> Dat
     return scored.where(F.col("anomaly_score") >= min_score)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB statements over ``raw_awards`` that state the rules by brute force: each
 # award's frame is found by a self-join, not by a window over daily totals.
 

@@ -216,7 +216,7 @@ def award_search(cleaned: DataFrame, as_of: _dt.date = _dt.date(2025, 12, 31), d
             .limit(limit))
 
 
-# Reference SQL (DuckDB, over ``raw_awards``) for award_search with its default parameters.
+# Expected-result SQL (DuckDB, over ``raw_awards``) for award_search with its default parameters.
 AWARD_SEARCH_SQL = f"""
 WITH cleaned AS ({CLEAN_AWARDS_SQL})
 SELECT contract_id, vendor_name, award_amount, agency_name, award_date, contract_type, naics_code

@@ -24,7 +24,7 @@ class ScoringRun:
 
 
 def run_scoring(spark: SparkSession, raw: DataFrame, processed_dir: str, curated_dir: str,
-                min_score: int = HIGH_RISK_SCORE) -> ScoringRun:
+                min_score: int = HIGH_RISK_SCORE, run_log_dir: str | None = None) -> ScoringRun:
     """Clean and score ``raw`` and rewrite the processed and curated layers.
 
     Row counts are gathered as observed metrics of the one write action, not by
@@ -32,14 +32,26 @@ def run_scoring(spark: SparkSession, raw: DataFrame, processed_dir: str, curated
     anomalous rows while the processed layer is written. The curated layer is
     then cut from the written processed layer (a Parquet read), so the scoring
     plan runs once and needs no cache. Rerunning on the same input rewrites
-    both layers with the same rows.
+    both layers with the same rows. With ``run_log_dir`` the counts are also
+    appended to a run log.
     """
     stages = Observation("scoring_stages")
     run = score_cleaned(spark, clean_awards(raw, observation=stages), processed_dir, curated_dir, min_score)
     run.raw_rows, run.cleaned_rows = stages.get["raw_rows"], stages.get["cleaned_rows"]
+    if run_log_dir is not None:
+        record_run(spark, run, run_log_dir)
     return run
 
 
+def record_run(spark: SparkSession, run: ScoringRun, run_log_dir: str) -> None:
+    """Append the run's stage counts, with the run time, to a small Parquet log."""
+    row = [(run.raw_rows, run.cleaned_rows, run.scored_rows, run.anomalous_rows, run.curated_written)]
+    (spark.createDataFrame(row, "raw_rows long, cleaned_rows long, scored_rows long, anomalous_rows long, "
+                                "curated_written boolean")
+     .withColumn("finished_at", F.current_timestamp())
+     .write.mode("append").parquet(run_log_dir))
+
+
 def score_cleaned(spark: SparkSession, cleaned: DataFrame, processed_dir: str, curated_dir: str,
                   min_score: int = HIGH_RISK_SCORE) -> ScoringRun:
     """Score already cleaned rows and rewrite both layers (raw and cleaned counts left unset)."""

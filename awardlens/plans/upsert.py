@@ -52,25 +52,40 @@ def merge_latest(current: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def run_upserts(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff: _dt.date = _dt.date(2025, 7, 1)) -> str:
-    """Build the table from landings before ``cutoff``, then merge each later landing day in order.
+    """Build the table from landings before ``cutoff`` (and rows without a readable landing time),
+    then merge each later landing day in order.
 
-    Returns the folder of the final version.
+    The raw rows are read once: each award's best version per landing day is
+    staged under ``table_dir/landings`` partitioned by landing date, so a day's
+    merge reads only that day's folder. Returns the folder of the final version.
     """
-    candidates = candidate_versions(raw)
+    staged_dir = f"{table_dir}/landings"
+    per_day = merge_latest_by_day(candidate_versions(raw))
+    per_day.hint("rebalance", "landing_date").write.mode("overwrite").partitionBy("landing_date").parquet(staged_dir)
+    staged = spark.read.parquet(staged_dir)
     version = 0
     path = f"{table_dir}/version={version}"
-    initial = merge_latest(candidates.limit(0), candidates.where(F.col("landing_date") < F.lit(cutoff)))
-    initial.write.mode("overwrite").parquet(path)
+    initial = staged.where((F.col("landing_date") < F.lit(cutoff)) | F.col("landing_date").isNull())
+    merge_latest(staged.limit(0), initial).write.mode("overwrite").parquet(path)
     # One entry per landing day: the merge schedule, not the data.
-    days = [r.landing_date for r in candidates.where(F.col("landing_date") >= F.lit(cutoff))
+    days = [r.landing_date for r in staged.where(F.col("landing_date") >= F.lit(cutoff))
             .select("landing_date").distinct().orderBy("landing_date").collect()]
     for day in days:
         current = spark.read.parquet(path)
         version += 1
         path = f"{table_dir}/version={version}"
-        merge_latest(current, candidates.where(F.col("landing_date") == F.lit(day))).write.mode("overwrite").parquet(path)
+        merge_latest(current, staged.where(F.col("landing_date") == F.lit(day))).write.mode("overwrite").parquet(path)
     return path
 
 
+def merge_latest_by_day(candidates: DataFrame) -> DataFrame:
+    """The winning version of each award within each landing day. Rows whose landing time does not
+    read belong to no day; they form their own group and join the initial load."""
+    cols = [*LATEST_COLUMNS, "landed_at"]
+    best = candidates.groupBy("landing_date", "contract_id").agg(
+        F.max(F.struct(_order_key().alias("k"), *[F.col(c) for c in cols[1:]])).alias("v"))
+    return best.select("contract_id", *[F.col(f"v.{c}").alias(c) for c in cols[1:]], "landing_date")
+
+
 def read_latest_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LATEST_COLUMNS)

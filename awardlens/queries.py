@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from awardlens.operators import cleaning, profiling, reports, scoring, search, validation
 from awardlens.plans import search_job, upsert
@@ -38,7 +38,8 @@ def _scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ cleaning
 
 def clean_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir)
+    """Cleaned awards; rows before and after cleaning are counted as observed metrics of the run."""
+    return cleaning.clean_awards(_raw(spark, tables_dir), observation=Observation("clean_awards_counts"))
 
 
 def raw_award_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +227,7 @@ def award_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _score_into(spark: SparkSession, raw: DataFrame, name: str) -> ScoringRun:
     out = fresh_dir(spark, name)
-    return run_scoring(spark, raw, f"{out}/processed", f"{out}/curated")
+    return run_scoring(spark, raw, f"{out}/processed", f"{out}/curated", run_log_dir=f"{out}/runs")
 
 
 def score_awards(spark: SparkSession, tables_dir: str) -> DataFrame:

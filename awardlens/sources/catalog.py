@@ -28,7 +28,7 @@ def discover_layer(spark: SparkSession, path: str, table: str, fmt: str = "json"
     else:
         reader = reader.option("mergeSchema", "true")
     inferred = reader.load(path)
-    partitions = _partition_columns(inferred)
+    partitions = _partition_columns(spark, path)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in inferred.schema.fields)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     part_clause = f"PARTITIONED BY ({', '.join(f'`{p}`' for p in partitions)})" if partitions else ""
@@ -40,14 +40,20 @@ def discover_layer(spark: SparkSession, path: str, table: str, fmt: str = "json"
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
-def _partition_columns(df: DataFrame) -> list[str]:
-    """Partition columns of a file-based DataFrame, from its relation's partition schema."""
-    relation = df._jdf.queryExecution().analyzed().collectLeaves().head()
-    try:
-        schema = relation.relation().partitionSchema()
-        return [schema.apply(i).name() for i in range(schema.length())]
-    except Exception:
-        return []
+def _partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """Partition column names from the layer's ``name=value`` folders, walking down one branch."""
+    jvm = spark.sparkContext._jvm
+    current = jvm.org.apache.hadoop.fs.Path(path)
+    fs = current.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    while True:
+        folders = [st.getPath() for st in fs.listStatus(current)
+                   if st.isDirectory() and "=" in st.getPath().getName()
+                   and not st.getPath().getName().startswith(("_", "."))]
+        if not folders:
+            return names
+        names.append(folders[0].getName().split("=", 1)[0])
+        current = folders[0]
 
 
 def catalog_changes(crawls: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ def catalog_state(crawls: DataFrame) -> DataFrame:
         "last_crawl", (F.col("last_crawl") < newest).alias("deprecated"))
 
 
-# Reference SQL (DuckDB, over ``crawl_snapshots``) for catalog_changes.
+# Expected-result SQL (DuckDB, over ``crawl_snapshots``) for catalog_changes.
 CATALOG_REFRESH_SQL = """
 WITH listing AS (
   SELECT DISTINCT ON (crawl_id, table_name, column_name) crawl_id, table_name, column_name, data_type, is_partition

@@ -62,6 +62,6 @@ def register_contracts(spark: SparkSession, path: str, name: str = "contracts")
     return df
 
 
-# Reference SQL (DuckDB, over ``raw_awards``) for reading the processed layer with the default date range.
+# Expected-result SQL (DuckDB, over ``raw_awards``) for reading the processed layer with the default date range.
 PROCESSED_SCAN_SQL = f"""{ANOMALY_SCORE_SQL}
 WHERE award_date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"""

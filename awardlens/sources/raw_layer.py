@@ -114,7 +114,7 @@ def compact_raw_layer(spark: SparkSession, raw_dir: str, target_file_bytes: int
     return read_raw_layer(spark, raw_dir)
 
 
-# Reference SQL (DuckDB): the raw layer read back holds exactly the rows of ``raw_awards``.
+# Expected-result SQL (DuckDB): the raw layer read back holds exactly the rows of ``raw_awards``.
 RAW_AWARDS_SQL = """
 SELECT contract_id, vendor_name, award_amount, agency_name, award_date, contract_type, naics_code,
        ingestion_timestamp, source, pipeline_version, validation_status, processing_timestamp,
