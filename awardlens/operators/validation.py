@@ -168,11 +168,12 @@ def batch_outcomes(batches: DataFrame) -> DataFrame:
     aggregation already reduces them to one row per batch before the shuffle.
     """
     env = envelopes(batches, keep_empty=True)
-    routed = validate_route_envelopes(env)
-    return (routed.groupBy("batch_id", "shard_id")
-            .agg(F.count("event_id").alias("records"),
-                 F.count_if(F.col("present") & F.col("valid")).alias("success_count"),
-                 F.count_if(F.col("present") & ~F.col("valid")).alias("error_count")))
+    routed = validate_route_envelopes(env).select(
+        "batch_id", "shard_id", F.col("present").cast("long").alias("n"),
+        (F.col("present") & F.col("valid")).cast("long").alias("ok"))
+    counts = routed.groupBy("batch_id", "shard_id").agg(F.sum("n").alias("records"), F.sum("ok").alias("ok"))
+    return counts.select("batch_id", "shard_id", "records", F.col("ok").alias("success_count"),
+                         (F.col("records") - F.col("ok")).alias("error_count"))
 
 
 def validate_route_envelopes(env: DataFrame) -> DataFrame:

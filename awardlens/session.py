@@ -29,13 +29,20 @@ def build_session(master: str | None = None, app_name: str = "awardlens", **conf
     for key, value in {**JOB_CONF, **conf}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
-    return builder.getOrCreate()
+    return apply_job_conf(builder.getOrCreate())
 
 
 def apply_job_conf(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings of ``JOB_CONF`` to an existing session."""
+    """Apply the SQL settings of ``JOB_CONF`` to an existing session.
+
+    Listing a layer with thousands of partition folders runs as a Spark job;
+    its task count follows the cluster's parallelism rather than one task per
+    folder.
+    """
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    listing_tasks = max(16, spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(listing_tasks))
     return spark
 
 
