@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.operators import search
+from awardlens.session import rebalanced
 
 
 def publish_events(events: DataFrame, stream_dir: str, shards: int = 4) -> None:
@@ -20,7 +21,7 @@ def publish_events(events: DataFrame, stream_dir: str, shards: int = 4) -> None:
     """
     envelopes = search.envelope_encode(events).withColumn(
         "shard", F.pmod(F.xxhash64("partition_key"), F.lit(shards)).cast("int"))
-    envelopes.hint("rebalance", "shard").write.mode("append").partitionBy("shard").parquet(stream_dir)
+    rebalanced(envelopes, "shard").write.mode("append").partitionBy("shard").parquet(stream_dir)
 
 
 def search_ingest(pages: DataFrame, stream_dir: str, ingested_at: Column | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from awardlens.functions import parse_iso_utc, parse_ymd, to_money, utc_date
 from awardlens.schemas import CLEANED_COLUMNS
+from awardlens.session import rebalanced
 
 LATEST_COLUMNS = [*CLEANED_COLUMNS, "sequence_number"]
 
@@ -61,7 +62,7 @@ def run_upserts(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff: _dt
     """
     staged_dir = f"{table_dir}/landings"
     per_day = merge_latest_by_day(candidate_versions(raw))
-    per_day.hint("rebalance", "landing_date").write.mode("overwrite").partitionBy("landing_date").parquet(staged_dir)
+    rebalanced(per_day, "landing_date").write.mode("overwrite").partitionBy("landing_date").parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
     version = 0
     path = f"{table_dir}/version={version}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every award job relies on: UTC wall clock (landing dates and
 # timestamps are UTC), ANSI semantics with ``try_*`` functions on untrusted
@@ -69,3 +69,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
+    """Cluster rows by ``cols`` for a partitioned write, across the session's shuffle partitions.
+
+    ``rebalance`` lets adaptive execution split a key holding a large share of
+    the rows into several tasks (and files); giving the partition count keeps
+    small writes spread over all tasks instead of coalesced into one.
+    """
+    spark = df.sparkSession
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    parts = int(setting) if setting and setting.isdigit() else spark.sparkContext.defaultParallelism
+    return df.hint("rebalance", parts, *cols)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from awardlens.operators.scoring import ANOMALY_SCORE_SQL
 from awardlens.schemas import SCORED_COLUMNS, SCORED_SCHEMA
+from awardlens.session import rebalanced
 
 
 def write_scored_layer(scored: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -18,7 +19,7 @@ def write_scored_layer(scored: DataFrame, path: str, mode: str = "overwrite") ->
     adds files. ``rebalance`` clusters rows by date while letting adaptive
     execution split a date that holds a large share of the rows.
     """
-    writer = (scored.select(*SCORED_COLUMNS).hint("rebalance", "award_date")
+    writer = (rebalanced(scored.select(*SCORED_COLUMNS), "award_date")
               .write.mode(mode).partitionBy("award_date"))
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
@@ -26,18 +27,16 @@ def write_scored_layer(scored: DataFrame, path: str, mode: str = "overwrite") ->
 
 
 def write_curated_layer(scored: DataFrame, path: str, min_score: int = 2) -> bool:
-    """Write the high-risk rows in the processed layout; clear the layer when there are none.
+    """Write the high-risk rows in the processed layout, replacing the layer; with none, the
+    layer is cleared and no data file is written.
 
-    Returns whether any row was written. Emptiness is checked with a one-row
-    probe, not a count.
+    Returns whether any row was written (a one-row probe that stops at the
+    first high-risk row).
     """
     flagged = scored.where(F.col("anomaly_score") >= min_score)
-    if flagged.isEmpty():
-        flagged.limit(0).select(*SCORED_COLUMNS).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static").partitionBy("award_date").parquet(path)
-        return False
+    any_rows = not flagged.isEmpty()
     write_scored_layer(flagged, path)
-    return True
+    return any_rows
 
 
 def read_scored_layer(spark: SparkSession, path: str, start: _dt.date | None = None,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 
 from awardlens.schemas import EVENT_FIELDS, RAW_PARTITIONS, RAW_SCHEMA
-from awardlens.session import shared_dir
+from awardlens.session import rebalanced, shared_dir
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -61,7 +61,7 @@ def land_events(tagged: DataFrame, raw_dir: str) -> None:
     """
     rows = landing_partitions(first_landing(tagged)).select(*EVENT_FIELDS, "pipeline_version", "validation_status",
                                                            "processing_timestamp", "sequence_number", *RAW_PARTITIONS)
-    (rows.hint("rebalance", *RAW_PARTITIONS)
+    (rebalanced(rows, *RAW_PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**_JSON_OPTIONS)
      .partitionBy(*RAW_PARTITIONS).json(raw_dir))
@@ -89,7 +89,7 @@ def _padded_partitions(rows: DataFrame) -> DataFrame:
 def write_raw_layer(rows: DataFrame, raw_dir: str) -> None:
     """Write rows already in the raw schema (landed text plus landing partitions) into the layer,
     replacing the landing partitions they fall in."""
-    (_padded_partitions(rows).hint("rebalance", *RAW_PARTITIONS)
+    (rebalanced(_padded_partitions(rows), *RAW_PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**_JSON_OPTIONS).partitionBy(*RAW_PARTITIONS).json(raw_dir))
 
