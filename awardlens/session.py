@@ -82,3 +82,10 @@ def rebalanced(df: DataFrame, *cols: str) -> DataFrame:
     setting = spark.conf.get("spark.sql.shuffle.partitions")
     parts = int(setting) if setting and setting.isdigit() else spark.sparkContext.defaultParallelism
     return df.hint("rebalance", parts, *cols)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (a metadata call, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 
 from awardlens.schemas import EVENT_FIELDS, RAW_PARTITIONS, RAW_SCHEMA
-from awardlens.session import rebalanced, shared_dir
+from awardlens.session import path_exists, rebalanced, shared_dir
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -52,21 +52,50 @@ def first_landing(tagged: DataFrame) -> DataFrame:
 
 
 def land_events(tagged: DataFrame, raw_dir: str) -> None:
-    """Write tagged events into the raw layer, replacing the landing partitions they fall in.
-
-    Landing the same deliveries again rewrites the same partitions with the same
-    rows (the processing time is the delivery's own clock), so reruns never
-    duplicate. ``rebalance`` lets adaptive execution split a hot shard's
-    partition into several files instead of one task.
+    """Land tagged events in the raw layer; each (shard, sequence number) is stored once.
+
+    The landing partitions the new events fall in are merged with the rows
+    already stored there (read through dynamic partition pruning, so untouched
+    partitions are never read), de-duplicated by (shard, sequence number), and
+    replaced through dynamic partition overwrite. Landing the same deliveries
+    again therefore rewrites the same rows, and a later run with new deliveries
+    for the same day and shard keeps the earlier ones. (A redelivery landing on
+    another day than its first copy is caught by the streaming lander's state,
+    not here.) The merged rows are
+    checkpointed to the shared folder first, which cuts the read of the layer
+    from the plan that overwrites it. ``rebalance`` lets adaptive execution
+    split a hot shard's partition into several files.
     """
-    rows = landing_partitions(first_landing(tagged)).select(*EVENT_FIELDS, "pipeline_version", "validation_status",
-                                                           "processing_timestamp", "sequence_number", *RAW_PARTITIONS)
-    (rebalanced(rows, *RAW_PARTITIONS)
+    spark = tagged.sparkSession
+    new = landing_partitions(first_landing(tagged)).select(*_LANDED_ORDER)
+    if path_exists(spark, raw_dir):
+        touched = new.select(*RAW_PARTITIONS).distinct()
+        stored = (read_landed(spark, raw_dir)
+                  .withColumns({"year": F.col("year").cast("string"),
+                                "month": F.lpad(F.col("month").cast("string"), 2, "0"),
+                                "day": F.lpad(F.col("day").cast("string"), 2, "0")})
+                  .join(touched, RAW_PARTITIONS, "left_semi")
+                  .select(*_LANDED_ORDER))
+        shared_dir(spark)
+        new = _first_per_key(new.unionByName(stored)).checkpoint()
+    (rebalanced(new, *RAW_PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**_JSON_OPTIONS)
      .partitionBy(*RAW_PARTITIONS).json(raw_dir))
 
 
+_LANDED_ORDER = [*EVENT_FIELDS, "pipeline_version", "validation_status", "processing_timestamp",
+                 "sequence_number", *RAW_PARTITIONS]
+
+
+def _first_per_key(rows: DataFrame) -> DataFrame:
+    """The earliest-landed row per (shard, sequence number)."""
+    cols = [c for c in rows.columns if c not in ("shard", "sequence_number")]
+    first = rows.groupBy("shard", "sequence_number").agg(
+        F.min(F.struct(F.col("processing_timestamp").alias("_t"), *[F.col(c) for c in cols])).alias("v"))
+    return first.select(*[F.col(f"v.{c}").alias(c) for c in cols], "shard", "sequence_number").select(*_LANDED_ORDER)
+
+
 def read_raw_layer(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The whole raw layer with its declared schema: every value as landed text, plus partitions."""
     return spark.read.schema(RAW_SCHEMA).options(**_JSON_OPTIONS).json(raw_dir).select(*[f.name for f in RAW_SCHEMA.fields])

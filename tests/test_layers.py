@@ -128,6 +128,13 @@ def test_landing_deliveries_is_idempotent(spark, sf0001):
     keys = {(r[0], r[1]) for r in first}
     assert len(keys) == len(first)
     assert len(first) == tagged.select("shard", "sequence_number").distinct().count()
+    # Landing the deliveries in two runs keeps the first run's rows in shared partitions.
+    halves = tempfile.mkdtemp(prefix="landed-")
+    early = batches.where(F.col("batch_id") % 2 == 0)
+    late = batches.where(F.col("batch_id") % 2 == 1)
+    for part in (early, late):
+        raw_layer.land_events(validation.tag_records(validation.validate_route(part)), halves)
+    assert _rows(raw_layer.read_landed(spark, halves)) == first
 
 
 def test_warehouse_load_and_violations(spark, scored_small):
