@@ -43,104 +43,128 @@ def clean_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_award_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of every award (resent and amended awards count once), with its sequence number."""
     return cleaning.latest_award_versions(_raw(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ scoring
 
 def agency_rolling_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cleaned award with its agency's mean amount over the 91 award dates ending on its date."""
     return scoring.agency_rolling_avg(_cleaned(spark, tables_dir))
 
 
 def agency_rolling_avg_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cleaned award with its agency's mean over all dates (the literal first form of rule 1's baseline)."""
     return scoring.agency_rolling_avg_as_written(_cleaned(spark, tables_dir))
 
 
 def vendor_avg_award(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cleaned award with its vendor's mean over all of the vendor's awards."""
     return scoring.vendor_avg_award(_cleaned(spark, tables_dir))
 
 
 def vendor_week_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct awarding agencies per vendor and Monday-to-Sunday week."""
     return scoring.vendor_week_agencies(_cleaned(spark, tables_dir))
 
 
 def vendor_week_agencies_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct agencies per vendor and week from HyperLogLog++ sketches, for very large volumes."""
     return scoring.vendor_week_agencies_approx(_cleaned(spark, tables_dir))
 
 
 def vendor_week_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cleaned award with the distinct-agency count of its vendor's week (0 without vendor or date)."""
     return scoring.vendor_week_join(_cleaned(spark, tables_dir))
 
 
 def vendor_week_join_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The literal weekly join: year-less week numbers joined on vendor alone, repeating awards."""
     return scoring.vendor_week_join_as_written(_cleaned(spark, tables_dir))
 
 
 def rule_award_spike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule 1: flag awards above three times their agency's 90-day mean."""
     return scoring.rule_award_spike(_cleaned(spark, tables_dir))
 
 
 def rule_vendor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule 2: flag awards whose vendor won from three or more agencies in the week."""
     return scoring.rule_vendor_concentration(_cleaned(spark, tables_dir))
 
 
 def rule_modification_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule 3: flag awards above one and a half times their vendor's mean."""
     return scoring.rule_modification_inflation(_cleaned(spark, tables_dir))
 
 
 def anomaly_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cleaned award scored on the three rules, as the fourteen processed columns."""
     return _scored(spark, tables_dir)
 
 
 def anomaly_score_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores from the literal first form of the rules (all-time agency mean, vendor-only weekly join)."""
     return scoring.anomaly_score_as_written(_cleaned(spark, tables_dir))
 
 
 def high_risk_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The high-risk awards (score 2 or more): the curated layer's rows."""
     return scoring.high_risk_filter(_scored(spark, tables_dir))
 
 
 # ------------------------------------------------------------------ reports
 
 def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored awards per anomaly score."""
     return reports.score_distribution(_scored(spark, tables_dir))
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read, kept after cleaning, scored and found anomalous, in one row."""
     raw = _raw(spark, tables_dir)
     cleaned = cleaning.clean_awards(raw)
     return reports.stage_counts(raw, cleaned, scoring.anomaly_score(cleaned))
 
 
 def top_agencies_by_flagged_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten agencies with the largest high-risk spend."""
     return reports.top_agencies_by_flagged_spend(_scored(spark, tables_dir))
 
 
 def multi_agency_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors with flagged awards from three or more agencies over all time."""
     return reports.multi_agency_vendors(_scored(spark, tables_dir))
 
 
 def agency_daily_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency and award date: awards, high-risk awards, their percentage and the mean amount."""
     return reports.agency_daily_anomaly_rate(_scored(spark, tables_dir))
 
 
 def agency_rolling_30day_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency and award date, the high-risk share over the 30 award dates ending that day."""
     return reports.agency_rolling_30day_anomaly_rate(_scored(spark, tables_dir))
 
 
 def top_award_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty spike-flagged awards with the highest ratio of amount to their agency's 90-day mean."""
     return reports.top_award_spikes(scoring.score_with_baselines(_cleaned(spark, tables_dir)))
 
 
 def high_value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty-five largest high-risk awards above one million, with their flags."""
     return reports.high_value_anomalies(_scored(spark, tables_dir))
 
 
 def daily_risk_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per award date, awards with each score and the total amount, newest first."""
     return reports.daily_risk_breakdown(_scored(spark, tables_dir))
 
 
 def industry_anomaly_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifteen industry codes with the highest share of high-risk awards."""
     return reports.industry_anomaly_rate(_scored(spark, tables_dir))
 
 
@@ -152,38 +176,46 @@ def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered envelopes unnested and decoded (base64, UTF-8, JSON) with shard and sequence number."""
     return validation.decode_envelopes(_batches(spark, tables_dir)).select(
         "batch_id", "position", "event_id", "shard", "sequence_number", "partition_key", "arrival_ts",
         "payload", "decode_ok")
 
 
 def validate_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered envelope's verdict: valid, or its first failing check."""
     return validation.validate_route(_batches(spark, tables_dir)).select(
         "batch_id", "position", "event_id", "valid", "error")
 
 
 def validate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first missing or empty required field of each decoded event."""
     return validation.validate_required(_batches(spark, tables_dir))
 
 
 def validate_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The amount check of each decoded event."""
     return validation.validate_amount(_batches(spark, tables_dir))
 
 
 def validate_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The award date check of each decoded event."""
     return validation.validate_date(_batches(spark, tables_dir))
 
 
 def tag_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid delivered events with the pipeline's tags, ready to land."""
     tagged = validation.tag_records(validation.validate_route(_batches(spark, tables_dir)))
     return tagged.drop("shard", "sequence_number")
 
 
 def batch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery batch: envelopes, landed and failed."""
     return validation.batch_outcomes(_batches(spark, tables_dir))
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected envelopes per reason: deliveries and distinct events."""
     return validation.reject_summary(validation.validate_route(_batches(spark, tables_dir)))
 
 
@@ -195,31 +227,38 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_unnest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored search responses as one row per returned award, fields kept as text."""
     return search.response_unnest(_pages(spark, tables_dir))
 
 
 def normalize_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each search result renamed and defaulted into the nine-field award event."""
     return search.normalize_awards(_pages(spark, tables_dir))
 
 
 def publishable_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised events with a non-empty award id and a positive amount."""
     return search.publishable_filter(search.normalize_awards(_pages(spark, tables_dir)))
 
 
 def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishable events as UTF-8 JSON bytes keyed by agency."""
     return search.envelope_encode(search.publishable_filter(search.normalize_awards(_pages(spark, tables_dir))))
 
 
 def search_award_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current record per award id among publishable search results, with how often it was seen."""
     pages = _pages(spark, tables_dir)
     return search.search_award_dedup(pages, search.normalize_awards(pages))
 
 
 def search_page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch day: stored responses by outcome, results and publishable results."""
     return search.search_page_outcomes(_pages(spark, tables_dir))
 
 
 def award_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One page of last month's awards of the chosen types, largest first (as the search service pages them)."""
     return search.award_search(_cleaned(spark, tables_dir))
 
 
@@ -237,12 +276,14 @@ def score_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def processed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the scored awards as the processed layer, registers it as ``contracts`` and reads it back."""
     out = fresh_dir(spark, "processed")
     processed_layer.write_scored_layer(_scored(spark, tables_dir), out)
     return processed_layer.register_contracts(spark, out)
 
 
 def curated_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the high-risk awards as the curated layer (cleared when there are none) and reads it back."""
     out = fresh_dir(spark, "curated")
     processed_layer.write_curated_layer(_scored(spark, tables_dir), out)
     return processed_layer.read_scored_layer(spark, out)
@@ -250,6 +291,7 @@ def curated_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def processed_scan(spark: SparkSession, tables_dir: str, start: _dt.date = _dt.date(2025, 1, 1),
                    end: _dt.date = _dt.date(2025, 3, 31)) -> DataFrame:
+    """Writes the processed layer, then reads only the award dates in range (partition pruning)."""
     out = fresh_dir(spark, "processed")
     processed_layer.write_scored_layer(_scored(spark, tables_dir), out)
     return processed_layer.read_scored_layer(spark, out, start, end)
@@ -261,20 +303,24 @@ def _warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the scored awards that fit into the bucketed, sorted warehouse table; returns the table."""
     _warehouse(spark, tables_dir)
     return spark.table(f"{warehouse.DATABASE}.{warehouse.TABLE}").select(*SCORED_COLUMNS)
 
 
 def warehouse_length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored awards whose text is too long for the warehouse, one row per offending value."""
     return warehouse.length_violations(_scored(spark, tables_dir))
 
 
 def anomaly_summary_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the warehouse and returns the per-agency summary view ``anomaly_summary``."""
     _warehouse(spark, tables_dir)
     return spark.table("anomaly_summary")
 
 
 def vendor_concentration_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the warehouse and returns the view ``vendor_concentration``."""
     _warehouse(spark, tables_dir)
     return spark.table("vendor_concentration")
 
@@ -318,18 +364,22 @@ def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_valid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct delivered events per shard and arrival hour, valid and rejected, from the delivery stream."""
     return delivery.stream_valid_counts(spark, _delivery_stream(spark, tables_dir), fresh_dir(spark, "valid_counts"))
 
 
 def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivered event's first delivery and delivery count, from the delivery stream."""
     return delivery.stream_dedup_events(spark, _delivery_stream(spark, tables_dir), fresh_dir(spark, "dedup_events"))
 
 
 def validator_reject_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected envelopes per five-minute period of deliveries, with the alarm state."""
     return delivery.validator_reject_alarm(spark, _delivery_stream(spark, tables_dir), fresh_dir(spark, "reject_alarm"))
 
 
 def error_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors per function and five-minute period from the error stream, with the alarm state."""
     apply_job_conf(spark)
     metrics = alarms.read_error_stream(spark, tables_dir, ERROR_METRIC_FILES)
     return alarms.error_alarm(spark, metrics, fresh_dir(spark, "error_alarm"))
@@ -346,34 +396,42 @@ def error_alarm_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ profiles and audits
 
 def distinct_vendors_per_agency_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency: rows and approximate distinct vendors."""
     return profiling.distinct_vendors_per_agency_approx(_cleaned(spark, tables_dir))
 
 
 def agency_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency: rows and approximate median, 90th and 99th percentile amounts."""
     return profiling.agency_amount_quantiles(_cleaned(spark, tables_dir))
 
 
 def top_vendors_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors holding at least one percent of all cleaned awards."""
     return profiling.top_vendors(_cleaned(spark, tables_dir))
 
 
 def ingest_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shard and landing day: arrival-to-landing latency quantiles."""
     return profiling.ingest_latency_quantiles(_raw(spark, tables_dir))
 
 
 def duplicate_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Award ids with several raw rows: copies, distinct versions and distinct amounts."""
     return profiling.duplicate_contracts(_raw(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day: rows landed long after their award date or before it."""
     return profiling.late_arrivals(_raw(spark, tables_dir))
 
 
 def raw_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing partition: rows, distinct awards, first and last landing time."""
     return profiling.raw_partition_inventory(_raw(spark, tables_dir))
 
 
 def shard_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shard and delivery day: deliveries, envelopes, partition keys and the largest batch."""
     return profiling.shard_load(_batches(spark, tables_dir))
 
 
@@ -385,6 +443,7 @@ def search_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns added, changed and deprecated between successive catalog crawls."""
     apply_job_conf(spark)
     return catalog.catalog_changes(read_table(spark, tables_dir, "crawl_snapshots"))
 
