@@ -226,3 +226,83 @@ ORDER BY award_amount DESC, contract_id, vendor_name NULLS LAST, agency_name NUL
          naics_code NULLS LAST
 LIMIT 100
 """
+
+
+# Expected-result SQL (DuckDB, over ``search_pages``) for the search-response jobs without a clock.
+
+_PAGE_ELEMENTS = r"""
+objects AS (
+  SELECT page_id, fetched_at, body FROM search_pages
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.results') = 'ARRAY'),
+elements AS (
+  SELECT page_id, fetched_at, CAST(i AS INTEGER) AS result_index,
+         json_extract(body, '$.results[' || CAST(i AS VARCHAR) || ']') AS e
+  FROM objects, range(CAST(json_array_length(body, '$.results') AS BIGINT)) t(i)),
+fields AS (
+  SELECT page_id, fetched_at, result_index,
+         CASE WHEN json_exists(e, '$."Award ID"') THEN json_extract_string(e, '$."Award ID"') ELSE '' END AS contract_id,
+         CASE WHEN json_exists(e, '$."Recipient Name"') THEN json_extract_string(e, '$."Recipient Name"') ELSE '' END
+           AS vendor_name,
+         CASE WHEN regexp_full_match(json_extract_string(e, '$."Award Amount"'),
+                                     '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                   AND isfinite(TRY_CAST(json_extract_string(e, '$."Award Amount"') AS DOUBLE))
+              THEN TRY_CAST(json_extract_string(e, '$."Award Amount"') AS DOUBLE) ELSE 0.0 END AS award_amount,
+         CASE WHEN json_exists(e, '$."Awarding Agency"') THEN json_extract_string(e, '$."Awarding Agency"') ELSE '' END
+           AS agency_name,
+         COALESCE(NULLIF(json_extract_string(e, '$."Award Date"'), ''),
+                  NULLIF(json_extract_string(e, '$.period_of_performance_start_date'), ''),
+                  NULLIF(json_extract_string(e, '$.action_date'), ''),
+                  strftime(CAST(timezone('UTC', fetched_at) AS DATE), '%Y-%m-%d')) AS award_date,
+         CASE WHEN json_exists(e, '$."Contract Award Type"') THEN json_extract_string(e, '$."Contract Award Type"')
+              ELSE '' END AS contract_type,
+         json_extract_string(e, '$."NAICS Code"') AS naics_code,
+         e
+  FROM elements),
+publishable AS (
+  SELECT * FROM fields WHERE contract_id IS NOT NULL AND contract_id <> '' AND award_amount > 0)
+"""
+
+RESPONSE_UNNEST_SQL = f"""WITH {_PAGE_ELEMENTS}
+SELECT page_id, result_index,
+       json_extract_string(e, '$."Award ID"') AS award_id,
+       json_extract_string(e, '$."Recipient Name"') AS recipient_name,
+       json_extract_string(e, '$."Award Amount"') AS award_amount,
+       json_extract_string(e, '$."Awarding Agency"') AS awarding_agency,
+       json_extract_string(e, '$."Award Date"') AS award_date,
+       json_extract_string(e, '$."Contract Award Type"') AS contract_award_type,
+       json_extract_string(e, '$."NAICS Code"') AS naics_code,
+       json_extract_string(e, '$.period_of_performance_start_date') AS period_of_performance_start_date,
+       json_extract_string(e, '$.action_date') AS action_date
+FROM fields"""
+
+SEARCH_AWARD_DEDUP_SQL = f"""WITH {_PAGE_ELEMENTS}, ranked AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY contract_id) AS pages_seen,
+         row_number() OVER (PARTITION BY contract_id ORDER BY fetched_at DESC, page_id DESC, result_index) AS rn
+  FROM publishable)
+SELECT contract_id, vendor_name, award_amount, agency_name, award_date, contract_type, naics_code,
+       page_id AS last_page_id, pages_seen
+FROM ranked WHERE rn = 1"""
+
+SEARCH_PAGE_OUTCOMES_SQL = f"""WITH {_PAGE_ELEMENTS},
+classed AS (
+  SELECT page_id, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date,
+         CASE WHEN http_status <> 200 THEN 'error'
+              WHEN NOT COALESCE(body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT', FALSE)
+                THEN 'malformed'
+              WHEN COALESCE(json_type(body, '$.results') = 'ARRAY' AND json_array_length(body, '$.results') > 0,
+                            FALSE) THEN 'ok'
+              ELSE 'empty' END AS cls,
+         CASE WHEN COALESCE(json_type(body, '$.results') = 'ARRAY', FALSE)
+              THEN json_array_length(body, '$.results') ELSE 0 END AS n
+  FROM search_pages),
+pub AS (SELECT page_id, COUNT(*) AS n_pub FROM publishable GROUP BY page_id)
+SELECT fetch_date, COUNT(*) AS pages,
+       COUNT(*) FILTER (WHERE cls = 'ok') AS ok_pages,
+       COUNT(*) FILTER (WHERE cls = 'empty') AS empty_pages,
+       COUNT(*) FILTER (WHERE cls = 'malformed') AS malformed_pages,
+       COUNT(*) FILTER (WHERE cls = 'error') AS error_pages,
+       CAST(COALESCE(SUM(n) FILTER (WHERE cls = 'ok'), 0) AS BIGINT) AS results,
+       CAST(COALESCE(SUM(COALESCE(p.n_pub, 0)), 0) AS BIGINT) AS publishable
+FROM classed c LEFT JOIN pub p USING (page_id)
+GROUP BY fetch_date"""
