@@ -233,8 +233,8 @@ LIMIT 100
 _PAGE_ELEMENTS = r"""
 objects AS (
   SELECT page_id, fetched_at, body FROM search_pages
-  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
-    AND json_type(body, '$.results') = 'ARRAY'),
+  WHERE COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+                         AND json_type(body, '$.results') = 'ARRAY' END, FALSE)),
 elements AS (
   SELECT page_id, fetched_at, CAST(i AS INTEGER) AS result_index,
          json_extract(body, '$.results[' || CAST(i AS VARCHAR) || ']') AS e
@@ -288,14 +288,15 @@ SEARCH_PAGE_OUTCOMES_SQL = f"""WITH {_PAGE_ELEMENTS},
 classed AS (
   SELECT page_id, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date,
          CASE WHEN http_status <> 200 THEN 'error'
-              WHEN NOT COALESCE(body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT', FALSE)
-                THEN 'malformed'
-              WHEN COALESCE(json_type(body, '$.results') = 'ARRAY' AND json_array_length(body, '$.results') > 0,
+              WHEN NOT is_object THEN 'malformed'
+              WHEN COALESCE(json_type(obj, '$.results') = 'ARRAY' AND json_array_length(obj, '$.results') > 0,
                             FALSE) THEN 'ok'
               ELSE 'empty' END AS cls,
-         CASE WHEN COALESCE(json_type(body, '$.results') = 'ARRAY', FALSE)
-              THEN json_array_length(body, '$.results') ELSE 0 END AS n
-  FROM search_pages),
+         CASE WHEN COALESCE(json_type(obj, '$.results') = 'ARRAY', FALSE)
+              THEN json_array_length(obj, '$.results') ELSE 0 END AS n
+  FROM (SELECT *, CASE WHEN is_object THEN body END AS obj
+        FROM (SELECT *, COALESCE(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, FALSE) AS is_object
+              FROM search_pages))),
 pub AS (SELECT page_id, COUNT(*) AS n_pub FROM publishable GROUP BY page_id)
 SELECT fetch_date, COUNT(*) AS pages,
        COUNT(*) FILTER (WHERE cls = 'ok') AS ok_pages,

@@ -193,3 +193,86 @@ def reject_summary(routed: DataFrame) -> DataFrame:
     """Rejected envelopes per reason: deliveries and distinct events."""
     return (routed.where(~F.col("valid")).groupBy("error")
             .agg(F.count(F.lit(1)).alias("rejected"), F.count_distinct("event_id").alias("distinct_events")))
+
+
+# Expected-result SQL (DuckDB, over ``delivery_batches``) for the decoding and validation jobs.
+
+_ENVELOPES = r"""
+env AS (
+  SELECT b.batch_id, b.shard_id, b.invoked_at, CAST(t.i AS INTEGER) AS position, b.records[t.i + 1] AS r
+  FROM delivery_batches b, range(CAST(len(b.records) AS BIGINT)) t(i)),
+decoded AS (
+  SELECT batch_id, shard_id, invoked_at, position, r.event_id AS event_id,
+         split_part(r.event_id, ':', 1) AS shard, r.sequence_number AS sequence_number,
+         r.partition_key AS partition_key, r.arrival_ts AS arrival_ts,
+         TRY(decode(from_base64(r.data))) AS payload
+  FROM env),
+checked AS (
+  SELECT *, COALESCE(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, FALSE) AS decode_ok
+  FROM decoded),
+guarded AS (
+  SELECT *, CASE WHEN decode_ok THEN payload END AS obj FROM checked),
+fields AS (
+  SELECT *,
+    CASE
+      WHEN NOT json_exists(obj, '$.contract_id') THEN 'Missing required field: contract_id'
+      WHEN COALESCE(json_extract_string(obj, '$.contract_id'), '') = '' THEN 'Empty value for required field: contract_id'
+      WHEN NOT json_exists(obj, '$.vendor_name') THEN 'Missing required field: vendor_name'
+      WHEN COALESCE(json_extract_string(obj, '$.vendor_name'), '') = '' THEN 'Empty value for required field: vendor_name'
+      WHEN NOT json_exists(obj, '$.award_amount') THEN 'Missing required field: award_amount'
+      WHEN COALESCE(json_extract_string(obj, '$.award_amount'), '') = '' THEN 'Empty value for required field: award_amount'
+      WHEN NOT json_exists(obj, '$.agency_name') THEN 'Missing required field: agency_name'
+      WHEN COALESCE(json_extract_string(obj, '$.agency_name'), '') = '' THEN 'Empty value for required field: agency_name'
+      WHEN NOT json_exists(obj, '$.award_date') THEN 'Missing required field: award_date'
+      WHEN COALESCE(json_extract_string(obj, '$.award_date'), '') = '' THEN 'Empty value for required field: award_date'
+      WHEN NOT json_exists(obj, '$.ingestion_timestamp') THEN 'Missing required field: ingestion_timestamp'
+      WHEN COALESCE(json_extract_string(obj, '$.ingestion_timestamp'), '') = ''
+        THEN 'Empty value for required field: ingestion_timestamp'
+    END AS required_error,
+    CASE
+      WHEN NOT COALESCE(regexp_full_match(json_extract_string(obj, '$.award_amount'),
+                                          '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')
+                        AND isfinite(TRY_CAST(json_extract_string(obj, '$.award_amount') AS DOUBLE)), FALSE)
+        THEN 'award_amount is not a number'
+      WHEN TRY_CAST(json_extract_string(obj, '$.award_amount') AS DOUBLE) <= 0 THEN 'Invalid award_amount'
+    END AS amount_error,
+    CASE
+      WHEN COALESCE(json_type(obj, '$.award_date') = 'VARCHAR'
+                    AND regexp_full_match(json_extract_string(obj, '$.award_date'), '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+                    AND try_strptime(json_extract_string(obj, '$.award_date'), '%Y-%m-%d') IS NOT NULL, FALSE)
+        THEN NULL
+      ELSE 'Invalid award_date format'
+    END AS date_error
+  FROM guarded),
+routed AS (
+  SELECT *, CASE WHEN NOT decode_ok THEN 'Decode error'
+                 ELSE COALESCE(required_error, amount_error, date_error) END AS error
+  FROM fields)
+"""
+
+ENVELOPE_DECODE_SQL = f"""WITH {_ENVELOPES}
+SELECT batch_id, position, event_id, shard, sequence_number, partition_key, arrival_ts, payload, decode_ok
+FROM checked"""
+
+VALIDATE_ROUTE_SQL = f"""WITH {_ENVELOPES}
+SELECT batch_id, position, event_id, error IS NULL AS valid, error FROM routed"""
+
+VALIDATE_REQUIRED_SQL = f"""WITH {_ENVELOPES}
+SELECT batch_id, position, required_error AS error FROM fields WHERE decode_ok"""
+
+VALIDATE_AMOUNT_SQL = f"""WITH {_ENVELOPES}
+SELECT batch_id, position, amount_error AS error FROM fields WHERE decode_ok"""
+
+VALIDATE_DATE_SQL = f"""WITH {_ENVELOPES}
+SELECT batch_id, position, date_error AS error FROM fields WHERE decode_ok"""
+
+BATCH_OUTCOMES_SQL = f"""WITH {_ENVELOPES}, per_batch AS (
+  SELECT batch_id, COUNT(*) AS records, COUNT(*) FILTER (WHERE error IS NULL) AS success_count
+  FROM routed GROUP BY batch_id)
+SELECT b.batch_id, b.shard_id, COALESCE(p.records, 0) AS records, COALESCE(p.success_count, 0) AS success_count,
+       COALESCE(p.records, 0) - COALESCE(p.success_count, 0) AS error_count
+FROM delivery_batches b LEFT JOIN per_batch p USING (batch_id)"""
+
+REJECT_SUMMARY_SQL = f"""WITH {_ENVELOPES}
+SELECT error, COUNT(*) AS rejected, COUNT(DISTINCT event_id) AS distinct_events
+FROM routed WHERE error IS NOT NULL GROUP BY error"""
