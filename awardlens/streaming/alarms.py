@@ -58,3 +58,13 @@ def alarm_state_changes(spark: SparkSession, work_dir: str, threshold: int = 5)
     return (states.withColumn("previous_state", previous)
             .where(F.col("state") != F.col("previous_state"))
             .select("source", "window_start", "window_end", "errors", "previous_state", "state", "epoch"))
+
+
+# Expected-result SQL (DuckDB, over ``error_metrics``): the final result equals this batch statement.
+ERROR_ALARM_SQL = """
+WITH w AS (SELECT source, errors, to_timestamp(floor(epoch(ts) / 300) * 300) AS ws FROM error_metrics)
+SELECT source, timezone('UTC', ws) AS window_start, timezone('UTC', ws + INTERVAL 5 MINUTE) AS window_end,
+       CAST(COALESCE(SUM(errors), 0) AS BIGINT) AS errors,
+       CASE WHEN COALESCE(SUM(errors), 0) > 5 THEN 'ALARM' ELSE 'OK' END AS state
+FROM w GROUP BY source, ws
+"""
