@@ -400,3 +400,14 @@ SELECT contract_id, agency_name, vendor_name, award_amount, award_date, contract
        CAST(flag_modification_inflation AS INTEGER) AS flag_modification_inflation,
        agency_90day_avg, CAST(vendor_agency_count AS BIGINT) AS vendor_agency_count, ingestion_timestamp
 FROM flagged"""
+
+# Landed events cleaned as the scoring job cleans the raw layer (from the amount's JSON text).
+LANDED_CLEAN_SQL = r"""
+SELECT contract_id, agency_name, vendor_name,
+       TRY_CAST(amount_text AS DECIMAL(18,2)) AS award_amount,
+       CASE WHEN regexp_full_match(award_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+            THEN CAST(try_strptime(award_date, '%Y-%m-%d') AS DATE) END AS award_date,
+       contract_type, naics_code, TRY_CAST(ingestion_timestamp AS TIMESTAMP) AS ingestion_timestamp, source
+FROM landed
+WHERE contract_id IS NOT NULL AND TRY_CAST(amount_text AS DECIMAL(18,2)) > 0
+"""

@@ -197,7 +197,7 @@ def reject_summary(routed: DataFrame) -> DataFrame:
 
 # Expected-result SQL (DuckDB, over ``delivery_batches``) for the decoding and validation jobs.
 
-_ENVELOPES = r"""
+ENVELOPES_CTE = r"""
 env AS (
   SELECT b.batch_id, b.shard_id, b.invoked_at, CAST(t.i AS INTEGER) AS position, b.records[t.i + 1] AS r
   FROM delivery_batches b, range(CAST(len(b.records) AS BIGINT)) t(i)),
@@ -250,29 +250,38 @@ routed AS (
   FROM fields)
 """
 
-ENVELOPE_DECODE_SQL = f"""WITH {_ENVELOPES}
+ENVELOPE_DECODE_SQL = f"""WITH {ENVELOPES_CTE}
 SELECT batch_id, position, event_id, shard, sequence_number, partition_key, arrival_ts, payload, decode_ok
 FROM checked"""
 
-VALIDATE_ROUTE_SQL = f"""WITH {_ENVELOPES}
+VALIDATE_ROUTE_SQL = f"""WITH {ENVELOPES_CTE}
 SELECT batch_id, position, event_id, error IS NULL AS valid, error FROM routed"""
 
-VALIDATE_REQUIRED_SQL = f"""WITH {_ENVELOPES}
+VALIDATE_REQUIRED_SQL = f"""WITH {ENVELOPES_CTE}
 SELECT batch_id, position, required_error AS error FROM fields WHERE decode_ok"""
 
-VALIDATE_AMOUNT_SQL = f"""WITH {_ENVELOPES}
+VALIDATE_AMOUNT_SQL = f"""WITH {ENVELOPES_CTE}
 SELECT batch_id, position, amount_error AS error FROM fields WHERE decode_ok"""
 
-VALIDATE_DATE_SQL = f"""WITH {_ENVELOPES}
+VALIDATE_DATE_SQL = f"""WITH {ENVELOPES_CTE}
 SELECT batch_id, position, date_error AS error FROM fields WHERE decode_ok"""
 
-BATCH_OUTCOMES_SQL = f"""WITH {_ENVELOPES}, per_batch AS (
+BATCH_OUTCOMES_SQL = f"""WITH {ENVELOPES_CTE}, per_batch AS (
   SELECT batch_id, COUNT(*) AS records, COUNT(*) FILTER (WHERE error IS NULL) AS success_count
   FROM routed GROUP BY batch_id)
 SELECT b.batch_id, b.shard_id, COALESCE(p.records, 0) AS records, COALESCE(p.success_count, 0) AS success_count,
        COALESCE(p.records, 0) - COALESCE(p.success_count, 0) AS error_count
 FROM delivery_batches b LEFT JOIN per_batch p USING (batch_id)"""
 
-REJECT_SUMMARY_SQL = f"""WITH {_ENVELOPES}
+REJECT_SUMMARY_SQL = f"""WITH {ENVELOPES_CTE}
 SELECT error, COUNT(*) AS rejected, COUNT(DISTINCT event_id) AS distinct_events
 FROM routed WHERE error IS NOT NULL GROUP BY error"""
+
+TAG_RECORDS_SQL = f"""WITH {ENVELOPES_CTE}
+SELECT batch_id, position, event_id,
+       {", ".join(
+           f"CASE WHEN json_exists(obj, '$.{c}') THEN json_extract_string(obj, '$.{c}') END AS {c}"
+           if c != "award_amount" else "TRY_CAST(json_extract_string(obj, '$.award_amount') AS DOUBLE) AS award_amount"
+           for c in EVENT_FIELDS)},
+       '1.0' AS pipeline_version, 'passed' AS validation_status, timezone('UTC', invoked_at) AS processing_timestamp
+FROM routed WHERE error IS NULL"""

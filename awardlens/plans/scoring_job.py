@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.operators.cleaning import clean_awards
-from awardlens.operators.scoring import HIGH_RISK_SCORE, anomaly_score
+from awardlens.operators.cleaning import CLEAN_AWARDS_SQL, clean_awards
+from awardlens.operators.scoring import HIGH_RISK_SCORE, LANDED_CLEAN_SQL, SCORED_CTE, SCORED_SELECT, anomaly_score
 from awardlens.sources.processed_layer import read_scored_layer, write_curated_layer, write_scored_layer
+from awardlens.sources.raw_layer import LANDED_CTE
 
 
 @dataclass
@@ -64,3 +65,9 @@ def score_cleaned(spark: SparkSession, cleaned: DataFrame, processed_dir: str, c
     written = write_curated_layer(processed, curated_dir, min_score)
     o = scored_counts.get
     return ScoringRun(processed_dir, curated_dir, None, None, o["scored_rows"], o["anomalous_rows"], written)
+
+
+# Expected-result SQL (DuckDB, over ``delivery_batches``): land the deliveries, then clean and
+# score the landed rows as score_awards does.
+INGEST_AND_SCORE_SQL = (f"WITH {LANDED_CTE}, " + SCORED_CTE.replace(CLEAN_AWARDS_SQL, LANDED_CLEAN_SQL)
+                        + SCORED_SELECT)

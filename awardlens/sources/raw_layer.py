@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 
+from awardlens.operators.validation import ENVELOPES_CTE
 from awardlens.schemas import EVENT_FIELDS, RAW_PARTITIONS, RAW_SCHEMA
 from awardlens.session import path_exists, rebalanced, shared_dir
 
@@ -150,3 +151,27 @@ SELECT contract_id, vendor_name, award_amount, agency_name, award_date, contract
        year, month, day, shard, sequence_number
 FROM raw_awards
 """
+
+
+# Expected-result SQL (DuckDB, over ``delivery_batches``) for landing the valid delivered events:
+# one row per (shard, sequence number) from its first delivery, processing time = that delivery's time.
+_LANDED_TEXT = ", ".join(
+    f"CASE WHEN json_exists(obj, '$.{c}') THEN json_extract_string(obj, '$.{c}') END AS {c}"
+    if c != "award_amount" else "TRY_CAST(json_extract_string(obj, '$.award_amount') AS DOUBLE) AS award_amount"
+    for c in EVENT_FIELDS)
+
+LANDED_CTE = f"""{ENVELOPES_CTE}, valid AS (
+  SELECT *, row_number() OVER (PARTITION BY shard, sequence_number ORDER BY invoked_at, batch_id, position) AS rn
+  FROM routed WHERE error IS NULL),
+landed AS (
+  SELECT shard, sequence_number, {_LANDED_TEXT},
+         json_extract_string(obj, '$.award_amount') AS amount_text,
+         '1.0' AS pipeline_version, 'passed' AS validation_status,
+         timezone('UTC', invoked_at) AS processing_timestamp,
+         CAST(year(timezone('UTC', invoked_at)) AS INTEGER) AS year,
+         CAST(month(timezone('UTC', invoked_at)) AS INTEGER) AS month,
+         CAST(day(timezone('UTC', invoked_at)) AS INTEGER) AS day
+  FROM valid WHERE rn = 1)"""
+
+LANDED_EVENTS_SQL = f"""WITH {LANDED_CTE}
+SELECT {", ".join(LANDED_COLUMNS)} FROM landed"""

@@ -169,7 +169,7 @@ OUTCOMES_SCHEMA = StructType([
 
 # Expected-result SQL (DuckDB, over ``delivery_batches``): the final results equal these batch statements.
 
-STREAM_VALID_COUNTS_SQL = f"""WITH {validation._ENVELOPES}, firsts AS (
+STREAM_VALID_COUNTS_SQL = f"""WITH {validation.ENVELOPES_CTE}, firsts AS (
   SELECT shard, arrival_ts, error,
          row_number() OVER (PARTITION BY event_id ORDER BY batch_id, position) AS rn
   FROM routed)
@@ -177,12 +177,12 @@ SELECT shard, date_trunc('hour', timezone('UTC', arrival_ts)) AS hour_start, COU
        COUNT(*) FILTER (WHERE error IS NULL) AS valid, COUNT(*) FILTER (WHERE error IS NOT NULL) AS rejected
 FROM firsts WHERE rn = 1 GROUP BY ALL"""
 
-STREAM_DEDUP_EVENTS_SQL = f"""WITH {validation._ENVELOPES}
+STREAM_DEDUP_EVENTS_SQL = f"""WITH {validation.ENVELOPES_CTE}
 SELECT event_id, arg_min(batch_id, (invoked_at, batch_id)) AS first_batch_id,
        timezone('UTC', min(invoked_at)) AS first_invoked_at, COUNT(*) AS deliveries
 FROM decoded GROUP BY event_id"""
 
-VALIDATOR_REJECT_ALARM_SQL = f"""WITH {validation._ENVELOPES}, w AS (
+VALIDATOR_REJECT_ALARM_SQL = f"""WITH {validation.ENVELOPES_CTE}, w AS (
   SELECT to_timestamp(floor(epoch(invoked_at) / 300) * 300) AS ws FROM routed WHERE error IS NOT NULL)
 SELECT timezone('UTC', ws) AS window_start, timezone('UTC', ws + INTERVAL 5 MINUTE) AS window_end,
        COUNT(*) AS errors, CASE WHEN COUNT(*) > 5 THEN 'ALARM' ELSE 'OK' END AS state
