@@ -204,7 +204,7 @@ env AS (
 decoded AS (
   SELECT batch_id, shard_id, invoked_at, position, r.event_id AS event_id,
          split_part(r.event_id, ':', 1) AS shard, r.sequence_number AS sequence_number,
-         r.partition_key AS partition_key, r.arrival_ts AS arrival_ts,
+         r.partition_key AS partition_key, timezone('UTC', r.arrival_ts) AS arrival_ts,
          TRY(decode(from_base64(r.data))) AS payload
   FROM env),
 checked AS (

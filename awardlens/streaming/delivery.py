@@ -173,7 +173,7 @@ STREAM_VALID_COUNTS_SQL = f"""WITH {validation.ENVELOPES_CTE}, firsts AS (
   SELECT shard, arrival_ts, error,
          row_number() OVER (PARTITION BY event_id ORDER BY batch_id, position) AS rn
   FROM routed)
-SELECT shard, date_trunc('hour', timezone('UTC', arrival_ts)) AS hour_start, COUNT(*) AS envelopes,
+SELECT shard, date_trunc('hour', arrival_ts) AS hour_start, COUNT(*) AS envelopes,
        COUNT(*) FILTER (WHERE error IS NULL) AS valid, COUNT(*) FILTER (WHERE error IS NOT NULL) AS rejected
 FROM firsts WHERE rn = 1 GROUP BY ALL"""
 
