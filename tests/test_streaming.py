@@ -113,6 +113,7 @@ def test_error_alarm_equals_batch_and_reports_changes(spark, sf0001):
 def test_alarm_threshold_is_strict(spark):
     import datetime as dt
     folder = tempfile.mkdtemp(prefix="metrics-")
+    # Error datapoints made up for the test: 5 errors stay OK, 6 raise the alarm, null counts as 0.
     t0 = dt.datetime(2025, 1, 1, 0, 0, 30)
     rows = [("fn", t0, 5), ("fn", t0 + dt.timedelta(minutes=5), 5), ("fn", t0 + dt.timedelta(minutes=6), 1),
             ("fn", t0 + dt.timedelta(minutes=11), None)]
