@@ -44,9 +44,21 @@ class IngestOutputs:
     checkpoint_dir: str
 
 
-def _landing_rows(batches: DataFrame) -> DataFrame:
-    routed = validation.validate_route(batches)
-    tagged = validation.tag_records(routed).dropDuplicates(["shard", "sequence_number"])
+def _landing_rows(batches: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """Valid events once per (shard, sequence number), tagged and given their landing partitions.
+
+    Without ``dedup_horizon`` the de-duplication state keeps every landed key
+    (exact, however late a redelivery comes). With a horizon such as
+    ``"7 days"``, a watermark on arrival time bounds the state to keys seen
+    within that horizon; redeliveries later than that would land again.
+    """
+    valid = validation.validate_route(batches).where("valid")
+    if dedup_horizon:
+        valid = (valid.withWatermark("arrival_ts", dedup_horizon)
+                 .dropDuplicatesWithinWatermark(["shard", "sequence_number"]))
+    else:
+        valid = valid.dropDuplicates(["shard", "sequence_number"])
+    tagged = validation.tag_records(valid)
     return landing_partitions(tagged).select(
         *EVENT_FIELDS, "pipeline_version", "validation_status", "processing_timestamp", "sequence_number",
         *RAW_PARTITIONS)
@@ -63,9 +75,10 @@ def _side_outputs(quarantine_dir: str, outcomes_dir: str):
     return write
 
 
-def start_ingest(batches: DataFrame, out: IngestOutputs, available_now: bool = True):
+def start_ingest(batches: DataFrame, out: IngestOutputs, available_now: bool = True,
+                 dedup_horizon: str | None = None):
     """Start the landing query and the quarantine/outcomes query; returns both handles."""
-    landing = (_landing_rows(batches).writeStream
+    landing = (_landing_rows(batches, dedup_horizon).writeStream
                .format("json").option("timestampFormat", ISO_MICROS).option("ignoreNullFields", "false")
                .partitionBy(*RAW_PARTITIONS)
                .option("checkpointLocation", f"{out.checkpoint_dir}/landing")
@@ -77,9 +90,9 @@ def start_ingest(batches: DataFrame, out: IngestOutputs, available_now: bool = T
     return landing.start(out.raw_dir), side.start()
 
 
-def run_ingest(batches: DataFrame, out: IngestOutputs) -> None:
+def run_ingest(batches: DataFrame, out: IngestOutputs, dedup_horizon: str | None = None) -> None:
     """Process everything available now and stop; restarting later resumes from the checkpoints."""
-    for query in start_ingest(batches, out, available_now=True):
+    for query in start_ingest(batches, out, available_now=True, dedup_horizon=dedup_horizon):
         query.awaitTermination()
 
 

@@ -1,0 +1,18 @@
+"""The lander with a bounded de-duplication horizon lands the same keys when redeliveries come in time."""
+
+import tempfile
+
+from awardlens.operators import validation
+from awardlens.sources import raw_layer
+from awardlens.streaming import delivery
+
+
+def test_horizon_bounded_dedup_lands_each_key_once(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="horizon-")
+    out = delivery.IngestOutputs(f"{work}/raw", f"{work}/q", f"{work}/o", f"{work}/c")
+    stream = delivery.read_delivery_stream(spark, sf0001, "delivery_batches.parquet")
+    delivery.run_ingest(stream, out, dedup_horizon="3650 days")
+    landed = raw_layer.read_landed(spark, out.raw_dir).select("shard", "sequence_number")
+    batches = spark.read.parquet(f"{sf0001}/delivery_batches.parquet")
+    want = validation.tag_records(validation.validate_route(batches)).select("shard", "sequence_number").distinct()
+    assert landed.count() == landed.distinct().count() == want.count()
