@@ -62,7 +62,8 @@ def run_upserts(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff: _dt
     """
     staged_dir = f"{table_dir}/landings"
     per_day = merge_latest_by_day(candidate_versions(raw))
-    rebalanced(per_day, "landing_date").write.mode("overwrite").partitionBy("landing_date").parquet(staged_dir)
+    (rebalanced(per_day, "landing_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("landing_date").parquet(staged_dir))
     staged = spark.read.parquet(staged_dir)
     version = 0
     path = f"{table_dir}/version={version}"
