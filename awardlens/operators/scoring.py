@@ -162,19 +162,18 @@ def vendor_week_join(cleaned: DataFrame) -> DataFrame:
         F.coalesce(F.col("vendor_agency_count"), F.lit(0).cast("long")).alias("vendor_agency_count"))
 
 
-def _as_written_weekly_rows(rows: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
-    """Rows joined to (vendor, ISO week number) groups on vendor alone.
+def _as_written_weekly_rows(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows joined to (vendor, ISO week number) groups on vendor alone.
 
     Every award with a vendor appears once per (vendor, week number) group of
     its vendor, at most 54 times; an award without a vendor appears once with
-    a null week and a count of 0. Groups come from ``cleaned`` (default ``rows``).
+    a null week and a count of 0.
     """
-    source = rows if cleaned is None else cleaned
-    weekly = (source.where(F.col("vendor_name").isNotNull())
+    weekly = (cleaned.where(F.col("vendor_name").isNotNull())
               .groupBy("vendor_name", iso_week(F.col("award_date")).alias("week_num"))
               .agg(F.count_distinct("agency_name").alias("vendor_agency_count")))
-    with_vendor = rows.where(F.col("vendor_name").isNotNull()).join(weekly, ["vendor_name"], "inner")
-    without_vendor = rows.where(F.col("vendor_name").isNull()).select(
+    with_vendor = cleaned.where(F.col("vendor_name").isNotNull()).join(weekly, ["vendor_name"], "inner")
+    without_vendor = cleaned.where(F.col("vendor_name").isNull()).select(
         "*", F.lit(None).cast("int").alias("week_num"), F.lit(0).cast("long").alias("vendor_agency_count"))
     return with_vendor.unionByName(without_vendor)
 
@@ -254,22 +253,24 @@ def anomaly_score_as_written(cleaned: DataFrame, spike_factor: float = SPIKE_FAC
                              inflation_factor: float = INFLATION_FACTOR) -> DataFrame:
     """Score with the literal first form of the rules: all-time agency mean, vendor-only weekly join.
 
-    The agency and vendor baselines are joined to the cleaned rows first; only
-    then are rows repeated once per (vendor, week number) group, so the two
-    baseline joins never shuffle the repeated rows.
+    The per-agency and per-vendor totals are small aggregates, so their joins
+    onto the repeated rows run as broadcast joins once adaptive execution has
+    measured them; joining them before the repetition measured slower.
     """
-    based = _null_safe_join(_null_safe_join(cleaned, agency_all_time_totals(cleaned), ["agency_name"]),
-                            vendor_totals(cleaned), ["vendor_name"])
+    rows = _as_written_weekly_rows(cleaned)
+    rows = _null_safe_join(rows, agency_all_time_totals(cleaned), ["agency_name"])
+    rows = _null_safe_join(rows, vendor_totals(cleaned), ["vendor_name"])
     amount = F.col("award_amount")
-    based = based.select(
+    flags = _score_columns(
+        exceeds(amount, spike_factor, F.col("frame_total"), F.col("frame_rows")),
+        F.col("vendor_agency_count") >= min_agencies,
+        exceeds(amount, inflation_factor, F.col("vendor_total"), F.col("vendor_rows")),
+    )
+    return rows.select(
         "*",
         exact_mean(F.col("frame_total"), F.col("frame_rows")).alias("agency_90day_avg"),
-        exceeds(amount, spike_factor, F.col("frame_total"), F.col("frame_rows")).alias("spike"),
-        exceeds(amount, inflation_factor, F.col("vendor_total"), F.col("vendor_rows")).alias("inflation"),
-    )
-    rows = _as_written_weekly_rows(based, cleaned)
-    flags = _score_columns(F.col("spike"), F.col("vendor_agency_count") >= min_agencies, F.col("inflation"))
-    return rows.select("*", *flags).select(*SCORED_COLUMNS)
+        *flags,
+    ).select(*SCORED_COLUMNS)
 
 
 def high_risk_filter(scored: DataFrame, min_score: int = HIGH_RISK_SCORE) -> DataFrame:
