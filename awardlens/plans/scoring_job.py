@@ -61,9 +61,9 @@ def score_cleaned(spark: SparkSession, cleaned: DataFrame, processed_dir: str, c
         scored_counts, F.count(F.lit(1)).alias("scored_rows"),
         F.count_if(F.col("anomaly_score") >= min_score).alias("anomalous_rows"))
     write_scored_layer(scored, processed_dir)
-    processed = read_scored_layer(spark, processed_dir)
-    written = write_curated_layer(processed, curated_dir, min_score)
     o = scored_counts.get
+    processed = read_scored_layer(spark, processed_dir)
+    written = write_curated_layer(processed, curated_dir, min_score, any_rows=o["anomalous_rows"] > 0)
     return ScoringRun(processed_dir, curated_dir, None, None, o["scored_rows"], o["anomalous_rows"], written)
 
 

@@ -26,15 +26,16 @@ def write_scored_layer(scored: DataFrame, path: str, mode: str = "overwrite") ->
     writer.parquet(path)
 
 
-def write_curated_layer(scored: DataFrame, path: str, min_score: int = 2) -> bool:
+def write_curated_layer(scored: DataFrame, path: str, min_score: int = 2, any_rows: bool | None = None) -> bool:
     """Write the high-risk rows in the processed layout, replacing the layer; with none, the
     layer is cleared and no data file is written.
 
-    Returns whether any row was written (a one-row probe that stops at the
-    first high-risk row).
+    Returns whether any row was written: ``any_rows`` when the caller already
+    counted them, else a one-row probe that stops at the first high-risk row.
     """
     flagged = scored.where(F.col("anomaly_score") >= min_score)
-    any_rows = not flagged.isEmpty()
+    if any_rows is None:
+        any_rows = not flagged.isEmpty()
     write_scored_layer(flagged, path)
     return any_rows
 
