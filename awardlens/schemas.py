@@ -60,10 +60,22 @@ SCORED_SCHEMA = StructType([
 ])
 SCORED_COLUMNS = [f.name for f in SCORED_SCHEMA.fields]
 
-# Warehouse table: money as decimal, the weekly count as int, text with length limits.
+# Warehouse table: the scored columns with the baseline mean in cents and the weekly count as int.
 WAREHOUSE_SCHEMA = StructType([
-    StructField(f.name, MONEY if f.name == "agency_90day_avg" else IntegerType() if f.name == "vendor_agency_count" else f.dataType)
-    for f in SCORED_SCHEMA.fields
+    StructField("contract_id", StringType()),
+    StructField("agency_name", StringType()),
+    StructField("vendor_name", StringType()),
+    StructField("award_amount", MONEY),
+    StructField("award_date", DateType()),
+    StructField("contract_type", StringType()),
+    StructField("naics_code", StringType()),
+    StructField("anomaly_score", IntegerType()),
+    StructField("flag_award_spike", IntegerType()),
+    StructField("flag_vendor_concentration", IntegerType()),
+    StructField("flag_modification_inflation", IntegerType()),
+    StructField("agency_90day_avg", MONEY),
+    StructField("vendor_agency_count", IntegerType()),
+    StructField("ingestion_timestamp", TimestampType()),
 ])
 # Column length limits of the warehouse table, in characters.
 WAREHOUSE_LENGTHS = {

@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from awardlens.operators import validation
 from awardlens.schemas import DELIVERY_SCHEMA, EVENT_FIELDS, RAW_PARTITIONS
 from awardlens.sources.raw_layer import ISO_MICROS, landing_partitions
-from awardlens.streaming.changelog import epoch_writer, read_latest
+from awardlens.streaming.changelog import epoch_writer, read_latest, read_log
 
 ALARM_PERIOD = "5 minutes"
 
@@ -200,3 +200,13 @@ VALIDATOR_REJECT_ALARM_SQL = f"""WITH {validation.ENVELOPES_CTE}, w AS (
 SELECT timezone('UTC', ws) AS window_start, timezone('UTC', ws + INTERVAL 5 MINUTE) AS window_end,
        COUNT(*) AS errors, CASE WHEN COUNT(*) > 5 THEN 'ALARM' ELSE 'OK' END AS state
 FROM w GROUP BY ws"""
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """All rejected envelopes written by the lander, with the micro-batch (``epoch``) that wrote them."""
+    return read_log(spark, quarantine_dir, QUARANTINE_SCHEMA)
+
+
+def read_outcomes(spark: SparkSession, outcomes_dir: str) -> DataFrame:
+    """Per-delivery success and error counts written by the lander."""
+    return read_log(spark, outcomes_dir, OUTCOMES_SCHEMA)

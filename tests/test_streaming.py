@@ -37,9 +37,9 @@ def test_stream_landing_equals_batch_landing(spark, sf0001, batches):
     landed = tempfile.mkdtemp(prefix="landed-")
     raw_layer.land_events(validation.tag_records(validation.validate_route(batches)), landed)
     assert _rows(streamed, OPEN) == _rows(raw_layer.read_landed(spark, landed), OPEN)
-    rejects = spark.read.parquet(out.quarantine_dir)
+    rejects = delivery.read_quarantine(spark, out.quarantine_dir)
     assert rejects.count() == validation.validate_route(batches).where(~F.col("valid")).count()
-    outcomes = spark.read.parquet(out.outcomes_dir)
+    outcomes = delivery.read_outcomes(spark, out.outcomes_dir)
     assert _rows(outcomes.drop("epoch")) == _rows(validation.batch_outcomes(batches))
 
 
