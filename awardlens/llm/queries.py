@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.llm import decontamination, quality_rules, simhash, token_counts, url_filter
+from awardlens.llm import decontamination, packing, quality_rules, simhash, token_counts, url_filter
 from awardlens.llm import personal_data as personal_data_operator
 from awardlens.sources.tables import read_table
 
@@ -68,3 +68,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, by ``URL_RULES`` or by the model learned from them."""
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's pieces go in training sequences of 1,024 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), token_counts.tokenizer_file("byte_bpe_50k.json"))
