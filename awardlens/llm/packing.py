@@ -16,8 +16,10 @@ import os
 import pickle
 import random
 import re
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +35,17 @@ Pattern = tuple[tuple[tuple[int, int], ...], int, int]
 
 _BLANK_RUN = re.compile(r"\s\s")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_REMEMBERED = 400_000
+_MARK = "\x00"  # stands before a part that follows no space
+_STOP, _MARKED = re.compile("(?<=[a-z])[.,](?=[ \n])"), rf" {_MARK}\g<0>"
+_REMEMBERED = 800_000
 
 
 class ByteLevelEncoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    A byte-level model never joins tokens over a single space between other
-    characters, so each distinct word is encoded once and remembered.
+    A byte-level model never joins characters over the start of a blank, nor a
+    letter with a stop or comma. So texts are cut there, and each distinct part
+    is encoded once and remembered.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -53,22 +58,31 @@ class ByteLevelEncoder:
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
+
+    def _parts(self, text: str) -> list[str]:
+        """Parts of ``text``; all but the first follow a space unless they start with a mark or newline."""
+        if _MARK in text or any(s in text for s in self._special):
+            return [text]
+        if _BLANK_RUN.search(text):
+            return _LONE_SPACE.split(text)
+        return _STOP.sub(_MARKED, text).replace("\n", " \n").split(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        split: list[list[str] | None] = []
-        for text in texts:
-            if any(s in text for s in self._special):
-                split.append(None)
-            else:
-                split.append(_LONE_SPACE.split(text) if _BLANK_RUN.search(text) else text.split(" "))
-        new = list(set().union(*(words[1:] for words in split if words)) - self._known.keys())
-        self._known.update(zip(new, self._encoded([" " + word for word in new])))
-        first = self._encoded([words[0] if words else text for words, text in zip(split, texts)])
         known = self._known
-        return [start + b"".join([known[w] for w in words[1:]]) if words else start for start, words in zip(first, split)]
+        if len(known) > _REMEMBERED:
+            known.clear()
+        split = [self._parts(text) for text in texts]
+        new = list(set().union(*(parts[1:] for parts in split)) - known.keys())
+        known.update(zip(new, self._encoded([p[1:] if p[:1] == _MARK else p if p[:1] == "\n" else " " + p for p in new])))
+        first = self._encoded([parts[0] for parts in split])
+        return [start + b"".join([known[p] for p in parts[1:]]) for start, parts in zip(first, split)]
+
+
+@cache
+def _encoder(tokenizer_file: str) -> ByteLevelEncoder:
+    """One encoder for all tasks that a Python worker runs, so that they share its known words."""
+    return ByteLevelEncoder(tokenizer_file)
 
 
 def _piece_column(tokenizer_file: str, end_id: int, size: int, keep_ids: bool):
@@ -78,7 +92,7 @@ def _piece_column(tokenizer_file: str, end_id: int, size: int, keep_ids: bool):
 
     @arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long,ids:binary>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ByteLevelEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
             columns, ends = [[] for _ in kinds], [0]
             for texts in byte_batches(batch):
@@ -233,7 +247,7 @@ def pack_documents(
     places = _places(best_packing(spark, lengths, size)) if lengths else _places([])
 
     # Rank equal lengths in groups of bounded size, so that a common length is no burden for one task.
-    groups = 1 + sum(lengths.values()) // 200_000
+    groups = 1 + sum(lengths.values()) // 20_000
     grouped = pieces.withColumn("group", F.pmod(F.xxhash64("id", "piece", "ids_crc32"), F.lit(groups)))
     sizes = grouped.groupBy("length", "group").agg(F.count("*").alias("n"))
     before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)

@@ -164,7 +164,7 @@ def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", words
     found = keyed.select(F.col("chain").cast("long"), "part", "print", "first").mapInArrow(
         lambda batches: near_links(batches, max_bits), "a long, b long"
     )
-    components = connected_components(found)
+    components = connected_components(stored(found, "near-links"))
     labelled = distinct.join(components, distinct["first"] == components["node"], "left").select(
         "print", F.coalesce("component", "first").alias("component_id")
     )
