@@ -132,3 +132,12 @@ def contamination(
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         F.col("n_hit").isNotNull().alias("contaminated"),
     )
+
+
+def without_contaminated(docs: DataFrame, items: DataFrame, item_id: str = "item_id", text: str = "text", window: int = 10) -> DataFrame:
+    """The rows of ``docs`` whose text shares no passage with ``items``, unchanged."""
+    digest = F.xxhash64(F.coalesce(docs[text], F.lit("")))
+    items = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), F.col(text).alias("text"))
+    hits = shared_passages(docs.select(digest.alias("id"), F.col(text).alias("text")), items, window)
+    found = stored(hits.select(F.col("id").alias("hit")).distinct(), "contaminated-texts")
+    return docs.join(found, digest == F.col("hit"), "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.llm import decontamination, packing, quality_rules, simhash, token_counts, url_filter
+from awardlens.llm import decontamination, packing, quality_rules, repeated_spans, simhash, token_counts, url_filter
 from awardlens.llm import personal_data as personal_data_operator
 from awardlens.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's pieces go in training sequences of 1,024 tokens."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), token_counts.tokenizer_file("byte_bpe_50k.json"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once."""
+    return repeated_spans.without_repeats(read_table(spark, tables_dir, "documents")).drop("kept")

@@ -139,35 +139,52 @@ def near_links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.
     yield links(held)
 
 
-def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Each row's id, ``fingerprint`` (16 hex digits) and ``component_id``.
-
-    Texts whose fingerprints differ in ``max_bits`` bits or fewer are linked;
-    ``component_id`` is the smallest id reachable over links, the row's own
-    included. Lower-cases A-Z only and splits at ASCII blanks. A null, empty or
-    blank text has fingerprint zero and is linked like any other. Equal texts
-    are compared once. A row with a null id gets the component of its
-    fingerprint, null if no other row has one. Repeated rows are returned as
-    often as they come; other columns are left out; an empty table gives no rows.
-    """
+def _grouped(df: DataFrame, id: str, text: str, words_per_shingle: int, max_bits: int) -> DataFrame:
+    """Each row's id, text digest, fingerprint (``print``) and component."""
     prints = stored(
-        df.select(F.col(id).cast("long").alias("id"), fingerprint_column(words_per_shingle)(text).alias("print")), "fingerprints"
+        df.select(
+            F.col(id).cast("long").alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("digest"), fingerprint_column(words_per_shingle)(text).alias("print")
+        ),
+        "fingerprints",
     )
     distinct = stored(prints.groupBy("print").agg(F.min("id").alias("first")), "distinct-fingerprints")
     keyed = (
         distinct.where("first is not null")
         .select(F.explode(F.array(*chain_keys(F.col("print"), max_bits))).alias("key"), "print", "first")
-        .select("key.chain", "key.part", "print", "first")
+        .select(F.col("key.chain").cast("long").alias("chain"), "key.part", "print", "first")
         .repartition("chain", "part")
         .sortWithinPartitions("chain", "part")
     )
-    found = keyed.select(F.col("chain").cast("long"), "part", "print", "first").mapInArrow(
-        lambda batches: near_links(batches, max_bits), "a long, b long"
-    )
-    components = connected_components(stored(found, "near-links"))
-    labelled = distinct.join(components, distinct["first"] == components["node"], "left").select(
-        "print", F.coalesce("component", "first").alias("component_id")
-    )
-    return prints.join(labelled, "print").select(
-        F.col("id").alias(id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    found = stored(keyed.mapInArrow(lambda batches: near_links(batches, max_bits), "a long, b long"), "near-links")
+    labelled = distinct.join(connected_components(found), F.col("first") == F.col("node"), "left")
+    return prints.join(labelled.select("print", F.coalesce("component", "first").alias("component_id")), "print")
+
+
+def near_duplicates(df: DataFrame, id: str = "doc_id", text: str = "text", words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """Each row's id, ``fingerprint`` (16 hex digits) and ``component_id``.
+
+    Texts whose fingerprints differ in ``max_bits`` bits or fewer are linked;
+    ``component_id`` is the smallest id reachable over links, the row's own
+    included. Lower-cases A-Z only and splits at ASCII blanks. A null, empty or
+    blank text has fingerprint zero and is linked like any other. Equal
+    fingerprints are compared once. A row with a null id gets the component of
+    its fingerprint, null if no other row has one. Repeated rows are returned as
+    often as they come; other columns are left out; an empty table gives no rows.
+    """
+    fingerprint = F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint")
+    return _grouped(df, id, text, words_per_shingle, max_bits).select(F.col("id").alias(id), fingerprint, "component_id")
+
+
+def keep_one_of_each_group(df: DataFrame, id: str = "doc_id", text: str = "text", words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``df`` without near duplicates: of each group, the one with the smallest id stays.
+
+    Rows without ids make a group if their fingerprints are equal.
+    """
+    grouped = _grouped(df, id, text, words_per_shingle, max_bits)
+    own = F.when(F.col("component_id").isNull(), F.col("print"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("one")
+    kept = grouped.groupBy("component_id", own.alias("own")).agg(first).select(F.col("one.id").alias("kept_id"), F.col("one.digest").alias("kept_digest"))
+    digest = F.xxhash64(F.coalesce(df[text], F.lit("")))
+    same = (digest == F.col("kept_digest")) & df[id].cast("long").eqNullSafe(F.col("kept_id"))
+    found = df.join(kept, same, "inner")
+    return found.dropDuplicates(["kept_id", "kept_digest"]).select(*(df[c] for c in df.columns))
