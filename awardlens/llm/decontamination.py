@@ -15,19 +15,16 @@ from pyspark.sql import functions as F
 from awardlens.llm.columns import let, run
 from awardlens.llm.storage import stored
 
-# Letters A-Z and a-z, digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
-
-def _lower_ascii(word: Column) -> Column:
-    """Lower-case A-Z only; the much faster ``lower`` serves words without other letters."""
-    return F.when(F.octet_length(word) == F.char_length(word), F.lower(word)).otherwise(F.translate(word, _UPPER, _LOWER))
+# Letters, digits and everything beyond ASCII. All others are named one by one:
+# Java looks single characters up in a table, several times faster than ranges.
+WORD = "[^" + "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum()) + "]+"
 
 
 def word_hashes(text: Column) -> Column:
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
-    return F.transform(words, lambda w: F.xxhash64(_lower_ascii(w)))
+    """A hash of every word, A-Z in lower case."""
+    lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
+    return F.transform(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
 
 
 def winnowed(text: Column, window: int) -> Column:
