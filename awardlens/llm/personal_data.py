@@ -3,7 +3,7 @@
 Addresses and numbers (the protected entities) are found by pattern. Then the
 corpus tells which words reveal one: a word's information about an entity is
 their pointwise mutual information, ``log(N * both / (word * entity))`` over
-different texts, where ``both`` counts texts with the word close to the entity.
+all documents, where ``both`` counts those with the word close to the entity.
 Divided by the entity's own information ``log(N / entity)`` it says how much of
 the entity is disclosed: 1 if the word occurs nowhere else. Words beyond a
 threshold are spans of kind ``term``. Everything is built from column functions.
@@ -121,9 +121,9 @@ def _nearby(side: str, words: int) -> Column:
 def disclosing_terms(docs: DataFrame, entities: DataFrame, words: int = 5, threshold: float = 0.8, support: int = 5) -> DataFrame:
     """Spans of the words near an entity that disclose at least ``threshold`` of it.
 
-    ``words`` on either side count as near. A pair needs ``support`` different
-    texts with the word near the entity, so copies of one text prove nothing.
-    The counts cover all of ``docs``.
+    ``words`` on either side count as near. The counts cover all of ``docs``; a
+    pair also needs ``support`` different texts with the word near the entity,
+    so that copies of one text prove nothing.
     """
     near = stored(
         entities.select("id", "digest", F.col("match").alias("entity"), F.inline(F.concat(_nearby("before", words), _nearby("behind", words))))
@@ -131,15 +131,15 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame, words: int = 5, thres
         .withColumns({"end": F.col("start") + F.char_length("word"), "end_byte": F.col("start_byte") + F.octet_length("word"), "word": F.lower("word")}),
         "words-near-entities",
     )
-    holders = entities.groupBy(F.col("match").alias("entity")).agg(F.count_distinct("digest").alias("n_entity"))
-    pairs = near.groupBy("word", "entity").agg(F.count_distinct("digest").alias("both")).where(F.col("both") >= support)
+    holding = F.count_distinct(F.struct("id", "digest"))
+    holders = entities.groupBy(F.col("match").alias("entity")).agg(holding.alias("n_entity"))
+    pairs = near.groupBy("word", "entity").agg(holding.alias("both"), F.count_distinct("digest").alias("texts")).where(F.col("texts") >= support)
     pairs = stored(pairs.join(holders, "entity"), "word-entity-pairs")
     in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    holding = docs.select("digest", F.explode(in_text).alias("word")).join(pairs.select("word").distinct(), "word", "left_semi")
-    counts = holding.groupBy("word").agg(F.count_distinct("digest").alias("n_word"))
-    texts = docs.agg(F.count_distinct("digest")).first()[0]
-    information = F.log(texts * F.col("both") / (F.col("n_word") * F.col("n_entity")))
-    revealing = pairs.join(counts, "word").where((F.col("n_entity") < texts) & (information >= threshold * F.log(texts / F.col("n_entity"))))
+    counts = docs.select(F.explode(in_text).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    total = docs.count()
+    information = F.log(total * F.col("both") / (F.col("n_word") * F.col("n_entity")))
+    revealing = pairs.join(counts, "word").where((F.col("n_entity") < total) & (information >= threshold * F.log(total / F.col("n_entity"))))
     return (
         near.join(revealing.select("word", "entity"), ["word", "entity"])
         .select("id", "digest", F.lit("term").alias("kind"), "start", "end", "start_byte", "end_byte")

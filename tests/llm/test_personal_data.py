@@ -53,7 +53,7 @@ def test_words_that_disclose_an_entity(spark):
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for r in personal_data.find_personal_data(df).collect():
         terms = {texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"}
-        assert terms == ({"agent", "zorblat", "at"} if "zorblat" in texts[r.doc_id] else set())
+        assert terms == ({"agent", "zorblat"} if "zorblat" in texts[r.doc_id] else set())
 
 
 def test_odd_rows(spark):
