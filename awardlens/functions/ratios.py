@@ -11,8 +11,8 @@ _WIDE = "decimal(38,0)"
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """``total / count`` computed in decimal and stored as double; null when count is 0."""
-    return F.try_divide(total, count.cast("decimal(20,0)")).cast("double")
+    """The double nearest to ``total / count``, from exact cents; null when count is 0."""
+    return F.try_divide((total * 100).cast(_WIDE).cast("double"), (count * 100).cast("double"))
 
 
 def exceeds(amount: Column, factor: float | int | Decimal, total: Column, count: Column) -> Column:

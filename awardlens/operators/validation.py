@@ -52,8 +52,12 @@ def decode_payload(data: Column) -> Column:
 
 
 def _as_object(payload: Column) -> Column:
-    """The payload as a map of key -> value text; null unless it is a JSON object."""
-    return F.from_json(payload, "map<string,string>")
+    """The payload as a map of key -> value text; null unless it is one JSON object and nothing else.
+
+    Read as the only element of an array, text behind the object is an error.
+    """
+    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
 def decode_envelopes(batches: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from awardlens.plans.scoring_job import ScoringRun, run_scoring
 from awardlens.schemas import SCORED_COLUMNS
 from awardlens.session import apply_job_conf, fresh_dir
 from awardlens.sources import catalog, processed_layer, raw_layer, warehouse
-from awardlens.sources.tables import read_table
+from awardlens.sources.tables import read_table, stream_source
 from awardlens.streaming import alarms, delivery
 
 
@@ -346,13 +346,9 @@ def ingest_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streaming
 
-DELIVERY_FILES = "delivery_batches.parquet"
-ERROR_METRIC_FILES = "error_metrics.parquet"
-
-
 def _delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_job_conf(spark)
-    return delivery.read_delivery_stream(spark, tables_dir, DELIVERY_FILES)
+    return delivery.read_delivery_stream(spark, *stream_source(spark, tables_dir, "delivery_batches"))
 
 
 def stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,7 +377,7 @@ def validator_reject_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors per function and five-minute period from the error stream, with the alarm state."""
     apply_job_conf(spark)
-    metrics = alarms.read_error_stream(spark, tables_dir, ERROR_METRIC_FILES)
+    metrics = alarms.read_error_stream(spark, *stream_source(spark, tables_dir, "error_metrics"))
     return alarms.error_alarm(spark, metrics, fresh_dir(spark, "error_alarm"))
 
 
@@ -389,7 +385,7 @@ def error_alarm_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the error alarm over the stream and returns every change of a period's alarm state."""
     apply_job_conf(spark)
     work = fresh_dir(spark, "error_alarm")
-    alarms.error_alarm(spark, alarms.read_error_stream(spark, tables_dir, ERROR_METRIC_FILES), work)
+    alarms.error_alarm(spark, alarms.read_error_stream(spark, *stream_source(spark, tables_dir, "error_metrics")), work)
     return alarms.alarm_state_changes(spark, work)
 
 
