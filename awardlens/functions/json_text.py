@@ -1,23 +1,30 @@
-"""JSON value text as written by the producer."""
+"""Reading JSON text strictly and keeping every value's text as it was written."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Floats that Spark's JSON reader re-renders in Java scientific form (from 1e7 up).
-_JAVA_SCIENTIFIC = r"^-?[0-9](\.[0-9]+)?E[0-9]{1,2}$"
+# Whatever stands before the next bare number (whole strings included), then that number.
+# Outside strings, only NaN and Infinity have the letters N and I.
+_BARE_NUMBER = (r'(?s)(\G(?:[^"0-9NI-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]+)?+(?:[eE][+-]?[0-9]+)?+|-?Infinity|NaN)")
 
 
-def plain_number_text(text: Column) -> Column:
-    """Restore the positional spelling of a float read as text (``1.07375277E7`` -> ``10737527.7``).
+def exact_numbers(text: Column) -> Column:
+    """The JSON text with its numbers written as strings.
 
-    Spark reads a JSON float into a string column through a double and prints
-    it in Java's style, which switches to scientific notation at 1e7; the
-    producer writes floats positionally below 1e16. Other text is unchanged.
+    Spark reads a JSON number into a text column through a double, which
+    respells it (``12.50``, ``1E3``) and can lose digits; a string is kept.
     """
-    plain = text.try_cast("decimal(38,12)").cast("string")
-    trimmed = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
-    trimmed = F.regexp_replace(trimmed, r"\.$", ".0")
-    fits = F.coalesce(F.regexp_extract(text, r"E([0-9]+)$", 1).try_cast("int") < 16, F.lit(False))
-    return F.when(text.rlike(_JAVA_SCIENTIFIC) & fits & plain.isNotNull(), trimmed).otherwise(text)
+    return F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+
+
+def json_object(text: Column) -> Column:
+    """One JSON object as a map of key -> value text; null unless ``text`` is that object and nothing else.
+
+    Read as the only element of an array, text behind the object is an error.
+    """
+    listed = F.from_json(F.concat(F.lit("["), exact_numbers(text), F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))

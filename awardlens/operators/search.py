@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from awardlens.functions import is_decimal_numeral
+from awardlens.functions.json_text import exact_numbers, json_object
 from awardlens.operators.cleaning import CLEAN_AWARDS_SQL
-from awardlens.functions.json_text import plain_number_text
 from awardlens.schemas import EVENT_FIELDS
 
 # The search service's field names, and the award event field each becomes.
@@ -40,8 +40,7 @@ RESPONSE_SCHEMA = "struct<results: array<string>>"
 def _results(body: Column) -> Column:
     """The body's ``results`` as an array of element JSON texts; null unless the body is a
     JSON object whose ``results`` is an array."""
-    is_object = F.from_json(body, "map<string,string>").isNotNull()
-    return F.when(is_object, F.from_json(body, RESPONSE_SCHEMA)["results"])
+    return F.when(json_object(body).isNotNull(), F.from_json(exact_numbers(body), RESPONSE_SCHEMA)["results"])
 
 
 def _element(text: Column) -> Column:
@@ -59,12 +58,12 @@ def response_unnest(pages: DataFrame) -> DataFrame:
     award = F.col("award")
     return unnested_results(pages).select(
         "page_id", "result_index",
-        *[plain_number_text(award[key]).alias(name) for name, key in SERVICE_FIELDS.items()])
+        *[award[key].alias(name) for name, key in SERVICE_FIELDS.items()])
 
 
 def _text_or_blank(award: Column, key: str) -> Column:
     """Absent key gives "", JSON null stays null, any other value is its text."""
-    return F.when(F.map_contains_key(award, key), plain_number_text(award[key])).otherwise(F.lit(""))
+    return F.when(F.map_contains_key(award, key), award[key]).otherwise(F.lit(""))
 
 
 def _non_empty(value: Column) -> Column:
@@ -92,7 +91,7 @@ def normalized_event_columns(award: Column, fetched_at: Column, ingested_at: Col
                    _non_empty(award["action_date"]),
                    fallback_date).alias("award_date"),
         _text_or_blank(award, "Contract Award Type").alias("contract_type"),
-        plain_number_text(award["NAICS Code"]).alias("naics_code"),
+        award["NAICS Code"].alias("naics_code"),
         F.date_format(ingested_at, ISO_MICROS).alias("ingestion_timestamp"),
         F.lit(EVENT_SOURCE).alias("source"),
     ]
@@ -158,7 +157,7 @@ def search_award_dedup(pages: DataFrame, events: DataFrame) -> DataFrame:
 def page_class(status: Column, body: Column) -> Column:
     """'error' for a failed fetch, 'malformed' for a body that is not a JSON object,
     'empty' without a non-empty ``results`` array, else 'ok'."""
-    is_object = F.from_json(body, "map<string,string>").isNotNull()
+    is_object = json_object(body).isNotNull()
     results = F.from_json(body, RESPONSE_SCHEMA)["results"]
     return (F.when(status != 200, F.lit("error"))
             .when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed"))

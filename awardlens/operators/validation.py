@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from awardlens.functions import is_decimal_numeral, parse_ymd
+from awardlens.functions.json_text import exact_numbers, json_object
 from awardlens.schemas import EVENT_FIELDS, REQUIRED_FIELDS
 
 # Every event field read as text: strings as their value, other JSON values as JSON text.
@@ -51,25 +52,16 @@ def decode_payload(data: Column) -> Column:
     return F.call_function("try_validate_utf8", raw.cast("string"))
 
 
-def _as_object(payload: Column) -> Column:
-    """The payload as a map of key -> value text; null unless it is one JSON object and nothing else.
-
-    Read as the only element of an array, text behind the object is an error.
-    """
-    listed = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
-
-
-def decode_envelopes(batches: DataFrame) -> DataFrame:
+def decode_envelopes(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Unnest delivery batches and decode every payload, keeping shard and sequence number."""
-    env = envelopes(batches)
+    env = envelopes(batches, keep_empty)
     payload = decode_payload(F.col("data"))
     return env.select(
         "batch_id", "position", "event_id",
         F.substring_index("event_id", ":", 1).alias("shard"),
         "sequence_number", "partition_key", "arrival_ts",
         payload.alias("payload"),
-        F.coalesce(_as_object(payload).isNotNull(), F.lit(False)).alias("decode_ok"),
+        F.coalesce(json_object(payload).isNotNull(), F.lit(False)).alias("decode_ok"),
         "invoked_at", "shard_id",
     )
 
@@ -77,8 +69,8 @@ def decode_envelopes(batches: DataFrame) -> DataFrame:
 def with_event_fields(decoded: DataFrame) -> DataFrame:
     """Add ``keys`` (the payload's top-level keys) and ``f`` (its nine fields as text)."""
     return decoded.withColumns({
-        "keys": F.map_keys(_as_object(F.col("payload"))),
-        "f": F.from_json(F.col("payload"), EVENT_TEXT_SCHEMA),
+        "keys": F.map_keys(json_object(F.col("payload"))),
+        "f": F.from_json(exact_numbers(F.col("payload")), EVENT_TEXT_SCHEMA),
     })
 
 
@@ -108,9 +100,12 @@ def date_error(date_text: Column) -> Column:
     return F.when(parse_ymd(date_text).isNull(), F.lit(INVALID_DATE))
 
 
-def validate_route(batches: DataFrame) -> DataFrame:
-    """Every envelope with its verdict: the first failure among decode, required fields, amount and date."""
-    checked = with_event_fields(decode_envelopes(batches))
+def validate_route(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Every envelope with its verdict: the first failure among decode, required fields, amount and date.
+
+    With ``keep_empty`` a batch without envelopes has one row without a position.
+    """
+    checked = with_event_fields(decode_envelopes(batches, keep_empty))
     f = F.col("f")
     error = (F.when(~F.col("decode_ok"), F.lit(DECODE_ERROR))
              .otherwise(F.coalesce(required_error(F.col("keys"), f),
@@ -161,36 +156,25 @@ def tag_records(routed: DataFrame, processed_at: Column | None = None) -> DataFr
 
 def quarantine(routed: DataFrame) -> DataFrame:
     """Rejected envelopes with their reason, for the quarantine table."""
-    return routed.where(~F.col("valid")).select(
+    return routed.where(F.col("position").isNotNull() & ~F.col("valid")).select(
         "batch_id", "position", "event_id", "shard", "sequence_number", "invoked_at", "payload", "error")
 
 
 def batch_outcomes(batches: DataFrame) -> DataFrame:
-    """Per delivery batch: envelopes, those that pass validation and those that fail.
+    """Per delivery batch: envelopes, those that pass validation and those that fail."""
+    return count_outcomes(validate_route(batches, keep_empty=True))
+
+
+def count_outcomes(routed: DataFrame) -> DataFrame:
+    """Outcomes per batch of verdicts that keep batches without envelopes.
 
     Envelopes of one batch sit in one input partition, so the partial
     aggregation already reduces them to one row per batch before the shuffle.
     """
-    env = envelopes(batches, keep_empty=True)
-    routed = validate_route_envelopes(env).select(
-        "batch_id", "shard_id", F.col("present").cast("long").alias("n"),
-        (F.col("present") & F.col("valid")).cast("long").alias("ok"))
-    counts = routed.groupBy("batch_id", "shard_id").agg(F.sum("n").alias("records"), F.sum("ok").alias("ok"))
-    return counts.select("batch_id", "shard_id", "records", F.col("ok").alias("success_count"),
-                         (F.col("records") - F.col("ok")).alias("error_count"))
-
-
-def validate_route_envelopes(env: DataFrame) -> DataFrame:
-    """Verdicts for already exploded envelopes (rows without an envelope get ``present`` false)."""
-    payload = decode_payload(F.col("data"))
-    obj = _as_object(payload)
-    f = F.from_json(payload, EVENT_TEXT_SCHEMA)
-    error = (F.when(obj.isNull(), F.lit(DECODE_ERROR))
-             .otherwise(F.coalesce(required_error(F.map_keys(obj), f),
-                                   amount_error(f["award_amount"]),
-                                   date_error(f["award_date"]))))
-    return env.withColumns({"present": F.col("position").isNotNull(), "error": error,
-                            "valid": error.isNull()})
+    present = F.col("position").isNotNull()
+    counts = routed.groupBy("batch_id", "shard_id").agg(
+        F.count_if(present).alias("records"), F.count_if(present & F.col("valid")).alias("success_count"))
+    return counts.withColumn("error_count", F.col("records") - F.col("success_count"))
 
 
 def reject_summary(routed: DataFrame) -> DataFrame:

@@ -4,16 +4,14 @@ New awards change older scores (agency frames, vendor weeks and vendor means
 all move), so every run rescores the whole cleaned history; what is
 incremental is the raw read. State lives in two tables under ``state_dir``:
 
-* ``ledger``  - the landing partitions (year, month, day) already read, with the run that read them;
-* ``history`` - the cleaned rows, one partition per run, keyed by the run's
-  first landing day.
-
-A run lists the landing-day folders, reads only the new ones (partition
-pruning on the folder columns), writes their cleaned rows as its history slice,
-records the days in the ledger, then rewrites the processed and curated layers
-from the whole history. A run stopped before its ledger entry is restarted
-with the same first unread day, so it rewrites the same slice (dynamic
-partition overwrite) instead of adding it twice.
+* ``ledger``  - every landing day read, with its files' number and bytes at that time;
+* ``history`` - the cleaned rows, one partition per landing day.
+
+A run reads the landing days that are new or have changed since they were last
+read (partition pruning on the folder columns), replaces their partitions of
+the history, rewrites the processed and curated layers from the whole history,
+and only then records the days. So rows that land late are scored by the next
+run, and a run stopped at any point is made good by the next one.
 """
 
 from __future__ import annotations
@@ -23,85 +21,70 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from awardlens.operators.cleaning import clean_awards
 from awardlens.plans.scoring_job import ScoringRun, score_cleaned
 from awardlens.schemas import CLEANED_SCHEMA
+from awardlens.session import path_exists, rebalanced
 from awardlens.sources.raw_layer import read_raw_layer
 
-LEDGER_SCHEMA = StructType([
-    StructField("year", IntegerType()), StructField("month", IntegerType()), StructField("day", IntegerType()),
-    StructField("run_id", StringType()),
-])
-HISTORY_SCHEMA = StructType([*CLEANED_SCHEMA.fields, StructField("slice", IntegerType())])
+LEDGER_SCHEMA = "landing_day int, files long, bytes long, run_id string"
+HISTORY_SCHEMA = StructType([*CLEANED_SCHEMA.fields, StructField("landing_day", IntegerType())])
 
 
 @dataclass
 class IncrementalRun:
     run_id: str
-    days_read: list[tuple[int, int, int]]
+    days_read: list[int]
     scoring: ScoringRun | None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def landing_days(spark: SparkSession, raw_dir: str) -> dict[int, tuple[int, int]]:
+    """Landing days (``yyyymmdd``) of the raw layer, ascending, with their number of files and bytes.
 
-
-def landing_days(spark: SparkSession, raw_dir: str) -> list[tuple[int, int, int]]:
-    """Landing days present in the raw layer, from its ``year=/month=/day=`` folder names.
-
-    A file-system listing of folders (one entry per day), not a scan of the data.
+    A file-system listing of the ``year=/month=/day=`` folders, not a scan of the data.
     """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{raw_dir.rstrip('/')}/year=*/month=*/day=*")
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{raw_dir.rstrip('/')}/year=*/month=*/day=*")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(pattern) or []
-    days = set()
-    for status in statuses:
-        parts = {}
-        p = status.getPath()
-        for _ in range(3):
-            key, _, value = p.getName().partition("=")
-            parts[key] = int(value)
-            p = p.getParent()
-        days.add((parts["year"], parts["month"], parts["day"]))
-    return sorted(days)
+    days = {}
+    for status in fs.globStatus(pattern) or []:
+        path = status.getPath()
+        year, month, day = (int(part.partition("=")[2]) for part in path.toString().rsplit("/", 3)[1:])
+        content = fs.getContentSummary(path)
+        days[year * 10000 + month * 100 + day] = (content.getFileCount(), content.getLength())
+    return dict(sorted(days.items()))
 
 
 def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
     path = f"{state_dir}/ledger"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], LEDGER_SCHEMA)
 
 
 def run_increment(spark: SparkSession, raw_dir: str, state_dir: str, processed_dir: str, curated_dir: str,
                   max_days: int | None = None) -> IncrementalRun:
-    """Read up to ``max_days`` unread landing days (oldest first), add them to the history and rescore.
+    """Read up to ``max_days`` new or changed landing days (oldest first) into the history and rescore.
 
-    A run that finds no new landing day changes nothing.
+    A run that finds none changes nothing.
     """
     run_id = uuid.uuid4().hex[:12]
     # The ledger holds one row per landing day read: metadata, not data.
-    done = {(r.year, r.month, r.day) for r in read_ledger(spark, state_dir).select("year", "month", "day").collect()}
-    new_days = [d for d in landing_days(spark, raw_dir) if d not in done]
-    if max_days is not None:
-        new_days = new_days[:max_days]
-    if not new_days:
+    done = {(r.landing_day, r.files, r.bytes) for r in read_ledger(spark, state_dir).collect()}
+    pending = [(day, *content) for day, content in landing_days(spark, raw_dir).items() if (day, *content) not in done]
+    pending = pending[:max_days]
+    if not pending:
         return IncrementalRun(run_id, [], None)
-    keys = [y * 10000 + m * 100 + d for y, m, d in new_days]
-    fresh = read_raw_layer(spark, raw_dir).where(
-        (F.col("year") * 10000 + F.col("month") * 100 + F.col("day")).isin(keys))
-    (clean_awards(fresh).withColumn("slice", F.lit(keys[0]))
+    days = [day for day, _, _ in pending]
+    landing_day = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+    fresh = read_raw_layer(spark, raw_dir).where(landing_day.isin(days)).withColumn("landing_day", landing_day)
+    (rebalanced(clean_awards(fresh, carry=("landing_day",)), "landing_day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("slice").parquet(f"{state_dir}/history"))
-    spark.createDataFrame([(y, m, d, run_id) for y, m, d in new_days], LEDGER_SCHEMA) \
-        .write.mode("append").parquet(f"{state_dir}/ledger")
+     .partitionBy("landing_day").parquet(f"{state_dir}/history"))
     history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{state_dir}/history").select(*CLEANED_SCHEMA.fieldNames())
-    return IncrementalRun(run_id, new_days, score_cleaned(spark, history, processed_dir, curated_dir))
+    scoring = score_cleaned(spark, history, processed_dir, curated_dir)
+    (spark.createDataFrame([(*day, run_id) for day in pending], LEDGER_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{state_dir}/ledger"))
+    return IncrementalRun(run_id, days, scoring)
 
 
 def run_in_steps(spark: SparkSession, raw_dir: str, state_dir: str, processed_dir: str, curated_dir: str,

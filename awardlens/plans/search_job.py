@@ -32,3 +32,22 @@ def search_ingest(pages: DataFrame, stream_dir: str, ingested_at: Column | None
     spark = pages.sparkSession
     published = spark.read.parquet(stream_dir)
     return search.envelope_decode_events(published)
+
+
+def as_deliveries(published: DataFrame) -> DataFrame:
+    """Published envelopes as the delivery batches that landing reads: one per shard and search page.
+
+    A search result's place (page and position) is its sequence number, so a
+    page that is published again lands once.
+    """
+    shard = F.format_string("shardId-%012d", F.col("shard"))
+    sequence = F.format_string("%019d%09d", F.col("page_id"), F.col("result_index"))
+    envelope = F.struct(
+        F.concat_ws(":", shard, sequence).alias("event_id"),
+        sequence.alias("sequence_number"),
+        "partition_key",
+        F.current_timestamp().alias("arrival_ts"),
+        F.base64("data").alias("data"),
+    )
+    batches = published.groupBy("page_id", shard.alias("shard_id")).agg(F.sort_array(F.collect_list(envelope)).alias("records"))
+    return batches.select(F.xxhash64("page_id", "shard_id").alias("batch_id"), "shard_id", F.current_timestamp().alias("invoked_at"), "records")

@@ -183,9 +183,10 @@ def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delivered envelope's verdict: valid, or its first failing check."""
-    return validation.validate_route(_batches(spark, tables_dir)).select(
-        "batch_id", "position", "event_id", "valid", "error")
+    """Every delivered envelope's verdict: valid, or its first failing check. Rejects are stored as a quarantine table."""
+    routed = validation.validate_route(_batches(spark, tables_dir))
+    validation.quarantine(routed).write.parquet(fresh_dir(spark, "quarantine"))
+    return routed.select("batch_id", "position", "event_id", "valid", "error")
 
 
 def validate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,8 +299,9 @@ def processed_scan(spark: SparkSession, tables_dir: str, start: _dt.date = _dt.d
 
 
 def _warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loads the warehouse table from the scored awards; returns the rows left out."""
-    return warehouse.load_warehouse(spark, _scored(spark, tables_dir), fresh_dir(spark, "warehouse"))
+    """Loads the warehouse table from the scored awards; returns the values that were too long for it."""
+    cleaned = _cleaned(spark, tables_dir)
+    return warehouse.load_warehouse(spark, scoring.anomaly_score(cleaned), fresh_dir(spark, "warehouse"), unscored=cleaned)
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,6 +331,7 @@ def _land_deliveries(spark: SparkSession, tables_dir: str) -> str:
     raw_dir = fresh_dir(spark, "raw")
     routed = validation.validate_route(_batches(spark, tables_dir))
     raw_layer.land_events(validation.tag_records(routed), raw_dir)
+    validation.quarantine(routed).write.parquet(fresh_dir(spark, "quarantine"))
     return raw_dir
 
 
@@ -441,7 +444,7 @@ def search_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns added, changed and deprecated between successive catalog crawls."""
     apply_job_conf(spark)
-    return catalog.catalog_changes(read_table(spark, tables_dir, "crawl_snapshots"))
+    return catalog.refresh_catalog(spark, read_table(spark, tables_dir, "crawl_snapshots"), fresh_dir(spark, "catalog"))
 
 
 def award_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

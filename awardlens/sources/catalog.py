@@ -97,6 +97,12 @@ def catalog_state(crawls: DataFrame) -> DataFrame:
         "last_crawl", (F.col("last_crawl") < newest).alias("deprecated"))
 
 
+def refresh_catalog(spark: SparkSession, crawls: DataFrame, catalog_dir: str) -> DataFrame:
+    """Store the catalog with its deprecated columns marked, and return the changes between crawls."""
+    catalog_state(crawls).write.mode("overwrite").parquet(catalog_dir)
+    return catalog_changes(crawls)
+
+
 # Expected-result SQL (DuckDB, over ``crawl_snapshots``) for catalog_changes.
 CATALOG_REFRESH_SQL = """
 WITH listing AS (

@@ -31,13 +31,11 @@ def write_curated_layer(scored: DataFrame, path: str, min_score: int = 2, any_ro
     layer is cleared and no data file is written.
 
     Returns whether any row was written: ``any_rows`` when the caller already
-    counted them, else a one-row probe that stops at the first high-risk row.
+    counted them, else looked up in the written layer.
     """
     flagged = scored.where(F.col("anomaly_score") >= min_score)
-    if any_rows is None:
-        any_rows = not flagged.isEmpty()
     write_scored_layer(flagged, path)
-    return any_rows
+    return not read_scored_layer(scored.sparkSession, path).isEmpty() if any_rows is None else any_rows
 
 
 def read_scored_layer(spark: SparkSession, path: str, start: _dt.date | None = None,

@@ -55,36 +55,57 @@ def first_landing(tagged: DataFrame) -> DataFrame:
 def land_events(tagged: DataFrame, raw_dir: str) -> None:
     """Land tagged events in the raw layer; each (shard, sequence number) is stored once.
 
-    The landing partitions the new events fall in are merged with the rows
-    already stored there (read through dynamic partition pruning, so untouched
-    partitions are never read), de-duplicated by (shard, sequence number), and
-    replaced through dynamic partition overwrite. Landing the same deliveries
-    again therefore rewrites the same rows, and a later run with new deliveries
-    for the same day and shard keeps the earlier ones. (A redelivery landing on
-    another day than its first copy is caught by the streaming lander's state,
-    not here.) The merged rows are
-    checkpointed to the shared folder first, which cuts the read of the layer
-    from the plan that overwrites it. ``rebalance`` lets adaptive execution
-    split a hot shard's partition into several files.
+    The layer keeps a table of landed keys with their landing day. A key that
+    landed on another day is a redelivery and is left out. The landing
+    partitions of the other events are merged with the rows already stored
+    there (read through dynamic partition pruning, so untouched partitions are
+    never read) and replaced through dynamic partition overwrite.
+
+    New keys are recorded before their rows, so a landing that stops at any
+    point is completed by landing the same deliveries again, and landing them
+    once more rewrites the same rows. The merged rows are checkpointed to the
+    shared folder first, which cuts the read of the layer from the plan that
+    overwrites it. ``rebalance`` lets adaptive execution split a hot shard's
+    partition into several files.
     """
     spark = tagged.sparkSession
+    shared_dir(spark)
+    day = F.concat("year", "month", "day")
     new = landing_partitions(first_landing(tagged)).select(*_LANDED_ORDER)
-    if path_exists(spark, raw_dir):
-        touched = new.select(*RAW_PARTITIONS).distinct()
-        stored = (read_landed(spark, raw_dir)
-                  .withColumns({"year": F.col("year").cast("string"),
-                                "month": F.lpad(F.col("month").cast("string"), 2, "0"),
-                                "day": F.lpad(F.col("day").cast("string"), 2, "0")})
-                  .join(touched, RAW_PARTITIONS, "left_semi")
-                  .select(*_LANDED_ORDER))
-        shared_dir(spark)
-        new = _first_per_key(new.unionByName(stored)).checkpoint()
-    (rebalanced(new, *RAW_PARTITIONS)
+    new = (new.join(_landed_keys(spark, raw_dir), ["shard", "sequence_number"], "left")
+           .where(F.col("landed_on").isNull() | (F.col("landed_on") == day)).checkpoint())
+    (new.where(F.col("landed_on").isNull()).select("shard", "sequence_number", day.alias("landed_on"))
+     .write.mode("append").parquet(f"{raw_dir}/{KEYS_FOLDER}"))
+    touched = new.select(*RAW_PARTITIONS).distinct()
+    stored = (read_landed(spark, raw_dir)
+              .withColumns({"year": F.col("year").cast("string"),
+                            "month": F.lpad(F.col("month").cast("string"), 2, "0"),
+                            "day": F.lpad(F.col("day").cast("string"), 2, "0")})
+              .join(touched, RAW_PARTITIONS, "left_semi")
+              .select(*_LANDED_ORDER))
+    merged = _first_per_key(new.select(*_LANDED_ORDER).unionByName(stored)).checkpoint()
+    (rebalanced(merged, *RAW_PARTITIONS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**_JSON_OPTIONS)
      .partitionBy(*RAW_PARTITIONS).json(raw_dir))
 
 
+# Readers of the layer skip folders whose name starts with an underscore.
+KEYS_FOLDER = "_landed_keys"
+
+
+def _landed_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Landed (shard, sequence number) pairs with their landing day; taken from the rows of a layer without the table."""
+    keys_dir = f"{raw_dir}/{KEYS_FOLDER}"
+    if not path_exists(spark, keys_dir):
+        if not path_exists(spark, raw_dir):
+            return spark.createDataFrame([], "shard string, sequence_number string, landed_on string")
+        day = F.format_string("%04d%02d%02d", "year", "month", "day")
+        rows = read_landed(spark, raw_dir).where(F.col("year").isNotNull())
+        rows.groupBy("shard", "sequence_number").agg(F.min(day).alias("landed_on")).write.parquet(keys_dir)
+    return spark.read.parquet(keys_dir)
+
+
 _LANDED_ORDER = [*EVENT_FIELDS, "pipeline_version", "validation_status", "processing_timestamp",
                  "sequence_number", *RAW_PARTITIONS]
 

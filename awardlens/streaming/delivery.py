@@ -1,12 +1,10 @@
 """Streaming jobs over delivery batches read from a folder of Parquet files.
 
 Landing (``stream_ingest``) decodes and validates each envelope, tags the valid
-events and lands them as JSON under ``year=/month=/day=/shard=``; a redelivered
-envelope lands once thanks to streaming deduplication on (shard, sequence
-number). The landing goes through Spark's file sink, whose commit log makes
-output exactly-once across restarts. Rejected envelopes and per-batch counts
-are written per micro-batch under ``epoch=`` folders, so a replayed micro-batch
-overwrites its own output.
+events and lands them in the raw layer exactly as a batch landing does, so both
+can feed one layer, and it can be compacted in between. A replayed micro-batch
+rewrites its own rows; rejected envelopes and per-batch counts are written
+under ``epoch=`` folders, which a replay overwrites too.
 """
 
 from __future__ import annotations
@@ -15,11 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from awardlens.operators import validation
-from awardlens.schemas import DELIVERY_SCHEMA, EVENT_FIELDS, RAW_PARTITIONS
-from awardlens.sources.raw_layer import ISO_MICROS, landing_partitions
+from awardlens.schemas import DELIVERY_SCHEMA
+from awardlens.sources.raw_layer import land_events
 from awardlens.streaming.changelog import epoch_writer, read_latest, read_log
 
 ALARM_PERIOD = "5 minutes"
@@ -44,56 +43,27 @@ class IngestOutputs:
     checkpoint_dir: str
 
 
-def _landing_rows(batches: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """Valid events once per (shard, sequence number), tagged and given their landing partitions.
-
-    Without ``dedup_horizon`` the de-duplication state keeps every landed key
-    (exact, however late a redelivery comes). With a horizon such as
-    ``"7 days"``, a watermark on arrival time bounds the state to keys seen
-    within that horizon; redeliveries later than that would land again.
-    """
-    valid = validation.validate_route(batches).where("valid")
-    if dedup_horizon:
-        valid = (valid.withWatermark("arrival_ts", dedup_horizon)
-                 .dropDuplicatesWithinWatermark(["shard", "sequence_number"]))
-    else:
-        valid = valid.dropDuplicates(["shard", "sequence_number"])
-    tagged = validation.tag_records(valid)
-    return landing_partitions(tagged).select(
-        *EVENT_FIELDS, "pipeline_version", "validation_status", "processing_timestamp", "sequence_number",
-        *RAW_PARTITIONS)
-
-
-def _side_outputs(quarantine_dir: str, outcomes_dir: str):
-    write_rejects = epoch_writer(quarantine_dir)
-    write_outcomes = epoch_writer(outcomes_dir)
+def _land_batch(out: IngestOutputs):
+    write_rejects, write_outcomes = epoch_writer(out.quarantine_dir), epoch_writer(out.outcomes_dir)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        routed = validation.validate_route(batch)
+        routed = validation.validate_route(batch, keep_empty=True).persist()
+        land_events(validation.tag_records(routed), out.raw_dir)
         write_rejects(validation.quarantine(routed), epoch_id)
-        write_outcomes(validation.batch_outcomes(batch), epoch_id)
+        write_outcomes(validation.count_outcomes(routed), epoch_id)
+        routed.unpersist()
     return write
 
 
-def start_ingest(batches: DataFrame, out: IngestOutputs, available_now: bool = True,
-                 dedup_horizon: str | None = None):
-    """Start the landing query and the quarantine/outcomes query; returns both handles."""
-    landing = (_landing_rows(batches, dedup_horizon).writeStream
-               .format("json").option("timestampFormat", ISO_MICROS).option("ignoreNullFields", "false")
-               .partitionBy(*RAW_PARTITIONS)
-               .option("checkpointLocation", f"{out.checkpoint_dir}/landing")
-               .outputMode("append"))
-    side = (batches.writeStream.foreachBatch(_side_outputs(out.quarantine_dir, out.outcomes_dir))
-            .option("checkpointLocation", f"{out.checkpoint_dir}/side"))
-    if available_now:
-        landing, side = landing.trigger(availableNow=True), side.trigger(availableNow=True)
-    return landing.start(out.raw_dir), side.start()
-
-
-def run_ingest(batches: DataFrame, out: IngestOutputs, dedup_horizon: str | None = None) -> None:
-    """Process everything available now and stop; restarting later resumes from the checkpoints."""
-    for query in start_ingest(batches, out, available_now=True, dedup_horizon=dedup_horizon):
-        query.awaitTermination()
+def start_ingest(batches: DataFrame, out: IngestOutputs, available_now: bool = True) -> StreamingQuery:
+    """Start landing the stream; every envelope is validated once for all three outputs."""
+    writer = batches.writeStream.foreachBatch(_land_batch(out)).option("checkpointLocation", out.checkpoint_dir)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def run_ingest(batches: DataFrame, out: IngestOutputs) -> None:
+    """Process everything available now and stop; restarting later resumes from the checkpoint."""
+    start_ingest(batches, out).awaitTermination()
 
 
 # ------------------------------------------------------------------ final-result aggregations

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from awardlens import queries
 from awardlens.functions import exact_mean
+from awardlens.functions.json_text import json_object
 from awardlens.operators import validation
 
 
@@ -24,7 +25,7 @@ def test_only_one_whole_json_object_is_valid(spark):
     good = '{"contract_id": "A", "n": [1, {"x": "}"}]}'
     payloads = [good, good + " x", good + "}", good + good, good + "," + good, "{'contract_id': 'A'}", "[1]", '{"a": ', "", "null"]
     rows = [(i, base64.b64encode(p.encode()).decode()) for i, p in enumerate(payloads)]
-    df = spark.createDataFrame(rows, "i int, data string").select("i", validation._as_object(validation.decode_payload(F.col("data"))).alias("o"))
+    df = spark.createDataFrame(rows, "i int, data string").select("i", json_object(validation.decode_payload(F.col("data"))).alias("o"))
     assert [r.i for r in df.where("o is not null").collect()] == [0]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from awardlens.functions import (exceeds, half_up_pct, half_up_ratio, iso_week, parse_iso_utc, parse_ymd,
                                  to_money, week_start)
-from awardlens.functions.json_text import plain_number_text
+from awardlens.functions.json_text import json_object
 
 
 def _one(spark, expr, schema, *values):
@@ -61,9 +61,19 @@ def test_half_up_rounding(spark):
         None, 5.03, 0.67]
 
 
-@pytest.mark.parametrize("text,want", [
-    ("1.07375277E7", "10737527.7"), ("1.0E7", "10000000.0"), ("1.25E15", "1250000000000000.0"),
-    ("1.5E20", "1.5E20"), ("12.5", "12.5"), ("541512", "541512"), ("true", "true"), ("abc", "abc"),
+@pytest.mark.parametrize("value,want", [
+    ("12.50", "12.50"), ("1E3", "1E3"), ("0.00001", "0.00001"), ("1234567890123456.78", "1234567890123456.78"),
+    ('"3E10"', "3E10"), ('"1.5E7 \\" 2"', '1.5E7 " 2'), ("-7", "-7"), ("true", "true"), ("null", None), ("NaN", "NaN"),
 ])
-def test_plain_number_text(spark, text, want):
-    assert _one(spark, plain_number_text(F.col("s")), "s string", text) == [want]
+def test_json_values_keep_their_text(spark, value, want):
+    text = f'{{"a 1": -Infinity, "v": {value}, "w": [1, 2]}}'
+    assert _one(spark, json_object(F.col("s"))["v"], "s string", text) == [want]
+
+
+@pytest.mark.parametrize("value", ["01", "1.", "1 2", "--1", "1x"])
+def test_malformed_numbers_are_no_json(spark, value):
+    assert _one(spark, json_object(F.col("s")), "s string", f'{{"v": {value}}}') == [None]
+
+
+def test_long_json_strings(spark):
+    assert _one(spark, F.length(json_object(F.col("s"))["v"]), "s string", '{"v": "' + 'a\\n' * 200_000 + '"}') == [400_000]
