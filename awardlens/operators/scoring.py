@@ -128,11 +128,14 @@ def vendor_week_agencies_approx(cleaned: DataFrame, rsd: float = 0.01) -> DataFr
 def _vendor_baselines(cleaned: DataFrame) -> DataFrame:
     """One row per (vendor, week start) present, null week included, with the week's
     distinct-agency count and the vendor's all-time amount total and row count."""
-    weekly = (cleaned.groupBy("vendor_name", week_start(F.col("award_date")).alias("week_start"))
-              .agg(F.count_distinct("agency_name").alias("week_agencies")))
-    vendor = cleaned.groupBy("vendor_name").agg(
-        F.sum("award_amount").alias("vendor_total"), F.count(F.lit(1)).alias("vendor_rows"))
-    return _null_safe_join(weekly, vendor, ["vendor_name"], "inner")
+    weekly = cleaned.groupBy("vendor_name", week_start(F.col("award_date")).alias("week_start")).agg(
+        F.count_distinct("agency_name").alias("week_agencies"),
+        F.sum("award_amount").alias("week_total"), F.count(F.lit(1)).alias("week_rows"))
+    # A vendor has no more rows here than there are weeks.
+    vendor = Window.partitionBy("vendor_name")
+    return weekly.select("vendor_name", "week_start", "week_agencies",
+                         F.sum("week_total").over(vendor).alias("vendor_total"),
+                         F.sum("week_rows").over(vendor).alias("vendor_rows"))
 
 
 def with_vendor_baselines(rows: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
@@ -222,7 +225,7 @@ def _flag(condition: Column) -> Column:
     return F.when(F.coalesce(condition, F.lit(False)), 1).otherwise(0).cast("int")
 
 
-def _score_columns(spike: Column, concentration: Column, inflation: Column) -> list[Column]:
+def score_columns(spike: Column, concentration: Column, inflation: Column) -> list[Column]:
     s, c, i = _flag(spike), _flag(concentration), _flag(inflation)
     return [(s + c + i).cast("int").alias("anomaly_score"), s.alias("flag_award_spike"),
             c.alias("flag_vendor_concentration"), i.alias("flag_modification_inflation")]
@@ -235,7 +238,7 @@ def score_with_baselines(cleaned: DataFrame, spike_factor: float = SPIKE_FACTOR,
     ``frame_rows``, ``vendor_total``, ``vendor_rows``) used by reports."""
     df = with_vendor_baselines(with_agency_frame(cleaned, frame_days), cleaned)
     amount = F.col("award_amount")
-    flags = _score_columns(
+    flags = score_columns(
         exceeds(amount, spike_factor, F.col("frame_total"), F.col("frame_rows")),
         F.col("vendor_agency_count") >= min_agencies,
         exceeds(amount, inflation_factor, F.col("vendor_total"), F.col("vendor_rows")),
@@ -261,7 +264,7 @@ def anomaly_score_as_written(cleaned: DataFrame, spike_factor: float = SPIKE_FAC
     rows = _null_safe_join(rows, agency_all_time_totals(cleaned), ["agency_name"])
     rows = _null_safe_join(rows, vendor_totals(cleaned), ["vendor_name"])
     amount = F.col("award_amount")
-    flags = _score_columns(
+    flags = score_columns(
         exceeds(amount, spike_factor, F.col("frame_total"), F.col("frame_rows")),
         F.col("vendor_agency_count") >= min_agencies,
         exceeds(amount, inflation_factor, F.col("vendor_total"), F.col("vendor_rows")),

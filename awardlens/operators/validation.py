@@ -62,7 +62,7 @@ def decode_envelopes(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
         "sequence_number", "partition_key", "arrival_ts",
         payload.alias("payload"),
         F.coalesce(json_object(payload).isNotNull(), F.lit(False)).alias("decode_ok"),
-        "invoked_at", "shard_id",
+        "invoked_at", "shard_id", "data",
     )
 
 

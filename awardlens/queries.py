@@ -12,14 +12,14 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from awardlens.operators import cleaning, profiling, reports, scoring, search, validation
-from awardlens.plans import search_job, upsert
+from awardlens.operators import changes, cleaning, profiling, reports, scoring, search, validation, vendors
+from awardlens.plans import amount_model, search_job, upsert
 from awardlens.plans.scoring_job import ScoringRun, run_scoring
 from awardlens.schemas import SCORED_COLUMNS
 from awardlens.session import apply_job_conf, fresh_dir
-from awardlens.sources import catalog, processed_layer, raw_layer, warehouse
+from awardlens.sources import catalog, processed_layer, quarantine, raw_layer, warehouse
 from awardlens.sources.tables import read_table, stream_source
-from awardlens.streaming import alarms, delivery
+from awardlens.streaming import alarms, delivery, live_alerts
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,6 +114,26 @@ def high_risk_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.high_risk_filter(_scored(spark, tables_dir))
 
 
+def flag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Awards that became high-risk, or ceased to be, since the scoring run of 1 December 2025."""
+    return changes.flag_changes(_raw(spark, tables_dir))
+
+
+def award_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of an award's amount between its successive landings."""
+    return changes.award_amendments(_raw(spark, tables_dir))
+
+
+def vendor_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each spelling of a vendor's name with the group of spellings it belongs to."""
+    return vendors.vendor_alias_groups(_cleaned(spark, tables_dir))
+
+
+def award_amount_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learns usual award amounts from older awards; returns newer ones with how far they depart from it."""
+    return amount_model.award_amount_model(spark, _cleaned(spark, tables_dir), fresh_dir(spark, "amount_model"))
+
+
 # ------------------------------------------------------------------ reports
 
 def score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,6 +335,11 @@ def warehouse_length_violations(spark: SparkSession, tables_dir: str) -> DataFra
     return warehouse.length_violations(_scored(spark, tables_dir))
 
 
+def warehouse_refused_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the scored awards that the warehouse refuses, whole, with the columns at fault."""
+    return warehouse.store_refused_rows(spark, _scored(spark, tables_dir), fresh_dir(spark, "warehouse"))
+
+
 def anomaly_summary_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the warehouse and returns the per-agency summary view ``anomaly_summary``."""
     _warehouse(spark, tables_dir)
@@ -327,9 +352,9 @@ def vendor_concentration_view(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.table("vendor_concentration")
 
 
-def _land_deliveries(spark: SparkSession, tables_dir: str) -> str:
+def _land_deliveries(spark: SparkSession, batches: DataFrame) -> str:
     raw_dir = fresh_dir(spark, "raw")
-    routed = validation.validate_route(_batches(spark, tables_dir))
+    routed = validation.validate_route(batches)
     raw_layer.land_events(validation.tag_records(routed), raw_dir)
     validation.quarantine(routed).write.parquet(fresh_dir(spark, "quarantine"))
     return raw_dir
@@ -337,16 +362,32 @@ def _land_deliveries(spark: SparkSession, tables_dir: str) -> str:
 
 def raw_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands the valid delivered events as JSON by landing day and shard; returns the read-back."""
-    return raw_layer.read_landed(spark, _land_deliveries(spark, tables_dir))
+    return raw_layer.read_landed(spark, _land_deliveries(spark, _batches(spark, tables_dir)))
 
 
 def ingest_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands the deliveries, then scores everything landed; returns the processed rows."""
-    raw_dir = _land_deliveries(spark, tables_dir)
+    raw_dir = _land_deliveries(spark, _batches(spark, tables_dir))
     run = _score_into(spark, raw_layer.read_raw_layer(spark, raw_dir), "ingest_and_score")
     return processed_layer.read_scored_layer(spark, run.processed_dir)
 
 
+def search_to_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the stored search responses' awards, lands them as deliveries and scores everything landed."""
+    events = fresh_dir(spark, "award_events")
+    search_job.search_ingest(_pages(spark, tables_dir), events)
+    raw_dir = _land_deliveries(spark, search_job.as_deliveries(spark.read.parquet(events)))
+    run = _score_into(spark, raw_layer.read_raw_layer(spark, raw_dir), "search_to_scores")
+    return processed_layer.read_scored_layer(spark, run.processed_dir)
+
+
+def quarantine_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores every rejected delivered event with its error and data; returns each one once."""
+    out = fresh_dir(spark, "quarantine")
+    quarantine.store_rejected(_batches(spark, tables_dir), out)
+    return quarantine.read_rejected(spark, out)
+
+
 # ------------------------------------------------------------------ streaming
 
 def _delivery_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,6 +433,14 @@ def error_alarm_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alarms.alarm_state_changes(spark, work)
 
 
+def live_award_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores each delivered award against the landed history as it arrives; returns the high-risk ones."""
+    work = fresh_dir(spark, "live_alerts")
+    live_alerts.store_history(_cleaned(spark, tables_dir), f"{work}/history")
+    live_alerts.run_alerts(_delivery_stream(spark, tables_dir), f"{work}/history", f"{work}/alerts", f"{work}/checkpoint")
+    return live_alerts.read_alerts(spark, f"{work}/alerts")
+
+
 # ------------------------------------------------------------------ profiles and audits
 
 def distinct_vendors_per_agency_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,6 +496,12 @@ def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.refresh_catalog(spark, read_table(spark, tables_dir, "crawl_snapshots"), fresh_dir(spark, "catalog"))
 
 
+def catalog_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored catalog after all crawls: every column ever listed, vanished ones marked deprecated."""
+    apply_job_conf(spark)
+    return catalog.apply_crawls(spark, read_table(spark, tables_dir, "crawl_snapshots"), fresh_dir(spark, "catalog"))
+
+
 def award_latest_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the latest-version table from early landings and merges each later landing day."""
     final = upsert.run_upserts(spark, _raw(spark, tables_dir), fresh_dir(spark, "award_latest"))

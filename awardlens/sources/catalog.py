@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
+from awardlens.session import path_exists
+
 LISTING_SCHEMA = StructType([
     StructField("table_name", StringType()), StructField("column_name", StringType()),
     StructField("data_type", StringType()), StructField("is_partition", BooleanType()),
@@ -83,26 +85,79 @@ def catalog_changes(crawls: DataFrame) -> DataFrame:
             .select("crawl_id", "table_name", "column_name", "change", "old_type", "new_type"))
 
 
-def catalog_state(crawls: DataFrame) -> DataFrame:
-    """The catalog after all crawls: every column ever listed, with its last known type and
-    ``deprecated`` true when the latest crawl of its table no longer lists it. Nothing is removed."""
-    listing = crawls.dropDuplicates(["crawl_id", "table_name", "column_name"])
-    last_seen = listing.groupBy("table_name", "column_name").agg(
-        F.max_by(F.struct("data_type", "is_partition", "position"), "crawl_id").alias("v"),
-        F.max("crawl_id").alias("last_crawl"))
-    newest = listing.select(F.max("crawl_id")).scalar()
-    return last_seen.select(
-        "table_name", "column_name", F.col("v.data_type").alias("data_type"),
-        F.col("v.is_partition").alias("is_partition"), F.col("v.position").alias("position"),
-        "last_crawl", (F.col("last_crawl") < newest).alias("deprecated"))
+CATALOG_SCHEMA = ("table_name string, column_name string, data_type string, is_partition boolean, position int, "
+                  "deprecated boolean, first_crawl_id long, last_crawl_id long, deprecated_crawl_id long")
+
+
+def catalog_state(crawls: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The catalog after ``crawls``, which follow those that gave the ``stored`` catalog.
+
+    One row per column ever listed, as in its last crawl. A column missing from
+    the newest crawl is deprecated since the crawl after its last one.
+    """
+    spark = crawls.sparkSession
+    if stored is None:
+        stored = spark.createDataFrame([], CATALOG_SCHEMA)
+    value = F.struct("data_type", "is_partition", "position").alias("value")
+    known = stored.select("table_name", "column_name", "first_crawl_id", "last_crawl_id", value, "deprecated_crawl_id")
+    listed = crawls.select("table_name", "column_name", F.col("crawl_id").alias("first_crawl_id"),
+                           F.col("crawl_id").alias("last_crawl_id"), value, F.lit(None).cast("long").alias("deprecated_crawl_id"))
+    last = F.max(F.struct("last_crawl_id", "value", "deprecated_crawl_id")).alias("last")
+    columns = known.unionByName(listed).groupBy("table_name", "column_name").agg(F.min("first_crawl_id").alias("first_crawl_id"), last)
+    # One row per crawl run.
+    runs = crawls.select("crawl_id").union(stored.select("last_crawl_id")).distinct()
+    following = runs.select(F.col("crawl_id").alias("last_id"), F.lead("crawl_id").over(Window.orderBy("crawl_id")).alias("next_id"))
+    since = F.coalesce("last.deprecated_crawl_id", "next_id")
+    return columns.join(following, F.col("last.last_crawl_id") == F.col("last_id")).select(
+        "table_name", "column_name", "last.value.*", since.isNotNull().alias("deprecated"), "first_crawl_id",
+        "last.last_crawl_id", since.alias("deprecated_crawl_id"))
+
+
+def apply_crawls(spark: SparkSession, crawls: DataFrame, catalog_dir: str) -> DataFrame:
+    """Bring the stored catalog up to date with all crawls newer than it, and return it.
+
+    Each state is one small file under ``as_of=<newest crawl>``, and the newest
+    state is the catalog, so a run that stops halfway leaves the last one valid.
+    Without new crawls nothing is written.
+    """
+    stored, newest = None, None
+    if path_exists(spark, catalog_dir):
+        stored = read_catalog(spark, catalog_dir)
+        newest = stored.select(F.max("last_crawl_id")).first()[0]
+    if newest is not None:
+        crawls = crawls.where(F.col("crawl_id") > newest)
+    latest = crawls.select(F.max("crawl_id")).first()[0]
+    if latest is not None:
+        catalog_state(crawls, stored).coalesce(1).write.mode("overwrite").parquet(f"{catalog_dir}/as_of={latest}")
+    elif stored is None:
+        return spark.createDataFrame([], CATALOG_SCHEMA)
+    return read_catalog(spark, catalog_dir)
+
+
+def read_catalog(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The newest state of the stored catalog."""
+    states = spark.read.schema(f"{CATALOG_SCHEMA}, as_of long").parquet(catalog_dir)
+    newest = states.select(F.max("as_of")).first()[0]
+    return states.where(F.col("as_of") == F.lit(newest)).drop("as_of")
 
 
 def refresh_catalog(spark: SparkSession, crawls: DataFrame, catalog_dir: str) -> DataFrame:
-    """Store the catalog with its deprecated columns marked, and return the changes between crawls."""
-    catalog_state(crawls).write.mode("overwrite").parquet(catalog_dir)
+    """Update the stored catalog, with its deprecated columns marked, and return the changes between crawls."""
+    apply_crawls(spark, crawls, catalog_dir)
     return catalog_changes(crawls)
 
 
+CATALOG_APPLY_SQL = """
+WITH seen AS (
+  SELECT table_name, column_name, MIN(crawl_id) AS first_crawl_id, MAX(crawl_id) AS last_crawl_id
+  FROM crawl_snapshots GROUP BY ALL),
+next AS (SELECT s.*, (SELECT MIN(c.crawl_id) FROM crawl_snapshots c WHERE c.crawl_id > s.last_crawl_id) AS deprecated_crawl_id FROM seen s)
+SELECT DISTINCT n.table_name, n.column_name, c.data_type, c.is_partition, c.position, n.deprecated_crawl_id IS NOT NULL AS deprecated,
+       n.first_crawl_id, n.last_crawl_id, n.deprecated_crawl_id
+FROM next n JOIN crawl_snapshots c
+  ON c.table_name = n.table_name AND c.column_name = n.column_name AND c.crawl_id = n.last_crawl_id
+"""
+
 # Expected-result SQL (DuckDB, over ``crawl_snapshots``) for catalog_changes.
 CATALOG_REFRESH_SQL = """
 WITH listing AS (

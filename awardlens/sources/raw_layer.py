@@ -145,21 +145,30 @@ def write_raw_layer(rows: DataFrame, raw_dir: str) -> None:
      .options(**_JSON_OPTIONS).partitionBy(*RAW_PARTITIONS).json(raw_dir))
 
 
-def compact_raw_layer(spark: SparkSession, raw_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-    """Rewrite each landing partition's many small files as few large files, rows unchanged.
+def scattered_partitions(spark: SparkSession, raw_dir: str, target_file_bytes: int) -> DataFrame:
+    """Landing partitions with more files than their size calls for; lists files without reading them."""
+    files = spark.read.format("binaryFile").load(raw_dir)
+    enough = F.ceil(F.sum("length") / target_file_bytes)
+    return files.groupBy(*RAW_PARTITIONS).agg(F.count("*").alias("files"), enough.alias("enough")).where("files > enough").select(*RAW_PARTITIONS)
+
 
-    The layer is first checkpointed to the shared folder, which cuts the read
-    from the plan so the same folder can be overwritten; each partition is then
-    replaced through dynamic partition overwrite (staged, then swapped in per
-    partition at commit). ``rebalance`` with an advisory size gives one file per
-    partition for small partitions and several for large ones.
+def compact_raw_layer(spark: SparkSession, raw_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+    """Rewrite landing partitions of many small files as few large files, rows unchanged.
+
+    Other partitions are left alone. The rows are first checkpointed to the
+    shared folder, which cuts the read from the plan so the same folder can be
+    overwritten; each partition is then replaced through dynamic partition
+    overwrite (staged, then swapped in at commit). ``rebalance`` with an
+    advisory size gives one file per partition for small partitions and several
+    for large ones.
     """
     shared_dir(spark)
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(target_file_bytes))
     try:
-        write_raw_layer(read_raw_layer(spark, raw_dir).checkpoint(), raw_dir)
+        scattered = scattered_partitions(spark, raw_dir, target_file_bytes)
+        write_raw_layer(read_raw_layer(spark, raw_dir).join(scattered, RAW_PARTITIONS, "left_semi").checkpoint(), raw_dir)
     finally:
         spark.conf.set(key, previous)
     return read_raw_layer(spark, raw_dir)
