@@ -137,4 +137,4 @@ def without_contaminated(docs: DataFrame, items: DataFrame, item_id: str = "item
     items = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"), F.col(text).alias("text"))
     hits = shared_passages(docs.select(digest.alias("id"), F.col(text).alias("text")), items, window)
     found = stored(hits.select(F.col("id").alias("hit")).distinct(), "contaminated-texts")
-    return docs.join(found, digest == F.col("hit"), "left_anti")
+    return docs.join(found, digest == found["hit"], "left_anti")

@@ -204,8 +204,8 @@ def redact(docs: DataFrame, id: str = "doc_id", text: str = "text", labels: dict
         size = F.greatest(end - start, F.lit(0)) if end is not None else F.lit((1 << 31) - 1)
         return F.substring(raw, (start + 1).cast("int"), size.cast("int")).cast("string")
 
-    pieces = F.transform("cuts", lambda c: F.concat(kept(c["from"], c["start_byte"]), c["label"]))
-    clean = F.when(F.col("cuts").isNull(), F.col(f"docs.{text}")).otherwise(F.concat(F.array_join(pieces, ""), kept(F.col("tail"))))
-    same = (F.xxhash64(F.coalesce(F.col(f"docs.{text}"), F.lit(""))) == F.col("cut_digest")) & F.col(f"docs.{id}").eqNullSafe(F.col("cut_id"))
+    pieces = F.transform("cuts.cuts", lambda c: F.concat(kept(c["from"], c["start_byte"]), c["label"]))
+    clean = F.when(F.col("cuts.cuts").isNull(), F.col(f"docs.{text}")).otherwise(F.concat(F.array_join(pieces, ""), kept(F.col("cuts.tail"))))
+    same = (F.xxhash64(F.coalesce(F.col(f"docs.{text}"), F.lit(""))) == F.col("cuts.cut_digest")) & F.col(f"docs.{id}").eqNullSafe(F.col("cuts.cut_id"))
     columns = [clean.alias(c) if c == text else F.col(f"docs.`{c}`") for c in docs.columns]
     return docs.alias("docs").join(cuts.alias("cuts"), same, "left").select(columns)

@@ -180,5 +180,5 @@ def quality_verdicts(
 def keep_good(docs: DataFrame, id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, unchanged."""
     good = quality_verdicts(docs, id, text, **settings).where("kept").select(F.col(id).alias("good_id"), F.col("digest").alias("good_digest"))
-    same = (F.xxhash64(F.coalesce(docs[text], F.lit(""))) == F.col("good_digest")) & docs[id].eqNullSafe(F.col("good_id"))
+    same = (F.xxhash64(F.coalesce(docs[text], F.lit(""))) == good["good_digest"]) & docs[id].eqNullSafe(good["good_id"])
     return docs.join(good, same, "left_semi")

@@ -184,7 +184,7 @@ def keep_one_of_each_group(df: DataFrame, id: str = "doc_id", text: str = "text"
     own = F.when(F.col("component_id").isNull(), F.col("print"))
     first = F.min(F.struct(F.col("id").isNull(), "id", "digest")).alias("one")
     kept = grouped.groupBy("component_id", own.alias("own")).agg(first).select(F.col("one.id").alias("kept_id"), F.col("one.digest").alias("kept_digest"))
-    digest = F.xxhash64(F.coalesce(df[text], F.lit("")))
-    same = (digest == F.col("kept_digest")) & df[id].cast("long").eqNullSafe(F.col("kept_id"))
-    found = df.join(kept, same, "inner")
-    return found.dropDuplicates(["kept_id", "kept_digest"]).select(*(df[c] for c in df.columns))
+    rows = df.select(F.struct("*").alias("row"))  # so that no column of theirs meets a name used here
+    digest = F.xxhash64(F.coalesce(F.col("row")[text], F.lit("")))
+    same = (digest == F.col("kept_digest")) & F.col("row")[id].cast("long").eqNullSafe(F.col("kept_id"))
+    return rows.join(kept, same).dropDuplicates(["kept_id", "kept_digest"]).select("row.*")
