@@ -148,6 +148,8 @@ def write_raw_layer(rows: DataFrame, raw_dir: str) -> None:
 def scattered_partitions(spark: SparkSession, raw_dir: str, target_file_bytes: int) -> DataFrame:
     """Landing partitions with more files than their size calls for; lists files without reading them."""
     files = spark.read.format("binaryFile").load(raw_dir)
+    if "shard" not in files.columns:  # nothing has landed yet
+        return read_raw_layer(spark, raw_dir).select(*RAW_PARTITIONS).limit(0)
     enough = F.ceil(F.sum("length") / target_file_bytes)
     return files.groupBy(*RAW_PARTITIONS).agg(F.count("*").alias("files"), enough.alias("enough")).where("files > enough").select(*RAW_PARTITIONS)
 
