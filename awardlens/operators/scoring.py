@@ -165,20 +165,25 @@ def vendor_week_join(cleaned: DataFrame) -> DataFrame:
         F.coalesce(F.col("vendor_agency_count"), F.lit(0).cast("long")).alias("vendor_agency_count"))
 
 
-def _as_written_weekly_rows(cleaned: DataFrame) -> DataFrame:
-    """Cleaned rows joined to (vendor, ISO week number) groups on vendor alone.
+def _as_written_weekly_rows(cleaned: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """``rows`` (default: ``cleaned``) joined to (vendor, ISO week number) groups on vendor alone.
 
     Every award with a vendor appears once per (vendor, week number) group of
     its vendor, at most 54 times; an award without a vendor appears once with
-    a null week and a count of 0.
+    a null week and a count of 0. All carry ``vendor_total`` and ``vendor_rows``.
     """
-    weekly = (cleaned.where(F.col("vendor_name").isNotNull())
-              .groupBy("vendor_name", iso_week(F.col("award_date")).alias("week_num"))
-              .agg(F.count_distinct("agency_name").alias("vendor_agency_count")))
-    with_vendor = cleaned.where(F.col("vendor_name").isNotNull()).join(weekly, ["vendor_name"], "inner")
-    without_vendor = cleaned.where(F.col("vendor_name").isNull()).select(
-        "*", F.lit(None).cast("int").alias("week_num"), F.lit(0).cast("long").alias("vendor_agency_count"))
-    return with_vendor.unionByName(without_vendor)
+    weekly = cleaned.groupBy("vendor_name", iso_week(F.col("award_date")).alias("week_num")).agg(
+        F.count_distinct("agency_name").alias("week_agencies"),
+        F.sum("award_amount").alias("week_total"), F.count(F.lit(1)).alias("week_rows"))
+    vendor = Window.partitionBy("vendor_name")
+    named = F.col("vendor_name").isNotNull()
+    groups = weekly.select(
+        "vendor_name", F.when(named, F.col("week_num")).alias("week_num"),
+        F.when(named, F.col("week_agencies")).otherwise(0).alias("vendor_agency_count"),
+        F.sum("week_total").over(vendor).alias("vendor_total"), F.sum("week_rows").over(vendor).alias("vendor_rows"))
+    # Awards without a vendor have one group, whatever their weeks.
+    groups = groups.where(named).unionByName(groups.where(~named).distinct())
+    return _null_safe_join(cleaned if rows is None else rows, groups, ["vendor_name"], "inner")
 
 
 def vendor_week_join_as_written(cleaned: DataFrame) -> DataFrame:
@@ -256,13 +261,10 @@ def anomaly_score_as_written(cleaned: DataFrame, spike_factor: float = SPIKE_FAC
                              inflation_factor: float = INFLATION_FACTOR) -> DataFrame:
     """Score with the literal first form of the rules: all-time agency mean, vendor-only weekly join.
 
-    The per-agency and per-vendor totals are small aggregates, so their joins
-    onto the repeated rows run as broadcast joins once adaptive execution has
-    measured them; joining them before the repetition measured slower.
+    The agency totals are joined before the weekly join repeats the rows, and
+    the vendor totals come with the weeks, so repeated rows are never shuffled.
     """
-    rows = _as_written_weekly_rows(cleaned)
-    rows = _null_safe_join(rows, agency_all_time_totals(cleaned), ["agency_name"])
-    rows = _null_safe_join(rows, vendor_totals(cleaned), ["vendor_name"])
+    rows = _as_written_weekly_rows(cleaned, _null_safe_join(cleaned, agency_all_time_totals(cleaned), ["agency_name"]))
     amount = F.col("award_amount")
     flags = score_columns(
         exceeds(amount, spike_factor, F.col("frame_total"), F.col("frame_rows")),

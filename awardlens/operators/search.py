@@ -97,14 +97,14 @@ def normalized_event_columns(award: Column, fetched_at: Column, ingested_at: Col
     ]
 
 
-def normalize_awards(pages: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def normalize_awards(pages: DataFrame, ingested_at: Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rename and default each search result into the nine-field award event (nothing dropped).
 
     ``ingested_at`` is the ingest clock; it defaults to the query's current time.
     """
     clock = F.current_timestamp() if ingested_at is None else ingested_at
     rows = unnested_results(pages)
-    return rows.select("page_id", "result_index",
+    return rows.select("page_id", "result_index", *carry,
                        *normalized_event_columns(F.col("award"), F.col("fetched_at"), clock))
 
 
@@ -136,15 +136,14 @@ def envelope_decode_events(encoded: DataFrame) -> DataFrame:
         "page_id", "result_index", *[F.col(f"e.{c}").alias(c) for c in EVENT_FIELDS])
 
 
-def search_award_dedup(pages: DataFrame, events: DataFrame) -> DataFrame:
+def search_award_dedup(pages: DataFrame) -> DataFrame:
     """One current record per award id among publishable results, with how often it was seen.
 
     The current record comes from the latest fetch, then the larger page id, then
     the earlier position; chosen with a ``max`` over an ordered struct so copies
     are reduced per task before the shuffle.
     """
-    fetched = pages.select("page_id", "fetched_at")
-    pub = publishable_filter(events).join(fetched, "page_id")
+    pub = publishable_filter(normalize_awards(pages, carry=("fetched_at",)))
     fields = ["vendor_name", "award_amount", "agency_name", "award_date", "contract_type", "naics_code"]
     best = pub.groupBy("contract_id").agg(
         F.max(F.struct(F.col("fetched_at"), F.col("page_id"), (-F.col("result_index")).alias("neg_index"),

@@ -52,13 +52,17 @@ def merge_latest(current: DataFrame, candidates: DataFrame) -> DataFrame:
     return best.select("contract_id", *[F.col(f"v.{c}").alias(c) for c in cols[1:]])
 
 
-def run_upserts(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff: _dt.date = _dt.date(2025, 7, 1)) -> str:
+def run_upserts(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff: _dt.date = _dt.date(2025, 7, 1),
+                days_per_merge: int = 30) -> str:
     """Build the table from landings before ``cutoff`` (and rows without a readable landing time),
-    then merge each later landing day in order.
+    then merge the later landing days in order.
+
+    A merge rewrites the table, so up to ``days_per_merge`` days that wait to be
+    merged share one; with 1, every day gets its own version.
 
     The raw rows are read once: each award's best version per landing day is
-    staged under ``table_dir/landings`` partitioned by landing date, so a day's
-    merge reads only that day's folder. Returns the folder of the final version.
+    staged under ``table_dir/landings`` partitioned by landing date, so a merge
+    reads only the folders of its days. Returns the folder of the final version.
     """
     staged_dir = f"{table_dir}/landings"
     per_day = merge_latest_by_day(candidate_versions(raw))
@@ -72,11 +76,12 @@ def run_upserts(spark: SparkSession, raw: DataFrame, table_dir: str, cutoff: _dt
     # One entry per landing day: the merge schedule, not the data.
     days = [r.landing_date for r in staged.where(F.col("landing_date") >= F.lit(cutoff))
             .select("landing_date").distinct().orderBy("landing_date").collect()]
-    for day in days:
+    for first in range(0, len(days), days_per_merge):
+        waiting = days[first:first + days_per_merge]
         current = spark.read.parquet(path)
         version += 1
         path = f"{table_dir}/version={version}"
-        merge_latest(current, staged.where(F.col("landing_date") == F.lit(day))).write.mode("overwrite").parquet(path)
+        merge_latest(current, staged.where(F.col("landing_date").between(waiting[0], waiting[-1]))).write.mode("overwrite").parquet(path)
     return path
 
 

@@ -269,8 +269,7 @@ def envelope_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_award_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current record per award id among publishable search results, with how often it was seen."""
-    pages = _pages(spark, tables_dir)
-    return search.search_award_dedup(pages, search.normalize_awards(pages))
+    return search.search_award_dedup(_pages(spark, tables_dir))
 
 
 def search_page_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,8 +89,7 @@ def test_encode_then_decode_is_identity(pages):
 
 
 def test_dedup_prefers_latest_fetch(pages):
-    events = search.normalize_awards(pages)
-    rows = {r.contract_id: r for r in search.search_award_dedup(pages, events).collect()}
+    rows = {r.contract_id: r for r in search.search_award_dedup(pages).collect()}
     assert rows["X1"].last_page_id == 8 and rows["X1"].award_amount == 99.0
     assert rows["X1"].pages_seen == 3
 
