@@ -1,12 +1,14 @@
 """Find and remove personal data, and the words that would give it away.
 
 Addresses and numbers (the protected entities) are found by pattern. Then the
-corpus tells which words reveal one: a word's information about an entity is
-their pointwise mutual information, ``log(N * both / (word * entity))`` over
-all documents, where ``both`` counts those with the word close to the entity.
-Divided by the entity's own information ``log(N / entity)`` it says how much of
-the entity is disclosed: 1 if the word occurs nowhere else. Words beyond a
-threshold are spans of kind ``term``. Everything is built from column functions.
+corpus tells which words reveal one. As most entities occur only once, words are
+also counted for the groups an entity belongs to: its kind, and its mail domain
+or first digits. A word's information about a group is their pointwise mutual
+information, ``log(N * both / (word * group))`` over all documents, where
+``both`` counts those with the word close to a member. Divided by the group's
+own information ``log(N / group)`` it says how much is disclosed: 1 if the word
+occurs nowhere else. Words beyond a threshold are spans of kind ``term``.
+Everything is built from column functions.
 """
 
 from __future__ import annotations
@@ -118,30 +120,51 @@ def _nearby(side: str, words: int) -> Column:
     )
 
 
-def disclosing_terms(docs: DataFrame, entities: DataFrame, words: int = 5, threshold: float = 0.8, support: int = 5) -> DataFrame:
-    """Spans of the words near an entity that disclose at least ``threshold`` of it.
+def _groups() -> Column:
+    """What an entity belongs to: itself, its mail domain or first digits, and its kind."""
+    digits = F.regexp_replace("match", "[^0-9]", "")
+    shared = (
+        F.when(F.col("kind") == "email", F.lower(F.substring_index("match", "@", -1)))
+        .when(F.col("kind") == "ip", F.substring_index("match", ".", 2))
+        .when(F.col("kind") == "card", F.left(digits, F.lit(6)))  # the issuer
+        .otherwise(F.left(digits, F.lit(4)))  # country and area
+    )
+    return F.array(F.concat_ws("=", "kind", "match"), F.concat_ws(":", F.col("kind"), shared), F.col("kind"))
+
+
+def disclosing_terms(docs: DataFrame, entities: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Spans of the words near an entity that disclose at least ``threshold`` of it or of a group it belongs to.
 
-    ``words`` on either side count as near. The counts cover all of ``docs``; a
-    pair also needs ``support`` different texts with the word near the entity,
-    so that copies of one text prove nothing.
+    ``words`` on either side count as near. The counts cover all of ``docs``.
+    What is disclosed is smoothed by ``n / (n + 1)``, where ``n`` is the number
+    of different texts with the word near a member, or of different members if
+    that is less, so that copies of one text, or one address, prove nothing
+    about a group.
     """
     near = stored(
-        entities.select("id", "digest", F.col("match").alias("entity"), F.inline(F.concat(_nearby("before", words), _nearby("behind", words))))
+        entities.select("id", "digest", "match", _groups().alias("groups"), F.inline(F.concat(_nearby("before", words), _nearby("behind", words))))
         .where("word != ''")
         .withColumns({"end": F.col("start") + F.char_length("word"), "end_byte": F.col("start_byte") + F.octet_length("word"), "word": F.lower("word")}),
         "words-near-entities",
     )
     holding = F.count_distinct(F.struct("id", "digest"))
-    holders = entities.groupBy(F.col("match").alias("entity")).agg(holding.alias("n_entity"))
-    pairs = near.groupBy("word", "entity").agg(holding.alias("both"), F.count_distinct("digest").alias("texts")).where(F.col("texts") >= support)
-    pairs = stored(pairs.join(holders, "entity"), "word-entity-pairs")
+    holders = entities.select("id", "digest", F.explode(_groups()).alias("group")).groupBy("group").agg(holding.alias("n_group"))
+    texts, members = F.count_distinct("digest"), F.count_distinct("match")
+    seen = F.when(F.col("group").contains("="), texts).otherwise(F.least(texts, members))
+    pairs = near.select("id", "digest", "match", "word", F.explode("groups").alias("group")).groupBy("word", "group")
+    pairs = pairs.agg(holding.alias("both"), seen.alias("n")).withColumn("certain", F.col("n") / (F.col("n") + 1))
+    # No word discloses more than all of a group, so the others cannot reach the threshold.
+    pairs = stored(pairs.where(F.col("certain") >= threshold), "word-group-pairs")
+    pairs = stored(pairs.join(holders, "group"), "word-group-counts")
     in_text = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     counts = docs.select(F.explode(in_text).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
     total = docs.count()
-    information = F.log(total * F.col("both") / (F.col("n_word") * F.col("n_entity")))
-    revealing = pairs.join(counts, "word").where((F.col("n_entity") < total) & (information >= threshold * F.log(total / F.col("n_entity"))))
+    information = F.log(total * F.col("both") / (F.col("n_word") * F.col("n_group")))
+    enough = F.col("certain") * information >= threshold * F.log(total / F.col("n_group"))
+    revealing = pairs.join(counts, "word").where((F.col("n_group") < total) & enough)
     return (
-        near.join(revealing.select("word", "entity"), ["word", "entity"])
+        near.withColumn("group", F.explode("groups"))
+        .join(revealing.select("word", "group"), ["word", "group"])
         .select("id", "digest", F.lit("term").alias("kind"), "start", "end", "start_byte", "end_byte")
         .distinct()
     )

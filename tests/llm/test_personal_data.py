@@ -56,6 +56,17 @@ def test_words_that_disclose_an_entity(spark):
         assert terms == ({"agent", "zorblat"} if "zorblat" in texts[r.doc_id] else set())
 
 
+def test_words_that_disclose_addresses_seen_once(spark):
+    # Made-up people and firms: every address and number occurs once, "vextrin" only near those of one firm.
+    texts = [f"on day{i} please write to the vextrin desk at p{i}@vextrin-mail.org for file {i}" for i in range(12)]
+    texts += [f"on day{i} please write to the {'abcdefghijkl'[i] * 4} desk at p{i}@other{i}.org for file {i}" for i in range(12)]
+    texts += [f"on day please write to the office desk at noon for file number {i} a" for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.find_personal_data(df).collect():
+        terms = {texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "term"}
+        assert terms == ({"vextrin"} if r.doc_id < 12 else set())
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     assert personal_data.find_personal_data(spark.createDataFrame([], schema)).count() == 0
