@@ -7,7 +7,8 @@ or first digits. A word's information about a group is their pointwise mutual
 information, ``log(N * both / (word * group))`` over all documents, where
 ``both`` counts those with the word close to a member. Divided by the group's
 own information ``log(N / group)`` it says how much is disclosed: 1 if the word
-occurs nowhere else. Words beyond a threshold are spans of kind ``term``.
+occurs nowhere else. Words beyond a threshold are spans of kind ``term``
+wherever they stand in a document that holds a member.
 Everything is built from column functions.
 """
 
@@ -52,6 +53,11 @@ def _valid(kind: Column, match: Column) -> Column:
     )
 
 
+def _whole_words(context: Column, outermost: str) -> Column:
+    """``context`` without the outermost word if that may go on beyond it."""
+    return F.when(F.char_length(context) > _CONTEXT, F.regexp_replace(context, outermost, "")).otherwise(context)
+
+
 def _matches(text: Column, kind: str) -> Column:
     """Each match with the lengths of the gap before it and the nearest text on both sides."""
     matches = F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
@@ -65,8 +71,8 @@ def _matches(text: Column, kind: str) -> Column:
                 match.alias("match"),
                 F.char_length(gaps[i]).cast("long").alias("gap_chars"),
                 F.octet_length(gaps[i]).cast("long").alias("gap_bytes"),
-                F.right(gaps[i], F.lit(_CONTEXT)).alias("before"),
-                F.left(gaps[i + 1], F.lit(_CONTEXT)).alias("behind"),
+                _whole_words(F.right(gaps[i], F.lit(_CONTEXT + 1)), r"^\S+").alias("before"),
+                _whole_words(F.left(gaps[i + 1], F.lit(_CONTEXT + 1)), r"\S+$").alias("behind"),
             ),
         ),
     )
@@ -94,30 +100,13 @@ def entity_spans(docs: DataFrame) -> DataFrame:
 
 
 def _nearby(side: str, words: int) -> Column:
-    """Up to ``words`` words of letters on one side of an entity, with their places in the text."""
-    text = F.col(side)
-
-    def placed(tokens: Column) -> Column:
-        def before(i: Column, length) -> Column:
-            return F.aggregate(F.slice(tokens, 1, i), F.lit(0), lambda n, t: n + length(t) + 1)
-
-        # The outermost tokens may be cut or joined to the entity.
-        inner = F.slice(
-            F.transform(tokens, lambda t, i: F.struct(t.alias("token"), before(i, F.char_length).alias("at"), before(i, F.octet_length).alias("at_byte"))),
-            2,
-            F.greatest(F.size(tokens) - 2, F.lit(0)),
-        )
-        return F.slice(F.reverse(inner) if side == "before" else inner, 1, words)
-
-    at, at_byte = F.col("end"), F.col("end_byte")
-    if side == "before":
-        at, at_byte = F.col("start") - F.char_length(text), F.col("start_byte") - F.octet_length(text)
-    return F.transform(
-        let(F.split(text, " "), placed),
-        lambda t: F.struct(
-            F.regexp_extract(t["token"], r"^(\p{L}+)[.,;:!?]*$", 1).alias("word"), (at + t["at"]).alias("start"), (at_byte + t["at_byte"]).alias("start_byte")
-        ),
-    )
+    """The words of letters among the ``words`` nearest on one side of an entity, in lower case."""
+    # Letters that touch those of the entity are part of a longer word.
+    inner, cut = (r"^\p{L}", r"\p{L}+$") if side == "before" else (r"\p{L}$", r"^\p{L}+")
+    text = F.when(F.col("match").rlike(inner), F.regexp_replace(side, cut, "")).otherwise(F.col(side))
+    tokens = F.filter(F.split(text, r"(?U)\s+"), lambda t: t != "")
+    nearest = F.slice(F.reverse(tokens) if side == "before" else tokens, 1, words)
+    return F.transform(nearest, lambda t: F.lower(F.regexp_extract(t, r"^\p{P}*(\p{L}+)\p{P}*$", 1)))
 
 
 def _groups() -> Column:
@@ -133,22 +122,24 @@ def _groups() -> Column:
 
 
 def disclosing_terms(docs: DataFrame, entities: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Spans of the words near an entity that disclose at least ``threshold`` of it or of a group it belongs to.
+    """Spans of the words that disclose at least ``threshold`` of an entity in the same text, or of a group it belongs to.
 
-    ``words`` on either side count as near. The counts cover all of ``docs``.
+    Words are judged by how often they are near: among the ``words`` next ones on
+    either side. Those that disclose are marked wherever they stand in the text.
+    The counts cover all of ``docs``.
     What is disclosed is smoothed by ``n / (n + 1)``, where ``n`` is the number
     of different texts with the word near a member, or of different members if
     that is less, so that copies of one text, or one address, prove nothing
     about a group.
     """
     near = stored(
-        entities.select("id", "digest", "match", _groups().alias("groups"), F.inline(F.concat(_nearby("before", words), _nearby("behind", words))))
-        .where("word != ''")
-        .withColumns({"end": F.col("start") + F.char_length("word"), "end_byte": F.col("start_byte") + F.octet_length("word"), "word": F.lower("word")}),
+        entities.select("id", "digest", "match", _groups().alias("groups"), F.explode(F.concat(_nearby("before", words), _nearby("behind", words))).alias("word"))
+        .where("word != ''"),
         "words-near-entities",
     )
     holding = F.count_distinct(F.struct("id", "digest"))
-    holders = entities.select("id", "digest", F.explode(_groups()).alias("group")).groupBy("group").agg(holding.alias("n_group"))
+    held = entities.select("id", "digest", F.explode(_groups()).alias("group"))
+    holders = held.groupBy("group").agg(holding.alias("n_group"))
     texts, members = F.count_distinct("digest"), F.count_distinct("match")
     seen = F.when(F.col("group").contains("="), texts).otherwise(F.least(texts, members))
     pairs = near.select("id", "digest", "match", "word", F.explode("groups").alias("group")).groupBy("word", "group")
@@ -162,11 +153,36 @@ def disclosing_terms(docs: DataFrame, entities: DataFrame, words: int = 5, thres
     information = F.log(total * F.col("both") / (F.col("n_word") * F.col("n_group")))
     enough = F.col("certain") * information >= threshold * F.log(total / F.col("n_group"))
     revealing = pairs.join(counts, "word").where((F.col("n_group") < total) & enough)
+    by_group = stored(revealing.groupBy("group").agg(F.collect_list("word").alias("words")), "disclosing-words")
+    by_text = held.distinct().join(by_group, "group").groupBy("id", "digest").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"))
+    return _occurrences(docs, stored(by_text, "words-to-find"))
+
+
+def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every place of the ``words`` of ``wanted`` (id, digest, words) in the text with that id and digest."""
+    present = F.array_intersect("words", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("present", "|"), F.lit(r")(?!\p{L})"))
+    texts = _joined(docs, wanted, "inner").withColumn("present", present).where(F.size("present") > 0).withColumn("pattern", pattern)
+
+    def sizes(gaps: Column) -> Column:
+        found = F.regexp_extract_all("text", F.col("pattern"), F.lit(0))
+        return F.transform(
+            found,
+            lambda word, i: F.struct(
+                i.alias("place"),
+                F.char_length(word).alias("chars"),
+                F.octet_length(word).alias("bytes"),
+                (F.char_length(gaps[i]) + F.char_length(word)).cast("long").alias("step"),
+                (F.octet_length(gaps[i]) + F.octet_length(word)).cast("long").alias("step_bytes"),
+            ),
+        )
+
+    so_far = Window.partitionBy("id", "digest").orderBy("place")
     return (
-        near.withColumn("group", F.explode("groups"))
-        .join(revealing.select("word", "group"), ["word", "group"])
-        .select("id", "digest", F.lit("term").alias("kind"), "start", "end", "start_byte", "end_byte")
-        .distinct()
+        texts.select("id", "digest", F.inline(let(F.split("text", F.col("pattern")), sizes)))
+        .dropDuplicates(["id", "digest", "place"])
+        .withColumns({"end": F.sum("step").over(so_far), "end_byte": F.sum("step_bytes").over(so_far)})
+        .select("id", "digest", F.lit("term").alias("kind"), (F.col("end") - F.col("chars")).alias("start"), "end", (F.col("end_byte") - F.col("bytes")).alias("start_byte"), "end_byte")
     )
 
 
@@ -180,14 +196,19 @@ def all_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", **terms)
     docs = _with_digest(docs, id, text)
     entities = stored(entity_spans(docs), "entities")
     columns = ["id", "digest", "kind", "start", "end", "start_byte", "end_byte"]
-    return stored(entities.select(columns).unionByName(disclosing_terms(docs, entities, **terms).select(columns)), "spans")
+    spans = entities.select(columns).unionByName(disclosing_terms(docs, entities, **terms).select(columns))
+    # Words inside an address are removed with it.
+    is_term = F.col("kind") == "term"
+    earlier = Window.partitionBy("id", "digest").orderBy("start", is_term).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covered = F.coalesce(F.max(F.when(~is_term, F.col("end"))).over(earlier), F.lit(0))
+    return stored(spans.withColumn("covered", covered).where(~is_term | (F.col("end") > F.col("covered"))).select(columns), "spans")
 
 
-def _joined(docs: DataFrame, found: DataFrame) -> DataFrame:
+def _joined(docs: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
     """``docs`` (id, digest, ...) with what was found for the same id and text."""
     found = found.withColumnsRenamed({"id": "found_id", "digest": "found_digest"})
     same = (F.col("digest") == F.col("found_digest")) & F.col("id").eqNullSafe(F.col("found_id"))
-    return docs.join(found, same, "left").drop("found_id", "found_digest")
+    return docs.join(found, same, how).drop("found_id", "found_digest")
 
 
 def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text", **terms) -> DataFrame:

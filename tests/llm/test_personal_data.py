@@ -67,6 +67,17 @@ def test_words_that_disclose_addresses_seen_once(spark):
         assert terms == ({"vextrin"} if r.doc_id < 12 else set())
 
 
+def test_disclosing_words_go_everywhere_in_the_text(spark):
+    # Made-up people: "Zorblat" stands next to the address, at a line's end, and again far away.
+    far = "and then the usual long story goes on " * 5
+    texts = [f"é Zorblat,\nz@zorblat.org\n{i} {far}until ZORBLAT left; zorblats stayed" for i in range(12)]
+    texts += [f"é {far}until he left; zorblats stayed {i}" for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.redact(df).collect():
+        i = r.doc_id
+        assert r.text == (f"é [REMOVED],\n[EMAIL]\n{i} {far}until [REMOVED] left; zorblats stayed" if i < 12 else texts[i])
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string"
     assert personal_data.find_personal_data(spark.createDataFrame([], schema)).count() == 0
