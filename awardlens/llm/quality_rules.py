@@ -79,9 +79,10 @@ def _features() -> list[Column]:
 # Spread that every statistic has at least: most documents have no symbol or
 # repetition at all, which must not make the first one an outlier.
 FLOORS = np.array([0.5, 0.1, 0.06, 0.1, 0.12])
-SHARE = 0.75
-# A normal cloud in 5 dimensions is this much wider than its closest 75 %.
-WIDENED = 1.41
+# With half of the documents, junk must be the majority to shape the estimate.
+SHARE = 0.5
+# A normal cloud in 5 dimensions is this much wider than its closest half.
+WIDENED = 1.92
 _MODEL = "lang string, source string, centre array<double>, inverse array<double>"
 _PAIRS = [(i, j) for i in range(len(FLOORS)) for j in range(i + 1)]
 
@@ -113,7 +114,7 @@ def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def covariance_models(features: DataFrame, steps: int = 8) -> DataFrame:
     """Robust centre and inverse covariance for each (lang, source) of ``features``.
 
-    Starts from the medians, then takes ``steps`` times the closest 75 % of all
+    Starts from the medians, then takes ``steps`` times the closest half of all
     documents of a group and estimates again. Only sums and quantile sketches
     are gathered by group, so a group of any size is spread over all tasks.
     """

@@ -42,6 +42,15 @@ def test_outliers_go_and_normal_documents_stay(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(good)))
 
 
+def test_a_source_with_much_junk(spark):
+    rng = random.Random(6)
+    good, bad = corpus(rng)
+    good, bad = good[:180], [" | ".join(w + "***" for w in rng.choices(bad[0].split(" | "), k=rng.randrange(30, 400))) for _ in range(120)]
+    df = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(good + bad)], "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality_rules.keep_good(df).collect()}
+    assert kept == set(range(len(good)))
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, source string"
     assert quality_rules.keep_good(spark.createDataFrame([], schema)).count() == 0
