@@ -1,6 +1,6 @@
 """Drop low-quality documents: fixed rules first, then robust multivariate outliers.
 
-Each language and source gets its own picture of a normal document: the centre
+Each language and source with enough documents gets its own picture of a normal document: the centre
 and spread of its statistics by the minimum covariance determinant, found by
 repeatedly keeping the share of documents closest to the centre and estimating
 again from those. Documents too far away by Mahalanobis distance are rejected.
@@ -83,7 +83,7 @@ FLOORS = np.array([0.5, 0.1, 0.06, 0.1, 0.12])
 SHARE = 0.5
 # A normal cloud in 5 dimensions is this much wider than its closest half.
 WIDENED = 1.92
-_MODEL = "lang string, source string, centre array<double>, inverse array<double>"
+_MODEL = "group string, centre array<double>, inverse array<double>"
 _PAIRS = [(i, j) for i in range(len(FLOORS)) for j in range(i + 1)]
 
 
@@ -107,29 +107,29 @@ def _estimated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres.append(centre.tolist())
             inverses.append([inverse[i, j] for i, j in _PAIRS])
         kind = pa.list_(pa.float64())
-        columns = [batch.column("lang"), batch.column("source"), pa.array(centres, kind), pa.array(inverses, kind)]
-        yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "centre", "inverse"])
+        columns = [batch.column("group"), pa.array(centres, kind), pa.array(inverses, kind)]
+        yield pa.RecordBatch.from_arrays(columns, ["group", "centre", "inverse"])
 
 
 def covariance_models(features: DataFrame, steps: int = 8) -> DataFrame:
-    """Robust centre and inverse covariance for each (lang, source) of ``features``.
+    """Robust centre and inverse covariance for each ``group`` of ``features``.
 
     Starts from the medians, then takes ``steps`` times the closest half of all
     documents of a group and estimates again. Only sums and quantile sketches
     are gathered by group, so a group of any size is spread over all tasks.
     """
-    group = ["lang", "source"]
     size = range(len(FLOORS))
     medians = F.array(*(F.percentile_approx(F.col("features")[i], 0.5, 1000) for i in size))
     loose = [float(1 / (4 * FLOORS[i]) ** 2) if i == j else 0.0 for i, j in _PAIRS]
-    models = stored(features.groupBy(group).agg(medians.alias("centre")).withColumn("inverse", F.array(*map(F.lit, loose))), "quality-models")
+    models = stored(features.groupBy("group").agg(medians.alias("centre")).withColumn("inverse", F.array(*map(F.lit, loose))), "quality-models")
     for _ in range(steps):
-        placed = features.join(models, group).select(*group, "features", _distance().alias("distance"))
-        reach = placed.groupBy(group).agg(F.percentile_approx("distance", SHARE, 10000).alias("reach"))
+        reach = features.join(models, "group").groupBy("group").agg(F.percentile_approx(_distance(), SHARE, 10000).alias("reach"))
+        # Stored, so that its size is known and a large group need not meet in one task.
+        reaching = stored(models.join(reach, "group"), "quality-reach")
         sums = (
-            placed.join(reach, group)
-            .where("distance <= reach")
-            .groupBy(group)
+            features.join(reaching, "group")
+            .where(_distance() <= F.col("reach"))
+            .groupBy("group")
             .agg(
                 F.count("*").alias("n"),
                 F.array(*(F.sum(F.col("features")[i]) for i in size)).alias("sums"),
@@ -148,8 +148,9 @@ def quality_verdicts(
     A document is dropped if it has under 10 words, if over 20 % of its words
     are in repeated runs of five, or if its squared distance exceeds ``limit``
     (49 is seven standard deviations). Sources with under ``least`` documents in a
-    language are judged together; if those are too few as well, the distance is
-    null and only the fixed rules count. Null texts have no words; null
+    language are judged by what is normal in the whole language, and languages
+    with so few by what is normal in all documents. Only if the whole table has
+    fewer is the distance null, and the fixed rules decide alone. Null texts have no words; null
     languages and sources are groups of their own. Repeated rows count as often
     as they come; an empty table gives no rows.
     """
@@ -163,15 +164,25 @@ def quality_verdicts(
     )
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema if f.name != "text"]
     counted = stored(plain.mapInArrow(_counted, ", ".join([*fields, *(f"{c} long" for c in COUNTS)])), "text-counts")
-    sizes = counted.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    pooled = sizes.select("lang", "source", F.when(F.col("n") >= least, F.col("source")).alias("own"), "n")
-    rest = pooled.where("own is null").groupBy("lang").agg(F.sum("n").alias("n_rest"))
-    groups = pooled.join(rest, "lang", "left").select("lang", "source", F.coalesce("own", F.when(F.col("n_rest") >= least, "(others)")).alias("group"))
-    grouped = counted.join(groups, ["lang", "source"]).drop("source").withColumnRenamed("group", "source").withColumn("features", F.array(*_features()))
-    models = covariance_models(grouped.where("source is not null").select("lang", "source", "features"))
+    sizes = stored(counted.groupBy("lang", "source").agg(F.count("*").alias("n")), "source-sizes")
+    langs = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least_source"))
+    total = sizes.agg(F.sum("n").alias("n_all"))
+    fewest = langs.agg(F.min("n_lang").alias("least_lang"))
+    own, whole_lang, everything = F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]")
+    many, many_in_lang, many_in_all = F.col("n") >= least, F.col("n_lang") >= least, F.col("n_all") >= least
+    # The group that judges a source's documents, and all groups whose model they help to estimate.
+    judge = F.when(many, own).when(many_in_lang, whole_lang).when(many_in_all, everything)
+    helps = F.array(
+        F.when(many, own),
+        F.when(many_in_lang & (F.col("least_source") < least), whole_lang),
+        F.when(many_in_all & (F.col("least_lang") < least), everything),
+    )
+    groups = sizes.join(langs, "lang").crossJoin(total).crossJoin(fewest).select("lang", "source", judge.alias("group"), F.array_compact(helps).alias("helps"))
+    grouped = counted.join(stored(groups, "quality-groups"), ["lang", "source"]).withColumn("features", F.array(*_features()))
+    models = covariance_models(grouped.select(F.explode("helps").alias("group"), "features"))
     failed = base_failed()
     return (
-        grouped.join(models, ["lang", "source"], "left")
+        grouped.join(models, "group", "left")
         .select("id", "digest", *COUNTS, failed.alias("base_failed"), _distance().alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= limit))
         .withColumnRenamed("id", id)

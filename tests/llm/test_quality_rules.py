@@ -51,6 +51,14 @@ def test_a_source_with_much_junk(spark):
     assert kept == set(range(len(good)))
 
 
+def test_rare_sources_and_languages_are_judged_too(spark):
+    good, bad = corpus(random.Random(7))
+    rare = [("en", "rare"), ("xx", "a"), (None, None)]
+    rows = [(i, t, "en", "a") for i, t in enumerate(good)] + [(1000 + i, t, *rare[i % 3]) for i, t in enumerate(good[:9] + bad[:9])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.keep_good(df).collect()} == {*range(len(good)), *range(1000, 1009)}
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, source string"
     assert quality_rules.keep_good(spark.createDataFrame([], schema)).count() == 0
