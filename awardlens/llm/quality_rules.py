@@ -141,13 +141,14 @@ def covariance_models(features: DataFrame, steps: int = 8) -> DataFrame:
 
 
 def quality_verdicts(
-    docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source", limit: float = 49.0, least: int = 50
+    docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source", limit: float = 40.0, least: int = 50
 ) -> DataFrame:
     """Each row's id, text digest, ``COUNTS``, ``base_failed``, ``distance`` and ``kept``.
 
     A document is dropped if it has under 10 words, if over 20 % of its words
     are in repeated runs of five, or if its squared distance exceeds ``limit``
-    (49 is seven standard deviations). Sources with under ``least`` documents in a
+    (40 is the strictest of those tried that kept every good document of a labelled
+    sample). Sources with under ``least`` documents in a
     language are judged by what is normal in the whole language, and languages
     with so few by what is normal in all documents. Only if the whole table has
     fewer is the distance null, and the fixed rules decide alone. Null texts have no words; null
