@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.llm import decontamination, packing, quality_rules, repeated_spans, simhash, token_counts, url_filter
+from awardlens.llm import decontamination, ngram_join, packing, quality_rules, repeated_spans, simhash, token_counts, url_filter
 from awardlens.llm import personal_data as personal_data_operator
 from awardlens.sources.tables import read_table
 
@@ -78,3 +78,8 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur more than once."""
     return repeated_spans.without_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of four-word runs and its group of documents that share at least 85 % of them."""
+    return ngram_join.similar_texts(read_table(spark, tables_dir, "documents"))
