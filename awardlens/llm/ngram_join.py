@@ -3,9 +3,9 @@
 Put all n-grams in one order, common ones last. Two sets whose Jaccard
 similarity reaches the limit then share an n-gram within their first few, the
 prefixes. Texts of equal prefix and size form one group, so the index of
-prefixes holds each group once: groups are compared by size and by where the
-shared n-gram stands, and only what remains is expanded to its members, whose
-whole sets are compared.
+prefixes holds each group once: groups are compared by size, by where the
+shared n-gram stands and by how much their prefixes share, and only what remains
+is expanded to its members, whose whole sets are compared.
 
 Groups of connected texts are wanted, not all links. So an entry of the index
 first links its groups to one of them; a pair that such links already connect
@@ -129,20 +129,38 @@ def _may_reach(percent: int) -> Column:
     return close & ((100 + percent) * left >= percent * (a + b))
 
 
+def _with_both(pairs: DataFrame, table: DataFrame, key: str, *columns: str) -> DataFrame:
+    """``pairs`` (a, b) with ``columns`` of both rows of ``table``, as a_... and b_..."""
+    for side in "ab":
+        pairs = pairs.join(table.select(F.col(key).alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+    return pairs
+
+
+def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Those of the group pairs (a, b) whose prefixes share enough, whatever the rest of their sets holds."""
+    behind = F.greatest(F.col("a_n") - F.size("a_prefix"), F.col("b_n") - F.size("b_prefix"))
+    most = F.size(F.array_intersect("a_prefix", "b_prefix")) + behind
+    both = _with_both(pairs, prefixes, "group", "n", "prefix")
+    return both.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
+
+
 class _Texts:
     """Distinct n-gram sets, named by their smallest id, and what is known to connect them."""
 
-    def __init__(self, sets: DataFrame, percent: int):
-        self._sets, self._percent = sets, percent
+    def __init__(self, rows: DataFrame, words_per_shingle: int, percent: int):
+        self._rows, self._set, self._percent = rows, _set_column(words_per_shingle), percent
         self._links: DataFrame | None = None
         self.component: DataFrame | None = None
 
     def compare(self, pairs: DataFrame) -> None:
         """Link those of ``pairs`` (a, b) that are similar."""
-        a, b = (self._sets.select(F.col("node").alias(side), F.col("grams").alias(f"{side}_grams")) for side in "ab")
-        both = F.size(F.array_intersect("a_grams", "b_grams"))
-        either = F.size("a_grams") + F.size("b_grams") - both
-        similar = pairs.join(a, "a").join(b, "b").where(100 * both >= self._percent * either).select("a", "b")
+        pairs = stored(pairs, "text-pairs")
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sets = self._rows.join(nodes, "id", "left_semi").select("id", self._set("text").alias("grams"))
+        sets = stored(sets.where(F.size("grams") > 0), "compared-sets")
+        shared = F.size(F.array_intersect("a_grams", "b_grams"))
+        either = F.size("a_grams") + F.size("b_grams") - shared
+        similar = _with_both(pairs, sets, "id", "grams").where(100 * shared >= self._percent * either).select("a", "b")
         links = stored(similar, "similar-texts")
         self._links = links if self._links is None else self._links.unionByName(links)
         self.component = connected_components(self._links)
@@ -154,10 +172,11 @@ class _Texts:
         return members.join(self.component, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _connect(texts: _Texts, index: DataFrame, members: DataFrame, percent: int, rounds: int) -> None:
+def _connect(texts: _Texts, index: DataFrame, prefixes: DataFrame, members: DataFrame, percent: int, rounds: int) -> None:
     """Find links until every pair that shares an entry of ``index`` is connected or compared.
 
-    ``index`` has rows (gram, place, n, group), ``members`` rows (group, node).
+    ``index`` has rows (gram, place, n, group), ``prefixes`` rows (group, n,
+    prefix) and ``members`` rows (group, node).
     """
     for round_no in range(rounds + 1):
         labelled = texts.labelled(members)
@@ -177,6 +196,7 @@ def _connect(texts: _Texts, index: DataFrame, members: DataFrame, percent: int,
             pivot = entries.where("least = main").groupBy("gram").agg(F.min(F.struct(order.alias("order"), row.alias("b"))).alias("pivot"))
             met = open_rows.join(pivot.select("gram", "pivot.b"), "gram").where(_may_reach(percent))
             pairs = met.select(F.col("a.group").alias("a"), F.col("b.group").alias("b")).where("a != b").distinct()
+            pairs = _promising(pairs, prefixes, percent)
             if not round_no:
                 pairs = pairs.unionByName(members.where("node != group").select(F.col("group").alias("a"), F.col("node").alias("b")))
             texts.compare(pairs)
@@ -185,6 +205,7 @@ def _connect(texts: _Texts, index: DataFrame, members: DataFrame, percent: int,
         apart = (F.col("a.least") != F.col("b.least")) | (F.col("a.most") != F.col("b.most")) | (F.col("a.least") != F.col("a.most"))
         once = F.col("b.settled") | (F.col("a.group") < F.col("b.group"))
         pairs = met.where(apart & once & (F.col("a.group") != F.col("b.group"))).select(F.col("a.group").alias("a"), F.col("b.group").alias("b")).distinct()
+        pairs = _promising(pairs, prefixes, percent)
         # Members of one group that are still apart.
         mixed = groups.where("least != most").select(F.col("group").alias("a"), F.col("group").alias("b"))
         a, b = (labelled.select(F.col("group").alias(s), F.col("node").alias(f"{s}_node"), F.col("component").alias(f"{s}_component")) for s in "ab")
@@ -230,10 +251,8 @@ def similar_texts(
     members = distinct.join(grouped.select(*same_prefix, "group"), same_prefix).join(met, "group", "left_semi").select("group", "node").distinct()
     members = stored(members, "group-members")
 
-    wanted = rows.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-    sets = wanted.select(F.col("id").alias("node"), _set_column(words_per_shingle)("text").alias("grams")).where(F.size("grams") > 0)
-    texts = _Texts(stored(sets, "candidate-sets"), percent)
-    _connect(texts, index, members, percent, rounds)
+    texts = _Texts(rows, words_per_shingle, percent)
+    _connect(texts, index, grouped.select("group", "n", "prefix"), members, percent, rounds)
 
     least = distinct.select(*same_set, "node")
     labelled = texts.labelled(least).drop("node")
