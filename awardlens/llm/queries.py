@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.llm import decontamination, ngram_join, packing, quality_rules, repeated_spans, simhash, token_counts, url_filter
+from awardlens.llm import decontamination, ngram_join, packing, quality_rules, repeated_spans, simhash, target_sampling, token_counts, url_filter
 from awardlens.llm import personal_data as personal_data_operator
 from awardlens.sources.tables import read_table
 
@@ -83,3 +83,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's number of four-word runs and its group of documents that share at least 85 % of them."""
     return ngram_join.similar_texts(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts; 5 % of those with 20 words or more are drawn by it."""
+    return target_sampling.draw_like_target(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
