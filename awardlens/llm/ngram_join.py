@@ -16,17 +16,17 @@ n-grams are.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from awardlens.llm.components import connected_components
 from awardlens.llm.storage import stored
+from awardlens.llm.token_counts import byte_batches
 
 _BLANK = re.compile(rb"\s")
 _BLOCK = 1 << 20
@@ -92,33 +92,34 @@ def _digest(values: np.ndarray) -> list[int]:
     return np.frombuffer(xxhash.xxh3_128_digest(values.tobytes()), np.int64).tolist()
 
 
-def _profile_column(size: int, percent: int, table):
-    """An Arrow function giving each text's number of n-grams, digests of its set and prefix, and the prefix."""
-    bits = np.uint64(64 - (len(table.value) - 1).bit_length())
+def _each_set(rows: DataFrame, size: int, schema: str, columns: Callable[[np.ndarray], tuple]) -> DataFrame:
+    """Rows (id, ...) with what ``columns`` makes of each text's n-grams, in small batches."""
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in byte_batches(batch.column(1)):
+                found = zip(*(columns(shingle_set(text.as_py(), size)) for text in texts))
+                ids = batch.column(0).slice(start, len(texts))
+                start += len(texts)
+                yield pa.RecordBatch.from_arrays([ids, *(pa.array(c) for c in found)], names)
 
-    @arrow_udf("struct<n:long,low:long,high:long,prefix_low:long,prefix_high:long,prefix:array<long>>")
-    def profile(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts:
-            grams = shingle_set(text.as_py(), size)
-            n = len(grams)
-            length = n + 1 + (-percent * n) // 100 if n else 0
-            order = np.argsort(table.value[grams >> bits], kind="stable")  # equally common ones by their hash
-            prefix = grams[order[:length]].view(np.int64)
-            rows.append((n, *_digest(grams), *_digest(prefix), prefix))
-        names = ["n", "low", "high", "prefix_low", "prefix_high"]
-        columns = [pa.array([r[i] for r in rows], pa.int64()) for i in range(5)]
-        return pa.StructArray.from_arrays([*columns, pa.array([r[5] for r in rows], pa.list_(pa.int64()))], [*names, "prefix"])
+    names = [field.split()[0] for field in schema.split(", ")]
+    return rows.select("id", "text").mapInArrow(described, schema)
 
-    return profile
 
+def _with_prefixes(rows: DataFrame, size: int, percent: int, table) -> DataFrame:
+    """Each text's number of n-grams, digests of its set and prefix, and the prefix."""
+    bits = np.uint64(64 - (len(table.value) - 1).bit_length())
 
-def _set_column(size: int):
-    @arrow_udf("array<long>")
-    def grams(texts: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(t.as_py(), size).view(np.int64) for t in texts], pa.list_(pa.int64()))
+    def profile(grams: np.ndarray) -> tuple:
+        n = len(grams)
+        length = n + 1 + (-percent * n) // 100 if n else 0
+        order = np.argsort(table.value[grams >> bits], kind="stable")  # equally common ones by their hash
+        prefix = grams[order[:length]].view(np.int64)
+        return n, *_digest(grams), *_digest(prefix), prefix
 
-    return grams
+    return _each_set(rows, size, "id long, n long, low long, high long, prefix_low long, prefix_high long, prefix array<long>", profile)
 
 
 def _may_reach(percent: int) -> Column:
@@ -148,19 +149,20 @@ class _Texts:
     """Distinct n-gram sets, named by their smallest id, and what is known to connect them."""
 
     def __init__(self, rows: DataFrame, words_per_shingle: int, percent: int):
-        self._rows, self._set, self._percent = rows, _set_column(words_per_shingle), percent
+        self._rows, self._size, self._percent = rows, words_per_shingle, percent
+        self._sets = stored(rows.sparkSession.createDataFrame([], "id long, grams array<long>"), "compared-sets")
         self._links: DataFrame | None = None
         self.component: DataFrame | None = None
 
     def compare(self, pairs: DataFrame) -> None:
         """Link those of ``pairs`` (a, b) that are similar."""
         pairs = stored(pairs, "text-pairs")
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        sets = self._rows.join(nodes, "id", "left_semi").select("id", self._set("text").alias("grams"))
-        sets = stored(sets.where(F.size("grams") > 0), "compared-sets")
+        new = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(self._sets.select("id"), "id", "left_anti")
+        grams = _each_set(self._rows.join(new, "id", "left_semi"), self._size, "id long, grams array<long>", lambda grams: (grams.view(np.int64),))
+        self._sets = self._sets.unionByName(stored(grams.where(F.size("grams") > 0), "compared-sets"))
         shared = F.size(F.array_intersect("a_grams", "b_grams"))
         either = F.size("a_grams") + F.size("b_grams") - shared
-        similar = _with_both(pairs, sets, "id", "grams").where(100 * shared >= self._percent * either).select("a", "b")
+        similar = _with_both(pairs, self._sets, "id", "grams").where(100 * shared >= self._percent * either).select("a", "b")
         links = stored(similar, "similar-texts")
         self._links = links if self._links is None else self._links.unionByName(links)
         self.component = connected_components(self._links)
@@ -236,7 +238,7 @@ def similar_texts(
     spark = df.sparkSession
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     table = spark.sparkContext.broadcast(_commonness(rows.select("text"), words_per_shingle, table_bits))
-    profiled = stored(rows.select("id", _profile_column(words_per_shingle, percent, table)("text").alias("p")).select("id", "p.*"), "prefixes")
+    profiled = stored(_with_prefixes(rows, words_per_shingle, percent, table), "prefixes")
 
     named = profiled.where("n > 0 and id is not null")
     same_set, same_prefix = ["n", "low", "high"], ["n", "prefix_low", "prefix_high"]
