@@ -13,9 +13,10 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from awardlens.functions import is_decimal_numeral
-from awardlens.functions.json_text import exact_numbers, json_object
+from awardlens.functions.json_text import as_written, computed_once, json_object, strict_object
 from awardlens.operators.cleaning import CLEAN_AWARDS_SQL
 from awardlens.schemas import EVENT_FIELDS
 
@@ -34,23 +35,23 @@ SERVICE_FIELDS = {
 EVENT_SOURCE = "public-award-search"
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-RESPONSE_SCHEMA = "struct<results: array<string>>"
+RESPONSE_SCHEMA = StructType([StructField("results", ArrayType(StringType()))])
 
 
 def _results(body: Column) -> Column:
-    """The body's ``results`` as an array of element JSON texts; null unless the body is a
+    """The body's ``results`` as an array of element JSON texts (numbers marked); null unless the body is a
     JSON object whose ``results`` is an array."""
-    return F.when(json_object(body).isNotNull(), F.from_json(exact_numbers(body), RESPONSE_SCHEMA)["results"])
+    return strict_object(body, RESPONSE_SCHEMA)["fields"]["results"]
 
 
 def _element(text: Column) -> Column:
-    return F.from_json(text, "map<string,string>")
+    return F.transform_values(F.from_json(text, "map<string,string>"), lambda _, value: as_written(value))
 
 
 def unnested_results(pages: DataFrame) -> DataFrame:
     """One row per element of ``results`` with its 0-based ``result_index`` and the element as a map."""
-    return (pages.select("page_id", "fetched_at", F.posexplode(_results(F.col("body"))).alias("result_index", "text"))
-            .select("page_id", "fetched_at", "result_index", _element(F.col("text")).alias("award")))
+    elements = pages.select("page_id", "fetched_at", F.posexplode(_results(F.col("body"))).alias("result_index", "text"))
+    return computed_once(elements, award=_element(F.col("text"))).drop("text")
 
 
 def response_unnest(pages: DataFrame) -> DataFrame:
@@ -153,14 +154,12 @@ def search_award_dedup(pages: DataFrame) -> DataFrame:
                        F.col("v.page_id").alias("last_page_id"), "pages_seen")
 
 
-def page_class(status: Column, body: Column) -> Column:
-    """'error' for a failed fetch, 'malformed' for a body that is not a JSON object,
+def page_class(status: Column, parsed: Column) -> Column:
+    """'error' for a failed fetch, 'malformed' for a body that is not a JSON object (``parsed`` is null),
     'empty' without a non-empty ``results`` array, else 'ok'."""
-    is_object = json_object(body).isNotNull()
-    results = F.from_json(body, RESPONSE_SCHEMA)["results"]
     return (F.when(status != 200, F.lit("error"))
-            .when(~F.coalesce(is_object, F.lit(False)), F.lit("malformed"))
-            .when(F.coalesce(F.size(results), F.lit(0)) <= 0, F.lit("empty"))
+            .when(parsed.isNull(), F.lit("malformed"))
+            .when(F.coalesce(F.size(parsed["fields"]["results"]), F.lit(0)) <= 0, F.lit("empty"))
             .otherwise(F.lit("ok")))
 
 
@@ -170,19 +169,17 @@ def search_page_outcomes(pages: DataFrame) -> DataFrame:
     Each page is judged on its own row with higher-order functions over its
     results array, so there is no explode and no join back to pages.
     """
-    results = _results(F.col("body"))
-    cls = page_class(F.col("http_status"), F.col("body"))
-
     def publishable(text: Column) -> Column:
         award = _element(text)
         return F.coalesce(is_publishable(_text_or_blank(award, "Award ID"), service_amount(award)), F.lit(False))
 
-    per_page = pages.select(
-        F.to_date("fetched_at").alias("fetch_date"),
-        cls.alias("cls"),
-        F.when(cls == "ok", F.size(results)).otherwise(0).alias("n_results"),
-        F.coalesce(F.size(F.filter(results, publishable)), F.lit(0)).alias("n_publishable"),
-    )
+    parsed = computed_once(pages, parsed=strict_object(F.col("body"), RESPONSE_SCHEMA))
+    results = F.col("parsed.fields.results")
+    per_page = computed_once(
+        parsed, cls=page_class(F.col("http_status"), F.col("parsed")),
+        n_publishable=F.coalesce(F.size(F.filter(results, publishable)), F.lit(0)),
+    ).select(F.to_date("fetched_at").alias("fetch_date"), "cls", "n_publishable",
+             F.when(F.col("cls") == "ok", F.size(results)).otherwise(0).alias("n_results"))
     return (per_page.groupBy("fetch_date")
             .agg(F.count(F.lit(1)).alias("pages"),
                  F.count_if(F.col("cls") == "ok").alias("ok_pages"),

@@ -4,7 +4,8 @@ A delivery batch holds up to a few hundred envelopes in shard order. Each
 envelope's ``data`` is base64 of UTF-8 JSON of one award event. Every step is a
 column expression over the exploded envelopes, so a bad envelope becomes a
 verdict, never a failed task: base64 and UTF-8 use ``try_*`` decoders and the
-JSON is parsed with ``from_json`` (malformed text gives null).
+JSON is parsed with ``from_json`` (malformed text gives null). Payloads, parsed
+objects and verdicts are computed once for each envelope.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from awardlens.functions import is_decimal_numeral, parse_ymd
-from awardlens.functions.json_text import exact_numbers, json_object
+from awardlens.functions.json_text import as_written, computed_once, strict_object
 from awardlens.schemas import EVENT_FIELDS, REQUIRED_FIELDS
 
 # Every event field read as text: strings as their value, other JSON values as JSON text.
@@ -54,24 +55,21 @@ def decode_payload(data: Column) -> Column:
 
 def decode_envelopes(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Unnest delivery batches and decode every payload, keeping shard and sequence number."""
-    env = envelopes(batches, keep_empty)
-    payload = decode_payload(F.col("data"))
-    return env.select(
+    decoded = computed_once(envelopes(batches, keep_empty), payload=decode_payload(F.col("data")))
+    parsed = computed_once(decoded, parsed=strict_object(F.col("payload"), EVENT_TEXT_SCHEMA))
+    return parsed.select(
         "batch_id", "position", "event_id",
         F.substring_index("event_id", ":", 1).alias("shard"),
-        "sequence_number", "partition_key", "arrival_ts",
-        payload.alias("payload"),
-        F.coalesce(json_object(payload).isNotNull(), F.lit(False)).alias("decode_ok"),
-        "invoked_at", "shard_id", "data",
+        "sequence_number", "partition_key", "arrival_ts", "payload",
+        F.col("parsed").isNotNull().alias("decode_ok"),
+        "invoked_at", "shard_id", "data", "parsed",
     )
 
 
 def with_event_fields(decoded: DataFrame) -> DataFrame:
-    """Add ``keys`` (the payload's top-level keys) and ``f`` (its nine fields as text)."""
-    return decoded.withColumns({
-        "keys": F.map_keys(json_object(F.col("payload"))),
-        "f": F.from_json(exact_numbers(F.col("payload")), EVENT_TEXT_SCHEMA),
-    })
+    """``keys`` (the payload's top-level keys) and ``f`` (its nine fields as text) in place of ``parsed``."""
+    fields = F.struct(*[as_written(F.col("parsed.fields")[name]).alias(name) for name in EVENT_FIELDS])
+    return computed_once(decoded, keys=F.col("parsed.keys"), f=fields).drop("parsed")
 
 
 def required_error(keys: Column, fields: Column) -> Column:
@@ -111,7 +109,7 @@ def validate_route(batches: DataFrame, keep_empty: bool = False) -> DataFrame:
              .otherwise(F.coalesce(required_error(F.col("keys"), f),
                                    amount_error(f["award_amount"]),
                                    date_error(f["award_date"]))))
-    return checked.withColumn("error", error).withColumn("valid", F.col("error").isNull())
+    return computed_once(checked, error=error).withColumn("valid", F.col("error").isNull())
 
 
 def validate_required(batches: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from awardlens.operators import changes, cleaning, profiling, reports, scoring, search, validation, vendors
 from awardlens.plans import amount_model, search_job, upsert
@@ -203,10 +204,16 @@ def envelope_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_route(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delivered envelope's verdict: valid, or its first failing check. Rejects are stored as a quarantine table."""
+    """Every delivered envelope's verdict: valid, or its first failing check.
+
+    Verdicts are stored once; those with ``valid=false`` are the quarantine, with the rejected payloads.
+    """
+    out = fresh_dir(spark, "verdicts")
     routed = validation.validate_route(_batches(spark, tables_dir))
-    validation.quarantine(routed).write.parquet(fresh_dir(spark, "quarantine"))
-    return routed.select("batch_id", "position", "event_id", "valid", "error")
+    payload = F.when(~F.col("valid"), F.col("payload")).alias("payload")
+    stored = routed.select("batch_id", "position", "event_id", "shard", "sequence_number", "invoked_at", payload, "error", "valid")
+    stored.write.partitionBy("valid").parquet(out)
+    return spark.read.schema(stored.schema).parquet(out).select("batch_id", "position", "event_id", "valid", "error")
 
 
 def validate_required(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,9 +360,10 @@ def vendor_concentration_view(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def _land_deliveries(spark: SparkSession, batches: DataFrame) -> str:
     raw_dir = fresh_dir(spark, "raw")
-    routed = validation.validate_route(batches)
+    routed = validation.validate_route(batches).persist()  # validated once for both outputs
     raw_layer.land_events(validation.tag_records(routed), raw_dir)
     validation.quarantine(routed).write.parquet(fresh_dir(spark, "quarantine"))
+    routed.unpersist()
     return raw_dir
 
 
