@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from awardlens.operators import changes, cleaning, profiling, reports, scoring, search, validation, vendors
-from awardlens.plans import amount_model, search_job, upsert
+from awardlens.plans import amount_model, backtest, search_job, upsert
 from awardlens.plans.scoring_job import ScoringRun, run_scoring
 from awardlens.schemas import SCORED_COLUMNS
 from awardlens.session import apply_job_conf, fresh_dir
@@ -120,6 +120,11 @@ def flag_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.flag_changes(_raw(spark, tables_dir))
 
 
+def daily_flag_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each landing day, how many of the awards landed until then a scoring run would have flagged."""
+    return backtest.daily_flag_backtest(_raw(spark, tables_dir))
+
+
 def award_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of an award's amount between its successive landings."""
     return changes.award_amendments(_raw(spark, tables_dir))
