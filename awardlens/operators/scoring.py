@@ -30,6 +30,7 @@ from pyspark.sql.window import Window
 
 from awardlens.functions import exact_mean, exceeds, iso_week, week_start
 from awardlens.operators.cleaning import CLEAN_AWARDS_SQL
+from awardlens.operators.sliding import agency_rolling_median, vendor_any_week_agencies
 from awardlens.schemas import SCORED_COLUMNS
 
 SPIKE_FACTOR = 3
@@ -73,9 +74,18 @@ def agency_all_time_totals(cleaned: DataFrame) -> DataFrame:
         F.sum("award_amount").alias("frame_total"), F.count(F.lit(1)).alias("frame_rows"))
 
 
-def with_agency_frame(cleaned: DataFrame, frame_days: int = FRAME_DAYS) -> DataFrame:
-    """Attach ``frame_total``, ``frame_rows`` and ``agency_90day_avg`` to every cleaned row."""
-    joined = _null_safe_join(cleaned, agency_frame_totals(cleaned, frame_days), ["agency_name", "award_date"])
+def with_agency_frame(cleaned: DataFrame, frame_days: int = FRAME_DAYS, median: bool = False) -> DataFrame:
+    """Attach ``frame_total``, ``frame_rows`` and ``agency_90day_avg`` to every cleaned row.
+
+    With ``median``, the frame's median amount stands in for its mean, so that
+    one huge award doesn't hide the ones after it.
+    """
+    if median:
+        totals = agency_rolling_median(cleaned, frame_days).select(
+            "agency_name", "award_date", F.col("median_amount").alias("frame_total"), F.lit(1).cast("long").alias("frame_rows"))
+    else:
+        totals = agency_frame_totals(cleaned, frame_days)
+    joined = _null_safe_join(cleaned, totals, ["agency_name", "award_date"])
     return joined.withColumn("agency_90day_avg", exact_mean(F.col("frame_total"), F.col("frame_rows")))
 
 
@@ -96,9 +106,9 @@ def agency_rolling_avg_as_written(cleaned: DataFrame) -> DataFrame:
         "contract_id", "agency_name", "award_date", "award_amount", "agency_90day_avg")
 
 
-def rule_award_spike(cleaned: DataFrame, factor: float = SPIKE_FACTOR, frame_days: int = FRAME_DAYS) -> DataFrame:
-    """Flag awards strictly above ``factor`` times their agency's frame mean."""
-    df = with_agency_frame(cleaned, frame_days)
+def rule_award_spike(cleaned: DataFrame, factor: float = SPIKE_FACTOR, frame_days: int = FRAME_DAYS, median: bool = False) -> DataFrame:
+    """Flag awards strictly above ``factor`` times their agency's frame mean (its median, if asked for)."""
+    df = with_agency_frame(cleaned, frame_days, median)
     return df.select(
         "contract_id", "agency_name", "award_date", "award_amount", "agency_90day_avg",
         _flag(exceeds(F.col("award_amount"), factor, F.col("frame_total"), F.col("frame_rows"))).alias("flag_award_spike"),
@@ -187,9 +197,20 @@ def vendor_week_join_as_written(cleaned: DataFrame) -> DataFrame:
         "contract_id", "vendor_name", "agency_name", "award_date", "award_amount", "week_num", "vendor_agency_count")
 
 
-def rule_vendor_concentration(cleaned: DataFrame, min_agencies: int = MIN_AGENCIES) -> DataFrame:
-    """Flag awards whose vendor won from ``min_agencies`` or more agencies in the same week."""
+def _count_any_week(rows: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Put the most agencies of any seven days around the award in place of its calendar week's."""
+    best = vendor_any_week_agencies(cleaned).select("vendor_name", "award_date", "max_agencies")
+    joined = rows.join(best, ["vendor_name", "award_date"], "left")
+    return joined.withColumn("vendor_agency_count", F.coalesce("max_agencies", F.lit(0).cast("long"))).select(*rows.columns)
+
+
+def rule_vendor_concentration(cleaned: DataFrame, min_agencies: int = MIN_AGENCIES, any_week: bool = False) -> DataFrame:
+    """Flag awards whose vendor won from ``min_agencies`` or more agencies in the same week.
+
+    With ``any_week``, a week is any seven days that hold the award, not only the one from Monday to Sunday.
+    """
     df = vendor_week_join(cleaned)
+    df = _count_any_week(df, cleaned) if any_week else df
     return df.withColumn("flag_vendor_concentration",
                          _flag(F.col("vendor_agency_count") >= min_agencies))
 
@@ -233,10 +254,14 @@ def score_columns(spike: Column, concentration: Column, inflation: Column) -> li
 
 def score_with_baselines(cleaned: DataFrame, spike_factor: float = SPIKE_FACTOR,
                          min_agencies: int = MIN_AGENCIES, inflation_factor: float = INFLATION_FACTOR,
-                         frame_days: int = FRAME_DAYS) -> DataFrame:
+                         frame_days: int = FRAME_DAYS, median: bool = False, any_week: bool = False) -> DataFrame:
     """Scored awards that still carry the exact baselines (``frame_total``,
-    ``frame_rows``, ``vendor_total``, ``vendor_rows``) used by reports."""
-    df = with_vendor_baselines(with_agency_frame(cleaned, frame_days), cleaned)
+    ``frame_rows``, ``vendor_total``, ``vendor_rows``) used by reports.
+
+    ``median`` and ``any_week`` are those of :func:`rule_award_spike` and :func:`rule_vendor_concentration`.
+    """
+    df = with_vendor_baselines(with_agency_frame(cleaned, frame_days, median), cleaned)
+    df = _count_any_week(df, cleaned) if any_week else df
     amount = F.col("award_amount")
     flags = score_columns(
         exceeds(amount, spike_factor, F.col("frame_total"), F.col("frame_rows")),

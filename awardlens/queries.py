@@ -13,12 +13,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from awardlens.operators import changes, cleaning, profiling, reports, scoring, search, validation, vendors
+from awardlens.operators import changes, cleaning, profiling, rate_shifts, reports, scoring, search, sliding, validation, vendors
 from awardlens.plans import amount_model, backtest, search_job, upsert
 from awardlens.plans.scoring_job import ScoringRun, run_scoring
 from awardlens.schemas import SCORED_COLUMNS
 from awardlens.session import apply_job_conf, fresh_dir
-from awardlens.sources import catalog, processed_layer, quarantine, raw_layer, warehouse
+from awardlens.sources import catalog, processed_layer, quarantine, raw_layer, vendor_sketches, warehouse
 from awardlens.sources.tables import read_table, stream_source
 from awardlens.streaming import alarms, delivery, live_alerts
 
@@ -125,6 +125,38 @@ def daily_flag_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtest.daily_flag_backtest(_raw(spark, tables_dir))
 
 
+def vendor_any_week_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor and award date, the most distinct agencies within any seven days around it."""
+    return sliding.vendor_any_week_agencies(_cleaned(spark, tables_dir))
+
+
+def agency_rolling_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency and award date, the awards of the last 90 days and their median amount."""
+    return sliding.agency_rolling_median(_cleaned(spark, tables_dir))
+
+
+def anomaly_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of dates in which an agency's share of high-risk awards stayed the same."""
+    return rate_shifts.anomaly_rate_shifts(_scored(spark, tables_dir))
+
+
+def industry_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where in the industry tree high-risk awards pile up, at the narrowest level."""
+    return reports.industry_hotspots(_scored(spark, tables_dir))
+
+
+def similar_vendor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of vendor names that differ by a misspelling, accent or abbreviation."""
+    return vendors.similar_vendor_names(_cleaned(spark, tables_dir))
+
+
+def agency_shared_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores daily summaries of each agency's vendors; returns how many vendors every two agencies share."""
+    out = fresh_dir(spark, "vendor_summaries")
+    vendor_sketches.add_vendor_summaries(_cleaned(spark, tables_dir), out)
+    return vendor_sketches.agency_shared_vendors(spark, out)
+
+
 def award_amendments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change of an award's amount between its successive landings."""
     return changes.award_amendments(_raw(spark, tables_dir))
@@ -445,6 +477,13 @@ def error_alarm_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alarms.alarm_state_changes(spark, work)
 
 
+def silent_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of five-minute periods in which a function sent no error datapoints, from the error stream."""
+    apply_job_conf(spark)
+    metrics = alarms.read_error_stream(spark, *stream_source(spark, tables_dir, "error_metrics"))
+    return alarms.silent_functions(spark, metrics, fresh_dir(spark, "silent_functions"))
+
+
 def live_award_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores each delivered award against the landed history as it arrives; returns the high-risk ones."""
     work = fresh_dir(spark, "live_alerts")

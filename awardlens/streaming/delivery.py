@@ -21,7 +21,8 @@ from awardlens.schemas import DELIVERY_SCHEMA
 from awardlens.sources.raw_layer import land_events
 from awardlens.streaming.changelog import epoch_writer, read_latest, read_log
 
-ALARM_PERIOD = "5 minutes"
+PERIOD_SECONDS = 300
+ALARM_PERIOD = f"{PERIOD_SECONDS} seconds"
 
 
 def read_delivery_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
