@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 from awardlens.operators.validation import ENVELOPES_CTE
 from awardlens.schemas import EVENT_FIELDS, RAW_PARTITIONS, RAW_SCHEMA
 from awardlens.session import path_exists, rebalanced, shared_dir
+from awardlens.sources import publishing
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -55,55 +56,73 @@ def first_landing(tagged: DataFrame) -> DataFrame:
 def land_events(tagged: DataFrame, raw_dir: str) -> None:
     """Land tagged events in the raw layer; each (shard, sequence number) is stored once.
 
-    The layer keeps a table of landed keys with their landing day. A key that
-    landed on another day is a redelivery and is left out. The landing
-    partitions of the other events are merged with the rows already stored
-    there (read through dynamic partition pruning, so untouched partitions are
-    never read) and replaced through dynamic partition overwrite.
-
-    New keys are recorded before their rows, so a landing that stops at any
-    point is completed by landing the same deliveries again, and landing them
-    once more rewrites the same rows. The merged rows are checkpointed to the
-    shared folder first, which cuts the read of the layer from the plan that
-    overwrites it. ``rebalance`` lets adaptive execution split a hot shard's
-    partition into several files.
+    The layer keeps a table of landed keys with their landing time. Keys arrive
+    in about the order of their sequence numbers, by which the table is sorted, so
+    only its part within the deliveries' range is read. Events that have not
+    landed are added as new files; nothing that is stored is read or rewritten.
+    Only if a delivery turns up that was made before the one that landed, on the
+    same day, its partition is replaced, so that the first delivery is the one
+    kept. A key that landed on another day is left out.
+
+    Rows and keys are published together (see :mod:`awardlens.sources.publishing`),
+    so a landing that stops at any point is completed by the next one, and
+    landing the same deliveries again adds nothing.
     """
     spark = tagged.sparkSession
     shared_dir(spark)
-    day = F.concat("year", "month", "day")
-    new = landing_partitions(first_landing(tagged)).select(*_LANDED_ORDER)
-    new = (new.join(_landed_keys(spark, raw_dir), ["shard", "sequence_number"], "left")
-           .where(F.col("landed_on").isNull() | (F.col("landed_on") == day)).checkpoint())
-    (new.where(F.col("landed_on").isNull()).select("shard", "sequence_number", day.alias("landed_on"))
-     .write.mode("append").parquet(f"{raw_dir}/{KEYS_FOLDER}"))
-    touched = new.select(*RAW_PARTITIONS).distinct()
-    stored = (read_landed(spark, raw_dir)
-              .withColumns({"year": F.col("year").cast("string"),
-                            "month": F.lpad(F.col("month").cast("string"), 2, "0"),
-                            "day": F.lpad(F.col("day").cast("string"), 2, "0")})
-              .join(touched, RAW_PARTITIONS, "left_semi")
-              .select(*_LANDED_ORDER))
-    merged = _first_per_key(new.select(*_LANDED_ORDER).unionByName(stored)).checkpoint()
-    (rebalanced(merged, *RAW_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**_JSON_OPTIONS)
-     .partitionBy(*RAW_PARTITIONS).json(raw_dir))
+    publishing.complete(spark, raw_dir)
+    new = landing_partitions(first_landing(tagged)).select(*_LANDED_ORDER).checkpoint()
+    first, last = new.agg(F.min("sequence_number"), F.max("sequence_number")).first()
+    if first is None:
+        return
+    known = _landed_keys(spark, raw_dir).where(F.col("sequence_number").between(first, last))
+    known = known.groupBy("shard", "sequence_number").agg(F.min("landed_at").alias("landed_at"))
+    met = new.join(known, ["shard", "sequence_number"], "left").checkpoint()
+    fresh = met.where("landed_at IS NULL").select(*_LANDED_ORDER)
+    same_day = F.to_date("landed_at") == F.to_date("processing_timestamp")
+    earlier = met.where(same_day & (F.col("processing_timestamp") < F.col("landed_at"))).select(*_LANDED_ORDER)
+
+    staged = publishing.staging_dir(raw_dir)
+    _write_partitions(fresh, f"{staged}/{publishing.APPEND}")
+    if not earlier.isEmpty():
+        stored = _landed_rows(spark, raw_dir).join(earlier.select(*RAW_PARTITIONS).distinct(), RAW_PARTITIONS, "left_semi")
+        _write_partitions(_first_per_key(earlier.unionByName(stored.select(*_LANDED_ORDER))), f"{staged}/{publishing.REPLACE}")
+    _write_keys(fresh.unionByName(earlier), f"{staged}/{publishing.APPEND}/{KEYS_FOLDER}")
+    publishing.publish(spark, raw_dir, staged)
 
 
 # Readers of the layer skip folders whose name starts with an underscore.
 KEYS_FOLDER = "_landed_keys"
 
 
+def _write_keys(rows: DataFrame, keys_dir: str) -> None:
+    keys = rows.select("shard", "sequence_number", F.col("processing_timestamp").alias("landed_at"))
+    keys.repartitionByRange("sequence_number").sortWithinPartitions("sequence_number").write.parquet(keys_dir)
+
+
 def _landed_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Landed (shard, sequence number) pairs with their landing day; taken from the rows of a layer without the table."""
+    """Landed (shard, sequence number) pairs with their landing time; taken from the rows of a layer without the table."""
     keys_dir = f"{raw_dir}/{KEYS_FOLDER}"
     if not path_exists(spark, keys_dir):
-        if not path_exists(spark, raw_dir):
-            return spark.createDataFrame([], "shard string, sequence_number string, landed_on string")
-        day = F.format_string("%04d%02d%02d", "year", "month", "day")
-        rows = read_landed(spark, raw_dir).where(F.col("year").isNotNull())
-        rows.groupBy("shard", "sequence_number").agg(F.min(day).alias("landed_on")).write.parquet(keys_dir)
-    return spark.read.parquet(keys_dir)
+        if not publishing.has_data(spark, raw_dir):
+            return spark.createDataFrame([], "shard string, sequence_number string, landed_at timestamp")
+        staged = publishing.staging_dir(raw_dir)
+        _write_keys(read_landed(spark, raw_dir).where("year IS NOT NULL"), f"{staged}/{publishing.REPLACE}/{KEYS_FOLDER}")
+        publishing.publish(spark, raw_dir, staged)
+    return spark.read.schema("shard string, sequence_number string, landed_at timestamp").parquet(keys_dir)
+
+
+def _landed_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stored rows with their partition values as the folders spell them."""
+    return read_landed(spark, raw_dir).withColumns({
+        "year": F.col("year").cast("string"),
+        "month": F.lpad(F.col("month").cast("string"), 2, "0"),
+        "day": F.lpad(F.col("day").cast("string"), 2, "0")})
+
+
+def _write_partitions(rows: DataFrame, out_dir: str) -> None:
+    """Write JSON by landing partition; ``rebalance`` lets adaptive execution split a hot shard over several files."""
+    rebalanced(rows, *RAW_PARTITIONS).write.options(**_JSON_OPTIONS).partitionBy(*RAW_PARTITIONS).json(out_dir)
 
 
 _LANDED_ORDER = [*EVENT_FIELDS, "pipeline_version", "validation_status", "processing_timestamp",
@@ -139,10 +158,12 @@ def _padded_partitions(rows: DataFrame) -> DataFrame:
 
 def write_raw_layer(rows: DataFrame, raw_dir: str) -> None:
     """Write rows already in the raw schema (landed text plus landing partitions) into the layer,
-    replacing the landing partitions they fall in."""
-    (rebalanced(_padded_partitions(rows), *RAW_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**_JSON_OPTIONS).partitionBy(*RAW_PARTITIONS).json(raw_dir))
+    replacing the landing partitions they fall in. The rows may come from the layer itself."""
+    spark = rows.sparkSession
+    publishing.complete(spark, raw_dir)
+    staged = publishing.staging_dir(raw_dir)
+    _write_partitions(_padded_partitions(rows), f"{staged}/{publishing.REPLACE}")
+    publishing.publish(spark, raw_dir, staged)
 
 
 def scattered_partitions(spark: SparkSession, raw_dir: str, target_file_bytes: int) -> DataFrame:
@@ -157,20 +178,18 @@ def scattered_partitions(spark: SparkSession, raw_dir: str, target_file_bytes: i
 def compact_raw_layer(spark: SparkSession, raw_dir: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Rewrite landing partitions of many small files as few large files, rows unchanged.
 
-    Other partitions are left alone. The rows are first checkpointed to the
-    shared folder, which cuts the read from the plan so the same folder can be
-    overwritten; each partition is then replaced through dynamic partition
-    overwrite (staged, then swapped in at commit). ``rebalance`` with an
-    advisory size gives one file per partition for small partitions and several
-    for large ones.
+    Other partitions are left alone. The new files are written beside the layer,
+    then each partition is replaced by a rename (see
+    :mod:`awardlens.sources.publishing`). ``rebalance`` with an advisory size
+    gives one file per partition for small partitions and several for large ones.
     """
-    shared_dir(spark)
+    publishing.complete(spark, raw_dir)
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     previous = spark.conf.get(key)
     spark.conf.set(key, str(target_file_bytes))
     try:
         scattered = scattered_partitions(spark, raw_dir, target_file_bytes)
-        write_raw_layer(read_raw_layer(spark, raw_dir).join(scattered, RAW_PARTITIONS, "left_semi").checkpoint(), raw_dir)
+        write_raw_layer(read_raw_layer(spark, raw_dir).join(scattered, RAW_PARTITIONS, "left_semi"), raw_dir)
     finally:
         spark.conf.set(key, previous)
     return read_raw_layer(spark, raw_dir)
