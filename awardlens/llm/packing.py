@@ -16,13 +16,13 @@ import os
 import pickle
 import random
 import re
-import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -33,19 +33,23 @@ from awardlens.llm.token_counts import byte_batches
 # A pattern: runs (length, times) in order, tokens left free, number of sequences.
 Pattern = tuple[tuple[tuple[int, int], ...], int, int]
 
-_BLANK_RUN = re.compile(r"\s\s")
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_BLANK = r"[\t-\r\x1c-\x20\x{85}\pZ]"
 _MARK = "\x00"  # stands before a part that follows no space
-_STOP, _MARKED = re.compile("(?<=[a-z])[.,](?=[ \n])"), rf" {_MARK}\g<0>"
-_REMEMBERED = 800_000
+_STOPS = (".", ",")
+_REMEMBERED = 1_000_000
+_BATCH_BYTES = 4 << 20
+_LENGTH_BITS = 28
 
 
 class ByteLevelEncoder:
     """Token ids of texts as little-endian unsigned 32-bit bytes.
 
-    A byte-level model never joins characters over the start of a blank, nor a
-    letter with a stop or comma. So texts are cut there, and each distinct part
-    is encoded once and remembered.
+    A byte-level model that splits texts into words first never joins characters
+    over the start of a blank, nor a letter with a stop or comma. So texts are cut
+    there. Arrow finds the distinct parts of a batch; each new one is encoded once
+    and remembered, and numpy puts the ids of all parts in place. Texts with runs
+    of blanks or special tokens, and all texts of a model that joins over cuts,
+    are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -53,30 +57,90 @@ class ByteLevelEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
-
-    def _parts(self, text: str) -> list[str]:
-        """Parts of ``text``; all but the first follow a space unless they start with a mark or newline."""
-        if _MARK in text or any(s in text for s in self._special):
-            return [text]
-        if _BLANK_RUN.search(text):
-            return _LONE_SPACE.split(text)
-        return _STOP.sub(_MARKED, text).replace("\n", " \n").split(" ")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > _REMEMBERED:
-            known.clear()
-        split = [self._parts(text) for text in texts]
-        new = list(set().union(*(parts[1:] for parts in split)) - known.keys())
-        known.update(zip(new, self._encoded([p[1:] if p[:1] == _MARK else p if p[:1] == "\n" else " " + p for p in new])))
-        first = self._encoded([parts[0] for parts in split])
-        return [start + b"".join([known[p] for p in parts[1:]]) for start, parts in zip(first, split)]
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = "|".join([_BLANK + "{2}", _MARK, *special])
+        self._forget()
+        line = self._ids(["\n"])[0]
+        self._line = int(line[0]) if len(line) == 1 else None
+        tries = ["One two, three.\nFour (five) it's 6.5 a.b,\nc\t\u00e9t\u00e9 \u4e2d\u6587. x", " a b ", "x\n", "don't. 'quote' don't,\n#1"]
+        self._cut = self._line is not None and [i.tobytes() for i in self._ids(tries)] == self._joined(pa.array(tries))
+
+    def _forget(self) -> None:
+        self._known: dict[str, int] = {}  # where a part's ids start and how many they are, in one number
+        self._store, self._used = np.empty(1 << 16, "<u4"), 0
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _remember(self, parts: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        if self._used + len(ids) > len(self._store):
+            self._store = np.concatenate([self._store[: self._used], np.empty(self._used + 2 * len(ids), "<u4")])
+        self._store[self._used : self._used + len(ids)] = ids
+        starts = self._used + np.cumsum(lengths) - lengths
+        self._known.update(zip(parts, (starts << _LENGTH_BITS | lengths).tolist()))
+        self._used += len(ids)
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts: most of them as the lines of one text, which is cut at its line ends."""
+        texts = [p[1:] if p[:1] == _MARK else " " + p for p in parts]
+        inner = pc.match_substring_regex(pa.array([t[1:] for t in texts], pa.string()), _BLANK).to_numpy(zero_copy_only=False)
+        lines = [i for i, (text, blank) in enumerate(zip(texts, inner)) if text and not text.isspace() and not blank and not (text[0] != " " and text[0].isspace())]
+        if lines:
+            ids = self._ids(["\n".join([texts[i] for i in lines])])[0]
+            ends = np.r_[np.flatnonzero(ids == self._line), len(ids)]
+            lengths = np.diff(np.r_[-1, ends]) - 1
+            self._remember([parts[i] for i in lines], ids[ids != self._line], lengths)
+        others = sorted(set(range(len(parts))) - set(lines))
+        found = self._ids([texts[i] for i in others])
+        self._remember([parts[i] for i in others], np.concatenate([np.empty(0, "<u4"), *found]), np.array([len(f) for f in found], np.int64))
+
+    def _places(self, parts: list[str]) -> np.ndarray:
+        return np.fromiter(map(self._known.__getitem__, parts), np.int64, len(parts))
+
+    def _gathered(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of parts one after another, and where each part ends."""
+        starts, lengths = places >> _LENGTH_BITS, places & ((1 << _LENGTH_BITS) - 1)
+        ends = np.cumsum(lengths)
+        total = int(ends[-1]) if len(ends) else 0
+        kind = np.int32 if max(total, self._used) < 1 << 31 else np.int64
+        at = np.repeat((starts - ends + lengths).astype(kind), lengths)
+        at += np.arange(total, dtype=kind)
+        return self._store[at], ends
+
+    def _meet(self, parts: list[str]) -> None:
+        """Learn new parts; a stop or comma behind a letter is put to what is known of the word before it."""
+        stopped = [p for p in parts if p[-1:] in _STOPS and "a" <= p[-2:-1] <= "z"]
+        words = {p[:-1] for p in stopped}.union(parts, (_MARK + stop for stop in _STOPS)).difference(stopped, self._known)
+        if words:
+            self._learn(list(words))
+        if stopped:
+            pairs = np.empty(2 * len(stopped), np.int64)
+            pairs[::2], pairs[1::2] = self._places([p[:-1] for p in stopped]), self._places([_MARK + p[-1] for p in stopped])
+            ids, ends = self._gathered(pairs)
+            self._remember(stopped, ids, np.diff(np.r_[0, ends[1::2]]))
+
+    def _joined(self, texts: pa.Array) -> list[bytes]:
+        marked = pc.replace_substring(pc.binary_join_element_wise(_MARK, texts, ""), "\n", f" {_MARK}\n {_MARK}")
+        split = pc.split_pattern(marked, " ")
+        parts = pc.dictionary_encode(split.flatten())
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+        if len(self._known) > _REMEMBERED:
+            self._forget()
+        new = [p for p in distinct if p not in self._known]
+        if new:
+            self._meet(new)
+        ids, ends = self._gathered(self._places(distinct)[parts.indices.to_numpy()])
+        bounds = np.r_[0, ends][split.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
+
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
+        texts = pc.fill_null(pa.array(texts, pa.string()) if isinstance(texts, list) else texts, "")
+        whole = pc.match_substring_regex(texts, self._whole).to_numpy(zero_copy_only=False) if self._cut else np.ones(len(texts), bool)
+        found = np.empty(len(texts), object)
+        found[whole] = [ids.tobytes() for ids in self._ids(texts.filter(pa.array(whole)).to_pylist())]
+        if not whole.all():
+            found[~whole] = self._joined(texts.filter(pa.array(~whole)))
+        return found.tolist()
 
 
 @cache
@@ -95,8 +159,8 @@ def _piece_column(tokenizer_file: str, end_id: int, size: int, keep_ids: bool):
         encoder = _encoder(tokenizer_file)
         for batch in batches:
             columns, ends = [[] for _ in kinds], [0]
-            for texts in byte_batches(batch):
-                for ids in encoder.encode([t or "" for t in texts.to_pylist()]):
+            for texts in byte_batches(batch, _BATCH_BYTES):
+                for ids in encoder.encode(texts):
                     ids += end
                     total = len(ids) // 4
                     first = (total - 1) % size + 1
