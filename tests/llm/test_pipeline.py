@@ -1,6 +1,12 @@
+import os
 import random
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from awardlens.llm.token_counts import tokenizer_file
+from awardlens.session import shared_dir
 
 
 def test_stages_keep_what_they_should(spark, tmp_path):
@@ -25,3 +31,15 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     assert left[105] == texts[105].replace("someone@example.org", "[EMAIL]") and left[7] == texts[7]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(left)
+
+    # Read the sequences back: pieces lie end to end, and the ids of each document are its text.
+    model, ends, ids = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), {}, {}
+    for r in packed.orderBy("sequence_id", "offset").collect():
+        assert r.offset == ends.get(r.sequence_id, 0) and len(r.ids) == 4 * r.length
+        ends[r.sequence_id] = r.offset + r.length
+        ids.setdefault(r.doc_id, {})[r.start] = np.frombuffer(r.ids, "<u4").tolist()
+    read = {i: [t for _, piece in sorted(own.items()) for t in piece] for i, own in ids.items()}
+    assert {i: (model.decode(own[:-1], skip_special_tokens=False), own[-1]) for i, own in read.items()} == {i: (t, 2) for i, t in left.items()}
+    stored = os.listdir(shared_dir(spark).removeprefix("file:"))
+    assert len([name for name in stored if name.startswith("packing-")]) == 1
+    assert not [name for name in stored if name.startswith(("near-duplicates-", "personal-data-"))]
