@@ -1,7 +1,7 @@
 """Turn a table of documents into packed training sequences, stage by stage.
 
 Every stage gets what the one before it kept, with all columns of the
-documents; the last one returns where each piece of text goes.
+documents; the last one returns token ids and where they go.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from awardlens.llm import decontamination, packing, personal_data, quality_rules, simhash
-from awardlens.llm.storage import stored
+from awardlens.llm.storage import own_tables, stored_alone
 from awardlens.llm.token_counts import tokenizer_file
 from awardlens.sources.tables import read_table
 
@@ -35,8 +35,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each document's pieces go in training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """The token ids of each document's pieces, and where they go in training sequences."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), keep_ids=True)
 
 
 STAGES = [
@@ -49,8 +49,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the table ``documents``; each result is stored before the next stage."""
+    """All stages over the table ``documents``; each result is stored, and only the last one stays."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    with own_tables():
+        for name, stage in STAGES:
+            docs = stored_alone(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
