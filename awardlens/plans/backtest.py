@@ -3,10 +3,11 @@
 A rule's baseline changes only on days on which awards land, so for each agency
 and award date, and for each vendor, the limit that the rule compares with is a
 step function of the landing day: a curve. The curves are aggregates, no longer
-than the calendar. Each award meets its own two curves once. Tables of the
-largest and smallest limits of 1, 2, 4, ... steps tell where its flag changes
-next, so quiet stretches cost nothing, and only days on which the award becomes
-high-risk, or ceases to be, are counted.
+than the calendar. Awards are sorted behind the curve of their key and read it
+together; what an award takes along are the few days on which its flag changes,
+never the curve. Tables of the largest and smallest limits of 1, 2, 4, ... steps
+tell where its flag changes next, so quiet stretches cost nothing, and only days
+on which the award becomes high-risk, or ceases to be, are counted.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from awardlens.functions import parse_iso_utc, utc_date, week_start
 from awardlens.operators import scoring
 from awardlens.operators.cleaning import CLEAN_AWARDS_SQL, clean_awards
 
-_SLICE = 2048  # awards judged together, so that their curves stay small in memory
+_STEPS = 1 << 17  # steps of curves read together, so that their tables stay small in memory
+_PARTS = 8  # tasks that may share a vendor's awards
 
 
 def _limit(factor: float, total: Column, rows: Column) -> Column:
@@ -34,39 +36,57 @@ def _limit(factor: float, total: Column, rows: Column) -> Column:
     return F.call_function("div", cents * over, rows.cast("decimal(19,0)") * under)
 
 
-def _curves(landed: DataFrame, keys: list[str], factor: float, name: str) -> DataFrame:
+def _curves(landed: DataFrame, keys: list[str], factor: float) -> DataFrame:
     """Per key, the rule's limit after each landing day, from totals (keys, landed, total, rows)."""
     so_far = Window.partitionBy(*keys).orderBy("landed").rowsBetween(Window.unboundedPreceding, 0)
     limit = _limit(factor, F.sum("total").over(so_far), F.sum("rows").over(so_far))
     steps = landed.select(*keys, F.struct(F.unix_date("landed").alias("day"), limit.alias("limit")).alias("step"))
-    return steps.groupBy(*keys).agg(F.sort_array(F.collect_list("step")).alias(name))
+    return steps.groupBy(*keys).agg(F.sort_array(F.collect_list("step")).alias("curve"))
 
 
-def _with_curves(awards: DataFrame, spike_factor: float, min_agencies: int, inflation_factor: float, frame_days: int) -> DataFrame:
-    """Awards as cents and landing day, with both curves and the day from which their vendor's week is concentrated."""
+def _spike_curves(awards: DataFrame, factor: float, frame_days: int) -> DataFrame:
     total, rows = F.sum("award_amount").alias("total"), F.count("*").alias("rows")
     days = awards.groupBy("agency_name", "award_date", "landed").agg(total, rows)
     # A day's awards count in the frames of the dates that follow it; a null date is its own frame.
     framed = F.when(F.col("award_date").isNull(), F.array(F.lit(None).cast("date"))).otherwise(
         F.sequence("award_date", F.date_add("award_date", frame_days)))
     present = days.select("agency_name", "award_date").distinct()
-    spread = (days.select("agency_name", F.explode(framed).alias("award_date"), "landed", "total", "rows")
+    # Days are spread over their frames where all of an agency's landing day meet, so that only the sums are shuffled.
+    spread = (days.repartition("agency_name", "landed").select("agency_name", F.explode(framed).alias("award_date"), "landed", "total", "rows")
               .groupBy("agency_name", "award_date", "landed").agg(F.sum("total").alias("total"), F.sum("rows").alias("rows")))
     in_use = scoring._null_safe_join(spread, present, ["agency_name", "award_date"], "left_semi")
-    spikes = _curves(in_use, ["agency_name", "award_date"], spike_factor, "spike")
-    inflation = _curves(awards.groupBy("vendor_name", "landed").agg(total, rows), ["vendor_name"], inflation_factor, "inflation")
+    return _curves(in_use, ["agency_name", "award_date"], factor)
 
+
+def _behind_curves(awards: DataFrame, curves: DataFrame, keys: list[str]) -> DataFrame:
+    """Every award somewhere behind the ``curve`` of its ``keys``, with no other curve between them."""
+    together = curves.unionByName(awards, allowMissingColumns=True)
+    return together.repartition(*keys).sortWithinPartitions(*keys, F.col("curve").isNull())
+
+
+def _judged(awards: DataFrame, spike_factor: float, min_agencies: int, inflation_factor: float, frame_days: int, min_score: int) -> DataFrame:
+    """Changes of the number of high-risk awards, from awards (agency_name, vendor_name, award_amount, award_date, landed)."""
     week = week_start(F.col("award_date")).alias("week_start")
     firsts = (awards.where("vendor_name IS NOT NULL AND award_date IS NOT NULL AND agency_name IS NOT NULL")
               .groupBy("vendor_name", week, "agency_name").agg(F.min("landed").alias("landed"))
               .groupBy("vendor_name", "week_start").agg(F.sort_array(F.collect_list("landed")).alias("days")))
     concentrated = firsts.select("vendor_name", "week_start", F.unix_date(F.get("days", F.lit(min_agencies - 1))).alias("concentrated"))
+    rows = awards.withColumn("week_start", week).join(concentrated.where("concentrated IS NOT NULL"), ["vendor_name", "week_start"], "left")
+    rows = rows.select("agency_name", "award_date", "vendor_name", F.unix_date("landed").alias("landed"),
+                       (F.col("award_amount") * 100).cast("long").alias("cents"), "concentrated")
 
-    rows = awards.withColumn("week_start", week)
-    rows = rows.join(concentrated.where("concentrated IS NOT NULL"), ["vendor_name", "week_start"], "left")
-    rows = scoring._null_safe_join(rows, spikes, ["agency_name", "award_date"])
-    rows = scoring._null_safe_join(rows, inflation, ["vendor_name"])
-    return rows.select(F.unix_date("landed").alias("landed"), (F.col("award_amount") * 100).cast("long").alias("cents"), "concentrated", "spike", "inflation")
+    by_date = _behind_curves(rows, _spike_curves(awards, spike_factor, frame_days), ["agency_name", "award_date"])
+    by_date = by_date.select("curve", "vendor_name", "landed", "cents", "concentrated")
+    rows = by_date.mapInArrow(lambda batches: _with_changes(batches, "spike"),
+                              "vendor_name string, landed int, cents long, concentrated int, spike array<int>")
+
+    totals = awards.groupBy("vendor_name", "landed").agg(F.sum("award_amount").alias("total"), F.count("*").alias("rows"))
+    inflation = _curves(totals, ["vendor_name"], inflation_factor)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part")
+    rows = rows.withColumn("part", F.pmod("landed", F.lit(_PARTS)))
+    by_vendor = _behind_curves(rows, inflation.select("*", parts), ["vendor_name", "part"]).select("curve", "landed", "cents", "concentrated", "spike")
+    return by_vendor.mapInArrow(lambda batches: _day_changes(_with_changes(batches, "inflation"), min_score),
+                                "day int, change long, landed_high long")
 
 
 class _Steps:
@@ -95,45 +115,74 @@ class _Steps:
             at = at + (none << size)
         return at
 
-    def changes(self, landed: np.ndarray, cents: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """When awards become flagged (+1) or cease to be (-1) from their landing on: (award, day, change)."""
+    def changes(self, curve: np.ndarray, landed: np.ndarray, cents: np.ndarray) -> pa.ListArray:
+        """For each award, with the number of its curve, the days from its landing on at which its flag changes."""
         starts = np.r_[0, self.ends[:-1]]
         owner = np.repeat(np.arange(len(starts)), self.ends - starts)
-        at = starts + np.bincount(owner, self.days < landed[owner], len(starts)).astype(np.int64)
+        at = np.searchsorted((owner << 32) + self.days, (curve << 32) + landed)
         award, flagged = np.arange(len(at)), np.ones(len(at), bool)
+        awards, days = [award[:0]], [self.days[:0]]
         while len(award):
             at = self._next(at, cents[award], flagged)
-            found = at < self.ends[award]
-            award, at, flagged = award[found], at[found], flagged[found]
-            yield award, self.days[at], np.where(flagged, 1, -1)
-            flagged = ~flagged
+            found = at < self.ends[curve[award]]
+            award, at, flagged = award[found], at[found], ~flagged[found]
+            awards.append(award)
+            days.append(self.days[at])
+        changed = np.concatenate(awards)
+        order = np.argsort(changed, kind="stable")
+        ends = np.cumsum(np.bincount(changed, minlength=len(landed)))
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(np.concatenate(days)[order].astype(np.int32)))
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    return column.to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _with_changes(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
+    """The awards of :func:`_behind_curves` with the days on which their flag changes, as ``name``, in place of the curve."""
+    last = None  # the curve that the next awards may still belong to
+    for whole in batches:
+        steps = np.cumsum(pc.fill_null(pc.list_value_length(whole.column("curve")), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(steps // _STEPS)) + 1
+        for start, stop in zip(np.r_[0, cuts], np.r_[cuts, whole.num_rows]):
+            batch = whole.slice(start, stop - start)
+            column = batch.column("curve")
+            begins = column.is_valid().to_numpy(zero_copy_only=False)
+            curves = column.drop_null()
+            if last is not None:
+                curves = pa.concat_arrays([last, curves])
+            curve = np.cumsum(begins) - (last is None)
+            last = curves.slice(len(curves) - 1)
+            awards = batch.drop_columns(["curve"]).filter(pa.array(~begins))
+            if awards.num_rows:
+                days = _Steps(curves).changes(curve[~begins], _numbers(awards.column("landed")), _numbers(awards.column("cents")))
+                yield pa.RecordBatch.from_arrays([*awards.columns, days], [*awards.schema.names, name])
 
 
 def _day_changes(batches: Iterator[pa.RecordBatch], min_score: int) -> Iterator[pa.RecordBatch]:
     """Per landing day, how many awards become high-risk (less those that cease to be), and how many land so."""
-    for whole in batches:
-        for start in range(0, whole.num_rows, _SLICE):
-            batch = whole.slice(start, _SLICE)
-            landed, cents = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(2))
-            concentrated = pc.fill_null(batch.column(2), np.iinfo(np.int32).max).to_numpy(zero_copy_only=False).astype(np.int64)
-            ever = np.flatnonzero(concentrated < np.iinfo(np.int32).max)
-            found = [(ever, np.maximum(concentrated, landed)[ever], np.ones(len(ever), np.int64))]
-            for curves in (batch.column(3), batch.column(4)):
-                found += _Steps(curves).changes(landed, cents)
-            award, day, change = (np.concatenate(parts) for parts in zip(*found))
-            order = np.lexsort((day, award))
-            award, day, score = award[order], day[order], np.cumsum(change[order])
-            # The score is summed over all awards in turn; take off what the awards before have left.
-            last = np.r_[(award[1:] != award[:-1]) | (day[1:] != day[:-1]), True][: len(award)]
-            first = np.searchsorted(award, award)
-            score = (score - np.r_[0, score][first])[last]
-            award, day, first = award[last], day[last], np.r_[True, np.diff(award[last]) != 0][: last.sum()]
-            high = score >= min_score
-            before = np.r_[False, high[:-1]][: len(high)] & ~first
-            turned = np.flatnonzero(high != before)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(day[turned].astype(np.int32)), pa.array(np.where(high[turned], 1, -1)),
-                 pa.array((high & (day == landed[award]))[turned].astype(np.int64))], ["day", "change", "landed_high"])
+    for batch in batches:
+        landed, concentrated = _numbers(batch.column("landed")), batch.column("concentrated")
+        ever = np.flatnonzero(concentrated.is_valid().to_numpy(zero_copy_only=False))
+        found = [(ever, np.maximum(_numbers(concentrated.drop_null()), landed[ever]), np.ones(len(ever), np.int64))]
+        for changes in (batch.column("spike"), batch.column("inflation")):
+            award = _numbers(pc.list_parent_indices(changes))
+            nth = np.arange(len(award)) - np.searchsorted(award, award)  # a flag is set, taken off, set again, ...
+            found.append((award, _numbers(changes.flatten()), np.where(nth % 2, -1, 1)))
+        award, day, change = (np.concatenate(parts) for parts in zip(*found))
+        order = np.lexsort((day, award))
+        award, day, score = award[order], day[order], np.cumsum(change[order])
+        # The score is summed over all awards in turn; take off what the awards before have left.
+        last = np.r_[(award[1:] != award[:-1]) | (day[1:] != day[:-1]), True][: len(award)]
+        first = np.searchsorted(award, award)
+        score = (score - np.r_[0, score][first])[last]
+        award, day, first = award[last], day[last], np.r_[True, np.diff(award[last]) != 0][: last.sum()]
+        high = score >= min_score
+        before = np.r_[False, high[:-1]][: len(high)] & ~first
+        turned = np.flatnonzero(high != before)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(day[turned].astype(np.int32)), pa.array(np.where(high[turned], 1, -1)),
+             pa.array((high & (day == landed[award]))[turned].astype(np.int64))], ["day", "change", "landed_high"])
 
 
 def daily_flag_backtest(raw: DataFrame, spike_factor: float = scoring.SPIKE_FACTOR, min_agencies: int = scoring.MIN_AGENCIES,
@@ -148,8 +197,7 @@ def daily_flag_backtest(raw: DataFrame, spike_factor: float = scoring.SPIKE_FACT
     """
     landed = raw.withColumn("landed", utc_date(parse_iso_utc(F.col("processing_timestamp")))).where("landed IS NOT NULL")
     awards = clean_awards(landed, carry=("landed",)).select("agency_name", "vendor_name", "award_amount", "award_date", "landed")
-    judged = _with_curves(awards, spike_factor, min_agencies, inflation_factor, frame_days)
-    changes = judged.mapInArrow(lambda batches: _day_changes(batches, min_score), "day int, change long, landed_high long")
+    changes = _judged(awards, spike_factor, min_agencies, inflation_factor, frame_days, min_score)
     changes = changes.groupBy(F.date_from_unix_date("day").alias("landed")).agg(
         F.sum("change").alias("change"), F.sum("landed_high").alias("new_flagged"))
     scored = awards.groupBy("landed").agg(F.count("*").alias("rows"))

@@ -1,6 +1,7 @@
 import pytest
 
 from awardlens import queries
+from awardlens.plans import backtest
 from awardlens.plans.backtest import DAILY_FLAG_BACKTEST_SQL, daily_flag_backtest
 from tests.compare import assert_same_rows
 
@@ -29,3 +30,17 @@ def test_flags_that_come_and_go(spark, tmp_path, seed):
 
     os.rename(glob.glob(f"{tmp_path}/t/*.parquet")[0], f"{tmp_path}/raw_awards.parquet")
     assert_same_rows(daily_flag_backtest(raw), str(tmp_path), DAILY_FLAG_BACKTEST_SQL)
+
+
+def test_curves_go_on_where_their_awards_are_cut():
+    """Awards are read in parts of some curves, in whatever batches they come; none carries its curve."""
+    import pyarrow as pa
+
+    step = pa.list_(pa.struct([("day", pa.int32()), ("limit", pa.int64())]))
+    curves = [[{"day": 1, "limit": 5}, {"day": 3, "limit": 20}, {"day": 6, "limit": 8}], None, None, [{"day": 2, "limit": 1}], None]
+    rows = pa.record_batch([pa.array(curves, step), pa.array([None, 1, 3, None, 2], pa.int32()), pa.array([None, 10, 10, None, 1], pa.int64())],
+                           ["curve", "landed", "cents"])
+    for size in (1, 2, 5):
+        found = backtest._with_changes((rows.slice(i, size) for i in range(0, 5, size)), "days")
+        assert [r for batch in found for r in batch.select(["landed", "days"]).to_pylist()] == [
+            {"landed": 1, "days": [1, 3, 6]}, {"landed": 3, "days": [6]}, {"landed": 2, "days": []}]
