@@ -11,3 +11,10 @@ def test_few_agencies_make_a_small_sketch(spark, sf0001):
     """Plain hash aggregation holds and shuffles the registers for thousands of agencies for every vendor and week."""
     plan = _plan(queries.vendor_week_agencies_approx(spark, sf0001))
     assert "ObjectHashAggregate" in plan and "approx_count_distinct" not in plan
+
+
+def test_repeated_awards_are_not_joined_again(spark, sf0001):
+    """The join that repeats awards is the last one."""
+    scored = queries.anomaly_score_as_written(spark, sf0001)
+    joins = [line for line in scored._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert ["agency_name" in line for line in joins] == [False, True]
