@@ -2,7 +2,7 @@
 
 New files are written to a folder of their own first. Renaming that folder is
 the moment from which they count. Then they are moved to their places, one file
-or one partition at a time; whatever a stop leaves behind is moved by the next
+or one folder of replaced partitions at a time; whatever a stop leaves behind is moved by the next
 :func:`complete`, which every change of the layer starts with. A layer has one
 writer at a time. Readers skip folders whose names start with an underscore.
 
@@ -13,7 +13,7 @@ and ``-replaced``; clear it when they are no longer needed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +25,8 @@ class _Folder:
     """File operations below one folder, on whatever file system it is."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._path(root.rstrip("/"))
         self._files = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._made: set[str] = set()
@@ -43,16 +44,22 @@ class _Folder:
     def children(self, name: str) -> list[str]:
         return sorted(s.getPath().getName() for s in self._files.listStatus(self.at(name))) if self.exists(name) else []
 
-    def files(self, name: str) -> Iterator[str]:
-        """Names of all data files below ``name``, relative to it."""
+    def files(self, name: str) -> list[str]:
+        """Names of all data files below ``name``, relative to it.
+
+        Lists level by level, without owners and permissions: to look those up,
+        a local file system starts a process for every file.
+        """
         if not self.exists(name):
-            return
-        start = len(self._files.resolvePath(self.at(name)).toUri().getPath()) + 1
-        found = self._files.listFiles(self.at(name), True)
-        while found.hasNext():
-            path = found.next().getPath()
-            if not path.getName().startswith(("_", ".")):
-                yield path.toUri().getPath()[start:]
+            return []
+        top = self._files.resolvePath(self.at(name)).toUri().getPath() + "/"
+        found, listed, before = self._files.listStatus(self.at(name)), "", None
+        while listed != before:  # until only files are left, which are listed as themselves
+            paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+            before, listed = listed, self._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+            found = self._files.listStatus(paths)
+        names = (path.partition(top)[2] for path in listed.split("\n"))
+        return [name for name in names if name and not name.rpartition("/")[2].startswith(("_", "."))]
 
     def move(self, source: str, target: str) -> None:
         parent = target.rpartition("/")[0]
@@ -92,13 +99,29 @@ def has_data(spark: SparkSession, layer_dir: str) -> bool:
     return any(not name.startswith(("_", ".")) for name in _Folder(spark, layer_dir).children(""))
 
 
+def _folders(new: set[str], stored: set[str]) -> list[str]:
+    """The fewest folders that hold all partitions ``new``, and none that is only ``stored``."""
+
+    def around(partition: str) -> list[str]:
+        return list(accumulate(partition.split("/"), "{}/{}".format))
+
+    kept = {folder for partition in stored - new for folder in around(partition)}
+    return sorted({next((f for f in around(partition) if f not in kept), partition) for partition in new})
+
+
+def _partitions(layer: _Folder, name: str) -> set[str]:
+    return {file.rpartition("/")[0] for file in layer.files(name)}
+
+
 def _move_in(layer: _Folder, name: str) -> None:
     """Every step may be the last one before a stop, and is not repeated after it."""
     whole = f"{_OPEN}/{name}/{REPLACE}"
-    for partition in sorted({file.rpartition("/")[0] for file in layer.files(whole)}):
-        if layer.exists(partition):
-            layer.move(partition, f"{layer.replaced}/{name}/{partition}")
-        layer.move(f"{whole}/{partition}", partition)
+    new = _partitions(layer, whole)
+    stored = {f"{top}/{p}".rstrip("/") for top in {p.partition("/")[0] for p in new} for p in _partitions(layer, top)}
+    for folder in _folders(new, stored):
+        if layer.exists(folder):
+            layer.move(folder, f"{layer.replaced}/{name}/{folder}")
+        layer.move(f"{whole}/{folder}", folder)
     further = f"{_OPEN}/{name}/{APPEND}"
-    for file in list(layer.files(further)):
+    for file in layer.files(further):
         layer.move(f"{further}/{file}", file)

@@ -83,3 +83,26 @@ def test_a_stopped_compaction_is_completed(spark, halves, tmp_path):
         assert _rows(raw_layer.compact_raw_layer(spark, raw_dir)) == want, moves
         if stops.left:
             break
+
+
+def test_folders_of_replaced_partitions_move_at_once(spark, tmp_path, monkeypatch):
+    layer = tmp_path / "layer"
+    staged = publishing.staging_dir(str(layer))
+
+    def write(folder, text):
+        folder.mkdir(parents=True)
+        (folder / "part.json").write_text(text)
+
+    for day in range(1, 6):
+        write(layer / f"month=01/day={day}", "old")
+        write(tmp_path / staged / f"replace/month=01/day={day}", "new")
+        write(tmp_path / staged / f"replace/month=03/day={day}", "new")
+    write(layer / "month=02/day=1", "old")
+    write(layer / "month=02/day=2", "old")
+    write(tmp_path / staged / "replace/month=02/day=2", "new")
+    stops = Stops(monkeypatch, 100)
+    publishing.publish(spark, str(layer), staged)
+    found = {str(p.relative_to(layer)): p.read_text() for p in layer.glob("month=*/*/*.json")}
+    assert len(found) == 12 and [name for name, text in found.items() if text == "old"] == ["month=02/day=1/part.json"]
+    # The folder of new files, two months aside and in or in only, and one day aside and in.
+    assert 100 - stops.left == 1 + 2 + 1 + 2
