@@ -1,14 +1,14 @@
-"""Group texts whose sets of word n-grams are nearly equal, by a grouped prefix join.
+"""Group texts whose sets of word n-grams are nearly equal, by a prefix join.
 
 Put all n-grams in one order, common ones last. Two sets whose Jaccard
 similarity reaches the limit then share an n-gram within their first few, the
-prefixes. Texts of equal prefix and size form one group, so the index of
-prefixes holds each group once: groups are compared by size, by where the
-shared n-gram stands and by how much their prefixes share, and only what remains
-is expanded to its members, whose whole sets are compared.
+prefixes. An index of these holds each distinct set once. Pairs that meet there
+are compared by size, by where the shared n-gram stands and by a small sketch of
+the whole sets, which shows most unlike pairs to be unlike. Only texts of the
+pairs that remain are read again, and their whole sets compared.
 
-Groups of connected texts are wanted, not all links. So an entry of the index
-first links its groups to one of them; a pair that such links already connect
+Groups of connected texts are wanted, not all links. So each n-gram of the index
+first links its sets to one of them; a pair that such links already connect
 needs no comparison. Every other pair is then compared, however common its
 n-grams are.
 """
@@ -21,8 +21,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from awardlens.llm.components import connected_components
 from awardlens.llm.storage import stored
@@ -108,111 +109,129 @@ def _each_set(rows: DataFrame, size: int, schema: str, columns: Callable[[np.nda
     return rows.select("id", "text").mapInArrow(described, schema)
 
 
+def _sketch(grams: np.ndarray) -> bytes:
+    """For each class of hashes whether it holds an odd number of n-grams, with two to four classes for each n-gram.
+
+    An n-gram that only one of two sets holds changes one bit, so sketches never differ in more bits than sets in n-grams.
+    """
+    bits = max(64, 2 << (len(grams) - 1).bit_length()) if len(grams) else 64
+    odd = np.bincount((grams & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def sketch_distance(a: bytes, b: bytes) -> int:
+    """The least number of n-grams that only one of two sets can hold, by their sketches."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)))).sum())
+
+
 def _with_prefixes(rows: DataFrame, size: int, percent: int, table) -> DataFrame:
-    """Each text's number of n-grams, digests of its set and prefix, and the prefix."""
+    """Each text's number of n-grams, a digest and a sketch of its set, and its prefix."""
     bits = np.uint64(64 - (len(table.value) - 1).bit_length())
 
     def profile(grams: np.ndarray) -> tuple:
         n = len(grams)
         length = n + 1 + (-percent * n) // 100 if n else 0
         order = np.argsort(table.value[grams >> bits], kind="stable")  # equally common ones by their hash
-        prefix = grams[order[:length]].view(np.int64)
-        return n, *_digest(grams), *_digest(prefix), prefix
+        return n, *_digest(grams), _sketch(grams), grams[order[:length]].view(np.int64)
 
-    return _each_set(rows, size, "id long, n long, low long, high long, prefix_low long, prefix_high long, prefix array<long>", profile)
+    return _each_set(rows, size, "id long, n long, low long, high long, sketch binary, prefix array<long>", profile)
 
 
 def _may_reach(percent: int) -> Column:
-    """Whether groups ``a`` and ``b`` of an index entry can be similar, by sizes and places of the n-gram."""
+    """Whether sets ``a`` and ``b`` that share an n-gram can be similar, by their sizes and its places."""
     a, b = F.col("a.n"), F.col("b.n")
     close = 100 * F.least(a, b) >= percent * F.greatest(a, b)
     left = F.least(a - F.col("a.place"), b - F.col("b.place"))
     return close & ((100 + percent) * left >= percent * (a + b))
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, key: str, *columns: str) -> DataFrame:
-    """``pairs`` (a, b) with ``columns`` of both rows of ``table``, as a_... and b_..."""
+def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """``pairs`` (a, b) with ``columns`` of both nodes in ``table``, as a_... and b_..."""
     for side in "ab":
-        pairs = pairs.join(table.select(F.col(key).alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+        pairs = pairs.join(table.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
     return pairs
 
 
-def _promising(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """Those of the group pairs (a, b) whose prefixes share enough, whatever the rest of their sets holds."""
-    behind = F.greatest(F.col("a_n") - F.size("a_prefix"), F.col("b_n") - F.size("b_prefix"))
-    most = F.size(F.array_intersect("a_prefix", "b_prefix")) + behind
-    both = _with_both(pairs, prefixes, "group", "n", "prefix")
-    return both.where((100 + percent) * most >= percent * (F.col("a_n") + F.col("b_n"))).select("a", "b")
-
-
 class _Texts:
     """Distinct n-gram sets, named by their smallest id, and what is known to connect them."""
 
-    def __init__(self, rows: DataFrame, words_per_shingle: int, percent: int):
-        self._rows, self._size, self._percent = rows, words_per_shingle, percent
-        self._sets = stored(rows.sparkSession.createDataFrame([], "id long, grams array<long>"), "compared-sets")
-        self._links: DataFrame | None = None
+    def __init__(self, rows: DataFrame, sketches: DataFrame, words_per_shingle: int, percent: int, table_bits: int):
+        self._rows, self._sketches, self._size, self._percent = rows, sketches, words_per_shingle, percent
+        self._slots = 64 << table_bits
         self.component: DataFrame | None = None
 
+    def _promising(self, pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` (a, b) that can be similar by their sketches."""
+        percent = self._percent
+
+        @arrow_udf("long")
+        def distance(a: pa.Array, b: pa.Array) -> pa.Array:
+            return pa.array(map(sketch_distance, a.to_pylist(), b.to_pylist()), pa.int64())
+
+        both = _with_both(pairs, self._sketches, "n", "sketch").withColumn("apart", distance("a_sketch", "b_sketch"))
+        return both.where((100 + percent) * F.col("apart") <= (100 - percent) * (F.col("a_n") + F.col("b_n"))).select("a", "b").distinct()
+
+    def _sets(self, pairs: DataFrame) -> DataFrame:
+        """The sets of all texts in ``pairs``, and of a few others.
+
+        Texts are picked by a bitmap of their hashed ids, so that they are read where they lie.
+        """
+        slots, size = self._slots, self._size
+        slot = F.pmod(F.xxhash64("id"), F.lit(slots)) + 1
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot"))
+        parts = wanted.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+        bitmap = np.zeros(max(slots // 8, 4096), np.uint8)
+        for row in parts.collect():
+            bitmap[(row.part - 1) * 4096 : row.part * 4096] = np.frombuffer(row.bits, np.uint8)
+        shared = self._rows.sparkSession.sparkContext.broadcast(bitmap)
+
+        def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column(2).to_numpy() - 1
+                yield batch.filter(pa.array(shared.value[at >> 3] >> (at & 7) & 1 == 1)).select(["id", "text"])
+
+        rows = self._rows.where("id is not null").select("id", "text", slot.alias("slot")).mapInArrow(picked, "id long, text string")
+        return _each_set(rows, size, "node long, grams array<long>", lambda grams: (grams.view(np.int64),)).where(F.size("grams") > 0)
+
     def compare(self, pairs: DataFrame) -> None:
         """Link those of ``pairs`` (a, b) that are similar."""
-        pairs = stored(pairs, "text-pairs")
-        new = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().join(self._sets.select("id"), "id", "left_anti")
-        grams = _each_set(self._rows.join(new, "id", "left_semi"), self._size, "id long, grams array<long>", lambda grams: (grams.view(np.int64),))
-        self._sets = self._sets.unionByName(stored(grams.where(F.size("grams") > 0), "compared-sets"))
+        pairs = stored(self._promising(pairs), "text-pairs")
+        sets = stored(self._sets(pairs), "compared-sets")
         shared = F.size(F.array_intersect("a_grams", "b_grams"))
         either = F.size("a_grams") + F.size("b_grams") - shared
-        similar = _with_both(pairs, self._sets, "id", "grams").where(100 * shared >= self._percent * either).select("a", "b")
-        links = stored(similar, "similar-texts")
-        self._links = links if self._links is None else self._links.unionByName(links)
-        self.component = connected_components(self._links)
-
-    def labelled(self, members: DataFrame) -> DataFrame:
-        """``members`` with the component of their ``node``; what has no link is its own."""
+        links = _with_both(pairs, sets, "grams").where(100 * shared >= self._percent * either).select("a", "b")
+        known = self.component
+        if known is not None:
+            links = links.unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        self.component = connected_components(stored(links, "similar-texts"))
+
+    def labelled(self, nodes: DataFrame) -> DataFrame:
+        """``nodes`` with the component of their ``node`` and its size; what has no link is its own."""
         if self.component is None:
-            return members.withColumn("component", F.col("node"))
-        return members.join(self.component, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            return nodes.withColumns({"component": F.col("node"), "size": F.lit(1)})
+        sizes = self.component.groupBy("component").agg(F.count("*").alias("size"))
+        found = nodes.join(self.component.join(sizes, "component"), "node", "left")
+        return found.withColumns({"component": F.coalesce("component", "node"), "size": F.coalesce("size", F.lit(1))})
 
 
-def _connect(texts: _Texts, index: DataFrame, prefixes: DataFrame, members: DataFrame, percent: int, rounds: int) -> None:
-    """Find links until every pair that shares an entry of ``index`` is connected or compared.
-
-    ``index`` has rows (gram, place, n, group), ``prefixes`` rows (group, n,
-    prefix) and ``members`` rows (group, node).
-    """
+def _connect(texts: _Texts, index: DataFrame, percent: int, rounds: int) -> None:
+    """Find links until every pair that shares an n-gram of ``index`` (gram, place, n, node) is connected or compared."""
+    row = F.struct("node", "n", "place", "component")
     for round_no in range(rounds + 1):
-        labelled = texts.labelled(members)
-        groups = labelled.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-        entries = stored(index.join(groups, "group"), "index-entries")
-        # An entry's main component holds most of its groups. Ties fall alike in many entries, so that they share pairs.
-        turn = F.xxhash64("least", F.pmod("gram", F.lit(4)), F.lit(round_no))
-        sizes = entries.groupBy("gram", "least").agg(F.count("*").alias("size"), F.max("most").alias("most"))
-        main = sizes.groupBy("gram").agg(F.max(F.struct("size", turn.alias("turn"), "least")).alias("main"), F.min("least").alias("low"), F.max("most").alias("high"))
-        main = main.where("low != high").select("gram", F.col("main.least").alias("main"))
-        entries = entries.join(main, "gram")
-        settled = (F.col("least") == F.col("main")) & (F.col("most") == F.col("main"))
-        row = F.struct("group", "n", "place", "least", "most", settled.alias("settled"))
-        open_rows = entries.where(~settled).select("gram", row.alias("a"))
-        if round_no < rounds:
-            order = F.xxhash64("group", F.pmod("gram", F.lit(4)), F.lit(round_no))
-            pivot = entries.where("least = main").groupBy("gram").agg(F.min(F.struct(order.alias("order"), row.alias("b"))).alias("pivot"))
-            met = open_rows.join(pivot.select("gram", "pivot.b"), "gram").where(_may_reach(percent))
-            pairs = met.select(F.col("a.group").alias("a"), F.col("b.group").alias("b")).where("a != b").distinct()
-            pairs = _promising(pairs, prefixes, percent)
-            if not round_no:
-                pairs = pairs.unionByName(members.where("node != group").select(F.col("group").alias("a"), F.col("node").alias("b")))
-            texts.compare(pairs)
-            continue
-        met = open_rows.join(entries.select("gram", row.alias("b")), "gram").where(_may_reach(percent))
-        apart = (F.col("a.least") != F.col("b.least")) | (F.col("a.most") != F.col("b.most")) | (F.col("a.least") != F.col("a.most"))
-        once = F.col("b.settled") | (F.col("a.group") < F.col("b.group"))
-        pairs = met.where(apart & once & (F.col("a.group") != F.col("b.group"))).select(F.col("a.group").alias("a"), F.col("b.group").alias("b")).distinct()
-        pairs = _promising(pairs, prefixes, percent)
-        # Members of one group that are still apart.
-        mixed = groups.where("least != most").select(F.col("group").alias("a"), F.col("group").alias("b"))
-        a, b = (labelled.select(F.col("group").alias(s), F.col("node").alias(f"{s}_node"), F.col("component").alias(f"{s}_component")) for s in "ab")
-        expanded = pairs.unionByName(mixed).join(a, "a").join(b, "b").where("a_component != b_component and (a != b or a_node < b_node)")
-        texts.compare(expanded.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
+        # A set of the largest component comes first; at the start, the one with the fewest rarer n-grams, as the text
+        # that others were made from has none of their changes. Ties fall alike for many n-grams, so that they share pairs.
+        turns = [F.xxhash64(c, F.pmod("gram", F.lit(4)), F.lit(round_no)) for c in ("component", "node")]
+        turns = turns if round_no else [F.col("place"), *turns]
+        first = F.first(row).over(Window.partitionBy("gram").orderBy(F.desc("size"), *turns).rowsBetween(Window.unboundedPreceding, 0))
+        entries = texts.labelled(index).select("gram", row.alias("a"), first.alias("b"))
+        apart = F.col("a.component") != F.col("b.component")
+        if round_no == rounds:
+            entries = stored(entries, "index-entries")
+            others = entries.select("gram", F.col("a").alias("b"), (~apart).alias("settled"))
+            entries = entries.where(apart).select("gram", "a").join(others, "gram").where(F.col("settled") | (F.col("a.node") < F.col("b.node")))
+        met = entries.where(apart & _may_reach(percent))
+        texts.compare(met.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
 
 
 def similar_texts(
@@ -232,8 +251,8 @@ def similar_texts(
     N-grams are compared by 64-bit hashes. How common they are is counted over
     all texts in ``2**table_bits`` classes; the table goes to every task. It only
     orders them, so its size changes the work, never the result: let it grow
-    with the corpus. ``rounds`` is how often entries are linked to one group
-    before all open pairs are compared.
+    with the corpus. ``rounds`` is how often the sets of an n-gram are linked to
+    one of them before all open pairs are compared.
     """
     spark = df.sparkSession
     rows = df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
@@ -241,22 +260,17 @@ def similar_texts(
     profiled = stored(_with_prefixes(rows, words_per_shingle, percent, table), "prefixes")
 
     named = profiled.where("n > 0 and id is not null")
-    same_set, same_prefix = ["n", "low", "high"], ["n", "prefix_low", "prefix_high"]
-    distinct = stored(named.groupBy(*same_set, "prefix_low", "prefix_high").agg(F.min("id").alias("node")), "distinct-sets")
-    several = (F.min("low") != F.max("low")) | (F.min("high") != F.max("high"))
-    grouped = named.groupBy(*same_prefix).agg(F.min("id").alias("group"), several.alias("several"), F.any_value("prefix").alias("prefix"))
-    grouped = stored(grouped, "prefix-groups")
-    entries = grouped.select("group", "n", F.posexplode("prefix").alias("place", "gram"))
-    shared = entries.groupBy("gram").agg(F.count("*").alias("groups")).where("groups > 1").select("gram")
-    index = stored(entries.join(shared, "gram").select("gram", "place", "n", "group"), "shared-index")
-    met = index.select("group").unionByName(grouped.where("several").select("group")).distinct()
-    members = distinct.join(grouped.select(*same_prefix, "group"), same_prefix).join(met, "group", "left_semi").select("group", "node").distinct()
-    members = stored(members, "group-members")
-
-    texts = _Texts(rows, words_per_shingle, percent)
-    _connect(texts, index, grouped.select("group", "n", "prefix"), members, percent, rounds)
-
-    least = distinct.select(*same_set, "node")
-    labelled = texts.labelled(least).drop("node")
+    same_set = ["n", "low", "high"]
+    copy = F.row_number().over(Window.partitionBy(*same_set).orderBy("id"))
+    entries = named.withColumn("copy", copy).where("copy = 1").select(F.col("id").alias("node"), "n", F.posexplode("prefix").alias("place", "gram"))
+    by_gram = Window.partitionBy("gram").orderBy("node")
+    others = F.coalesce(F.lag("node").over(by_gram), F.lead("node").over(by_gram))
+    index = stored(entries.withColumn("other", others).where("other is not null").drop("other"), "shared-index")
+    sketches = named.select(F.col("id").alias("node"), "n", "sketch").join(index.select("node"), "node", "left_semi").distinct()
+
+    texts = _Texts(rows, stored(sketches, "sketches"), words_per_shingle, percent, table_bits)
+    _connect(texts, index, percent, rounds)
+
+    labelled = texts.labelled(named.groupBy(*same_set).agg(F.min("id").alias("node"))).select(*same_set, "component")
     found = profiled.select("id", *same_set).join(labelled, same_set, "left")
     return found.select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

@@ -3,6 +3,7 @@ import random
 import re
 
 from awardlens.llm import ngram_join
+from awardlens.llm.storage import stored
 
 
 def plain_set(text, size):
@@ -72,3 +73,53 @@ def test_long_text_is_hashed_in_blocks_like_a_short_one(monkeypatch):
     assert len(whole) == len(plain_set(text, 4))
     monkeypatch.setattr(ngram_join, "_BLOCK", 50)
     assert (ngram_join.shingle_set(text, 4) == whole).all()
+
+
+def test_whole_texts_are_read_where_they_lie(spark, monkeypatch):
+    moved = []
+
+    def noted(df, name):
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        moved.extend(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan))
+        return stored(df, name)
+
+    monkeypatch.setattr(ngram_join, "stored", noted)
+    texts = made_up_texts(random.Random(3))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        assert ngram_join.similar_texts(df).count() == len(texts)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert moved and not [columns for columns in moved if "text#" in columns]
+
+
+def test_sketches_never_show_sets_further_apart_than_they_are():
+    rng = random.Random(5)
+    for size in (1, 3, 32, 33, 64, 500, 5000):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(size)]
+        other = [w if rng.random() < 0.98 else "other" for w in words] + ["end"] * rng.randrange(3)
+        a, b = (ngram_join.shingle_set(" ".join(t), 1) for t in (words, other))
+        assert ngram_join.sketch_distance(ngram_join._sketch(a), ngram_join._sketch(b)) <= len(set(a.tolist()) ^ set(b.tolist()))
+    unlike = [ngram_join._sketch(ngram_join.shingle_set(" ".join(f"{name}{i}" for i in range(500)), 1)) for name in "ab"]
+    assert ngram_join.sketch_distance(*unlike) > 15 * 1000 // 185
+
+
+def test_a_large_group_of_near_copies_is_not_compared_in_all_pairs(spark, monkeypatch):
+    met = []
+    promising = ngram_join._Texts._promising
+
+    def noted(texts, pairs):
+        met.append(pairs.count())
+        return promising(texts, pairs)
+
+    monkeypatch.setattr(ngram_join._Texts, "_promising", noted)
+    base = [f"w{i}" for i in range(150)]
+    copies = []
+    for i in range(200):
+        at = {(7 * i) % 150: f"x{i}", (31 * i + 60) % 150: f"y{i}"}
+        copies.append(" ".join(at.get(k, word) for k, word in enumerate(base)))
+    df = spark.createDataFrame(list(enumerate([*copies, " ".join(base)])), "doc_id long, text string")
+    assert {component for _, component in found(df).values()} == {0}
+    assert sum(met) <= 5 * len(copies)
