@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from awardlens.operators.cleaning import CLEAN_AWARDS_SQL, clean_awards
-from awardlens.operators.scoring import HIGH_RISK_SCORE, LANDED_CLEAN_SQL, SCORED_CTE, SCORED_SELECT, anomaly_score
+from awardlens.operators.scoring import (
+    HIGH_RISK_SCORE, LANDED_CLEAN_SQL, SCORED_CTE, SCORED_SELECT, agency_frame_totals, anomaly_score,
+)
 from awardlens.sources.processed_layer import read_scored_layer, write_curated_layer, write_scored_layer
 from awardlens.sources.raw_layer import LANDED_CTE
 
+# About 60 MB in each executor. A frame is an agency's award date: their number follows the calendar, not the awards.
+BROADCAST_FRAMES = 500_000
+
 
 @dataclass
 class ScoringRun:
@@ -55,12 +60,20 @@ def record_run(spark: SparkSession, run: ScoringRun, run_log_dir: str) -> None:
 
 def score_cleaned(spark: SparkSession, cleaned: DataFrame, processed_dir: str, curated_dir: str,
                   min_score: int = HIGH_RISK_SCORE) -> ScoringRun:
-    """Score already cleaned rows and rewrite both layers (raw and cleaned counts left unset)."""
+    """Score already cleaned rows and rewrite both layers (raw and cleaned counts left unset).
+
+    The agencies' frame totals are computed and counted first. Up to
+    ``BROADCAST_FRAMES`` of them go to the awards, which saves a shuffle of all
+    awards; more are joined like any other table.
+    """
+    frames = agency_frame_totals(cleaned).persist()
+    few = frames.count() <= BROADCAST_FRAMES
     scored_counts = Observation("scoring_output")
-    scored = anomaly_score(cleaned).observe(
+    scored = anomaly_score(cleaned, frames=F.broadcast(frames) if few else frames).observe(
         scored_counts, F.count(F.lit(1)).alias("scored_rows"),
         F.count_if(F.col("anomaly_score") >= min_score).alias("anomalous_rows"))
     write_scored_layer(scored, processed_dir)
+    frames.unpersist()
     o = scored_counts.get
     processed = read_scored_layer(spark, processed_dir)
     written = write_curated_layer(processed, curated_dir, min_score, any_rows=o["anomalous_rows"] > 0)

@@ -120,9 +120,10 @@ def _landed_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
         "day": F.lpad(F.col("day").cast("string"), 2, "0")})
 
 
-def _write_partitions(rows: DataFrame, out_dir: str) -> None:
+def _write_partitions(rows: DataFrame, out_dir: str, compression: str = "none") -> None:
     """Write JSON by landing partition; ``rebalance`` lets adaptive execution split a hot shard over several files."""
-    rebalanced(rows, *RAW_PARTITIONS).write.options(**_JSON_OPTIONS).partitionBy(*RAW_PARTITIONS).json(out_dir)
+    (rebalanced(rows, *RAW_PARTITIONS).write.options(**_JSON_OPTIONS, compression=compression)
+     .partitionBy(*RAW_PARTITIONS).json(out_dir))
 
 
 _LANDED_ORDER = [*EVENT_FIELDS, "pipeline_version", "validation_status", "processing_timestamp",
@@ -156,13 +157,15 @@ def _padded_partitions(rows: DataFrame) -> DataFrame:
                        "shard")
 
 
-def write_raw_layer(rows: DataFrame, raw_dir: str) -> None:
+def write_raw_layer(rows: DataFrame, raw_dir: str, compression: str = "none") -> None:
     """Write rows already in the raw schema (landed text plus landing partitions) into the layer,
-    replacing the landing partitions they fall in. The rows may come from the layer itself."""
+    replacing the landing partitions they fall in. The rows may come from the layer itself.
+
+    With ``compression="gzip"`` the JSON takes about a tenth of the space; it is read like any other."""
     spark = rows.sparkSession
     publishing.complete(spark, raw_dir)
     staged = publishing.staging_dir(raw_dir)
-    _write_partitions(_padded_partitions(rows), f"{staged}/{publishing.REPLACE}")
+    _write_partitions(_padded_partitions(rows), f"{staged}/{publishing.REPLACE}", compression)
     publishing.publish(spark, raw_dir, staged)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from awardlens.operators import cleaning, scoring, search, validation
 from awardlens.plans import incremental, search_job
-from awardlens.schemas import RAW_COLUMNS
+from awardlens.schemas import RAW_COLUMNS, RAW_SCHEMA
 from awardlens.sources import catalog, processed_layer, raw_layer
 from awardlens.streaming import delivery
 
@@ -68,6 +68,17 @@ def test_incremental_run_after_a_stop_and_late_rows(spark, january, tmp_path, mo
     assert not incremental.run_increment(*args).days_read
 
 
+def test_incremental_history_is_written_as_it_is_read(spark, tmp_path):
+    """Its files follow the tasks that read the raw layer; a shuffle to one file per landing day is not needed."""
+    fixed = {"award_amount": "5", "award_date": "2025-01-01", "year": 2025, "sequence_number": "1", "shard": "s"}
+    rows = [tuple({**fixed, "month": 1 + i // 28, "day": 1 + i % 28}.get(c, f"{c} {i}") for c in RAW_COLUMNS) for i in range(56)]
+    raw_layer.write_raw_layer(spark.createDataFrame(rows, RAW_SCHEMA), f"{tmp_path}/raw")
+    args = (spark, f"{tmp_path}/raw", f"{tmp_path}/state", f"{tmp_path}/processed", f"{tmp_path}/curated")
+    assert len(incremental.run_increment(*args).days_read) == 56
+    assert processed_layer.read_scored_layer(spark, f"{tmp_path}/processed").count() == 56
+    assert len(list((tmp_path / "state").rglob("*.parquet"))) < 56
+
+
 def test_search_results_reach_the_raw_layer(spark, sf0001, tmp_path):
     pages = spark.read.parquet(f"{sf0001}/search_pages.parquet")
     events = search_job.search_ingest(pages, f"{tmp_path}/events", F.lit(dt.datetime(2025, 1, 1)))
